@@ -13,13 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.operators.series import (
-    FLEET_MINUTES_SQL,
-    PAIR_MINUTES_SQL,
-    SINGLE,
-    _keyed,
-    _unkeyed,
-)
+from sensorlake.operators.series import FLEET_MINUTES_SQL, PAIR_MINUTES_SQL
 
 DEFAULT_THRESHOLD = 28.0
 
@@ -123,29 +117,34 @@ def temperature_histogram(minutes: DataFrame, keys: Sequence[str] = (), bins: in
     A value x lands in bin floor((x - lo0) / w) + 1 with w = (hi0 - lo0) /
     bins; the maximum goes to the last bin, and every value to bin 1 when
     all are equal. Only non-empty bins are returned. The per-key range is a
-    one-row-per-key aggregate joined back, which Spark broadcasts when small.
+    one-row-per-key aggregate joined back (broadcast by Spark when small);
+    without keys the range is two scalar subqueries.
     """
-    m, k = _keyed(minutes.where(F.col("temp").isNotNull()), keys)
-    ranges = m.groupBy(*k).agg(
-        F.min("temp").alias("lo0"), ((F.max("temp") - F.min("temp")) / F.lit(float(bins))).alias("w")
-    )
+    k = list(keys)
+    values = minutes.where(F.col("temp").isNotNull())
+    lo0 = F.min("temp")
+    width = (F.max("temp") - F.min("temp")) / F.lit(float(bins))
+    if k:
+        ranged = values.join(values.groupBy(*k).agg(lo0.alias("lo0"), width.alias("w")), k)
+    else:
+        ranged = values.select(
+            "*", values.select(lo0).scalar().alias("lo0"), values.select(width).scalar().alias("w")
+        )
     raw_bin = F.floor((F.col("temp") - F.col("lo0")) / F.col("w")) + F.lit(1)
-    binned = m.join(ranges, k).withColumn(
+    binned = ranged.withColumn(
         "bin", F.when(F.col("w") == F.lit(0.0), F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("int")
     )
-    out = binned.groupBy(*k, "bin", "lo0", "w").agg(F.count(F.lit(1)).alias("n")).select(
+    return binned.groupBy(*k, "bin", "lo0", "w").agg(F.count(F.lit(1)).alias("n")).select(
         *k,
         "bin",
         (F.col("lo0") + (F.col("bin") - F.lit(1)) * F.col("w")).alias("lo"),
         (F.col("lo0") + F.col("bin") * F.col("w")).alias("hi"),
         "n",
     )
-    return _unkeyed(out)
 
 
 __all__ = [
     "DEFAULT_THRESHOLD",
-    "SINGLE",
     "alert_minutes",
     "temperature_histogram",
     "window_kpis",

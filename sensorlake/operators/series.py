@@ -209,12 +209,15 @@ def pair_series(minutes: DataFrame, keys: Sequence[str] = (), tolerance_minutes:
     otherwise nearest matching within the tolerance, dropping unmatched
     minutes. One exact pair disables the fallback for its key.
     """
-    m, k = _keyed(minutes, keys)
-    exact = m.where(F.col("temp").isNotNull() & F.col("aux").isNotNull()).select(*k, "minute", "temp", "aux")
-    paired_keys = exact.select(*k).distinct()
-    fallback = m.join(paired_keys, k, "left_anti")
+    k = list(keys)
+    exact = minutes.where(F.col("temp").isNotNull() & F.col("aux").isNotNull()).select(*k, "minute", "temp", "aux")
+    if k:
+        fallback = minutes.join(exact.select(*k).distinct(), k, "left_anti")
+    else:
+        # One series: fall back only when no exact pair exists (an uncorrelated EXISTS, run once).
+        fallback = minutes.where(~exact.exists())
     nearest = pair_nearest(fallback, k, tolerance_minutes).where(F.col("aux").isNotNull())
-    return _unkeyed(exact.unionByName(nearest))
+    return exact.unionByName(nearest)
 
 
 def next_step_label(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
