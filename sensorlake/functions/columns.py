@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 VALUE_LOW = -200.0
 VALUE_HIGH = 1000.0
 
-# Decimal type used for exact sums of measured values.
+# Decimal types used for exact sums of measured values, and for their totals.
 EXACT = "decimal(18,6)"
+EXACT_TOTAL = "decimal(28,6)"
 
 # White space that Python's str.strip removes: ASCII white space, the
 # separators \x1c-\x1f, NEL and every Unicode space separator.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.columns import EXACT, exact_mean, exact_mean_of
+from sensorlake.functions.columns import EXACT, EXACT_TOTAL, exact_mean, exact_mean_of
 from sensorlake.functions.ordering import positions
 from sensorlake.functions.time import floor_day, floor_minute, floor_second, floor_to, ntz_literal
 from sensorlake.operators.readings import (
@@ -327,10 +327,12 @@ def fleet_moving_average(readings: DataFrame, sensors: DataFrame, size: int = 5,
     """Moving average over ``size`` readings for every loadable reading of every sensor.
 
     A sensor can hold a large share of the table, so its window is not run
-    in one task. Readings are split into (sensor, time bucket) pieces; each
-    piece is prefixed with the last size-1 readings before it, found from a
-    small per-bucket table of bucket tails, and the window runs per piece.
-    The result is exact: a reading's frame never reaches past its prefix.
+    in one task. Readings are split into (sensor, time bucket) pieces and
+    the window runs per piece. The first size-1 frames of a piece also
+    reach into earlier buckets: a small table holds, per bucket, the last
+    size-1 readings before it (from per-bucket tails, limited to size-1
+    rows before their shuffle), and those values complete the frames. The
+    result is exact, and the readings themselves are shuffled once.
     """
     back = size - 1
     rows = loadable_readings(readings, sensors).withColumn("bucket", floor_to("ts", grain))
@@ -346,20 +348,38 @@ def fleet_moving_average(readings: DataFrame, sensors: DataFrame, size: int = 5,
     # Every earlier bucket holds at least one reading, so the last ``back``
     # buckets before a bucket hold the readings its first frames need.
     earlier = Window.partitionBy("sensor_id").orderBy("bucket").rowsBetween(-back, -1)
-    carry = (
-        tails.withColumn("prev", F.array_sort(F.flatten(F.collect_list("tail").over(earlier))))
-        .withColumn("prev", F.slice("prev", F.greatest(F.size("prev") - F.lit(back - 1), F.lit(1)), F.lit(back)))
-        .select("sensor_id", "bucket", F.explode("prev").alias("c"))
-        .select("sensor_id", "bucket", "c.ts", "c.reading_id", "c.value", F.lit(True).alias("carried"))
+    prev = F.array_sort(F.flatten(F.collect_list("tail").over(earlier)))
+    carry = tails.select("sensor_id", "bucket", prev.alias("prev")).select(
+        "sensor_id",
+        "bucket",
+        F.transform(
+            F.slice("prev", F.greatest(F.size("prev") - F.lit(back - 1), F.lit(1)), F.lit(back)),
+            lambda x: x["value"].cast(EXACT),
+        ).alias("carry"),
     )
-    pieces = rows.select("sensor_id", "bucket", "ts", "reading_id", "value", F.lit(False).alias("carried")).unionByName(
-        carry
-    )
-    frame = Window.partitionBy("sensor_id", "bucket").orderBy(*oldest_first()).rowsBetween(-back, 0)
+    frame = Window.partitionBy("sensor_id", "bucket").orderBy(*oldest_first())
+    wide = EXACT_TOTAL
+    position = F.row_number().over(frame)
+    inside_total = F.sum(F.col("value").cast(EXACT)).over(frame.rowsBetween(-back, 0)).cast(wide)
+    inside_n = F.count("value").over(frame.rowsBetween(-back, 0))
+    need = F.greatest(F.lit(0), F.lit(size) - F.col("_p"))
+    carry_n = F.least(need, F.size(F.coalesce("carry", F.array().cast("array<decimal(18,6)>"))))
+    used = F.slice(F.col("carry"), F.size("carry") - carry_n + F.lit(1), carry_n)
+    carry_total = F.aggregate(used, F.lit(0).cast(wide), lambda acc, x: (acc + x).cast(wide))
     return (
-        pieces.withColumn("moving_avg", _moving_mean(frame))
-        .where(~F.col("carried"))
-        .select("reading_id", "sensor_id", "ts", "value", "moving_avg")
+        rows.join(carry, ["sensor_id", "bucket"], "left")
+        .select("reading_id", "sensor_id", "ts", "value", "carry", position.alias("_p"),
+                inside_total.alias("_in_total"), inside_n.alias("_in_n"))
+        .select(
+            "reading_id",
+            "sensor_id",
+            "ts",
+            "value",
+            exact_mean_of(
+                F.col("_in_total") + F.when(carry_n > 0, carry_total).otherwise(F.lit(0).cast(wide)),
+                F.col("_in_n") + carry_n,
+            ).alias("moving_avg"),
+        )
     )
 
 

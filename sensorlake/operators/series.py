@@ -5,8 +5,8 @@ series has data, with columns ``temp`` and ``aux`` (each NULL where that
 series has no reading). Series keys are optional columns such as
 ``asset_id``; with none, the operators treat the whole input as one series.
 
-Nothing here branches on a count: the nearest-minute fallback is chosen per
-key by an anti-join against the keys that pair exactly, so the plan stays
+Nothing here branches on a count: whether a key falls back to nearest-minute
+matching is a window aggregate over that key's minutes, so the plan stays
 lazy and distributed.
 """
 
@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import EXACT, exact_mean, exact_mean_of
-from sensorlake.functions.time import floor_minute, minutes_interval
+from sensorlake.functions.time import epoch_micros, floor_minute
 from sensorlake.operators.readings import LOADABLE_READINGS_SQL, valid_values
 
 # Internal constant key standing for "the one series" when no keys are given.
@@ -177,29 +177,46 @@ def pair_exact(minutes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return minutes.select(*keys, "minute", "temp", "aux")
 
 
+def nearest_offsets(tolerance_minutes: int) -> list[int]:
+    """Minute offsets in order of preference: nearer first, earlier first at equal distance."""
+    out = [0]
+    for d in range(1, tolerance_minutes + 1):
+        out += [-d, d]
+    return out
+
+
+def _series_window(keys: Sequence[str]) -> Window:
+    """Each key's minutes in time order, ordered by whole minutes since the epoch."""
+    return Window.partitionBy(*keys).orderBy((epoch_micros("minute") / F.lit(60_000_000)).cast("long"))
+
+
+def _nearest_aux(keys: Sequence[str], tolerance_minutes: int) -> Column:
+    """The aux mean of the nearest aux minute within the tolerance, from exact-offset frames.
+
+    A minute frame has one row per key and minute, so the range frame
+    [offset, offset] holds the row exactly ``offset`` minutes away, if any.
+    """
+    w = _series_window(keys)
+    return F.coalesce(*[F.max("aux").over(w.rangeBetween(o, o)) for o in nearest_offsets(tolerance_minutes)])
+
+
 def pair_nearest(minutes: DataFrame, keys: Sequence[str] = (), tolerance_minutes: int = 2) -> DataFrame:
     """Each temperature minute with the aux mean of the nearest aux minute.
 
     The nearest aux minute lies within ``tolerance_minutes`` either way, the
     bound included; at equal distance the earlier one wins, and one aux
     minute may serve several temperature minutes. aux is NULL without a
-    match. On the minute grid the tolerance allows 2t+1 offsets, so an
-    equi-join on (keys, minute + offset) replaces a sorted as-of merge and
-    costs a fixed number of candidates per temperature minute.
+    match. The candidates are read from exact-offset range frames over
+    each key's minute series: one shuffle by key, no join, and a fixed
+    number of candidates per minute. A key's minute series is bounded by
+    its time span (525,600 minutes a year), not by its reading volume.
     """
     k = list(keys)
-    temp = minutes.where(F.col("temp").isNotNull()).select(*k, "minute", "temp")
-    aux = minutes.where(F.col("aux").isNotNull()).select(*k, F.col("minute").alias("aux_minute"), "aux")
-    offsets = F.explode(F.sequence(F.lit(-tolerance_minutes), F.lit(tolerance_minutes)))
-    candidates = temp.select(*k, "minute", offsets.alias("offset")).withColumn(
-        "aux_minute", F.col("minute") + minutes_interval(F.col("offset"))
-    )
-    best = (
-        candidates.join(aux, [*k, "aux_minute"])
-        .groupBy(*k, "minute")
-        .agg(F.min_by("aux", F.struct(F.abs("offset"), F.col("offset"))).alias("aux"))
+    return (
+        minutes.withColumn("_near", _nearest_aux(k, tolerance_minutes))
+        .where(F.col("temp").isNotNull())
+        .select(*k, "minute", "temp", F.col("_near").alias("aux"))
     )
-    return temp.join(best, [*k, "minute"], "left").select(*k, "minute", "temp", "aux")
 
 
 def pair_series(minutes: DataFrame, keys: Sequence[str] = (), tolerance_minutes: int = 2) -> DataFrame:
@@ -207,17 +224,18 @@ def pair_series(minutes: DataFrame, keys: Sequence[str] = (), tolerance_minutes:
 
     Per key: if any minute has both series, the pairs are those minutes;
     otherwise nearest matching within the tolerance, dropping unmatched
-    minutes. One exact pair disables the fallback for its key.
+    minutes. One exact pair disables the fallback for its key. The choice,
+    like the matching, is a window over the key's minutes, so the whole
+    operator is a single shuffle by key.
     """
     k = list(keys)
-    exact = minutes.where(F.col("temp").isNotNull() & F.col("aux").isNotNull()).select(*k, "minute", "temp", "aux")
-    if k:
-        fallback = minutes.join(exact.select(*k).distinct(), k, "left_anti")
-    else:
-        # One series: fall back only when no exact pair exists (an uncorrelated EXISTS, run once).
-        fallback = minutes.where(~exact.exists())
-    nearest = pair_nearest(fallback, k, tolerance_minutes).where(F.col("aux").isNotNull())
-    return exact.unionByName(nearest)
+    both = F.col("temp").isNotNull() & F.col("aux").isNotNull()
+    whole = _series_window(k).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = minutes.select("*", F.max(both).over(whole).alias("_exact_key"), _nearest_aux(k, tolerance_minutes).alias("_near"))
+    keep = F.when(F.col("_exact_key"), both).otherwise(F.col("temp").isNotNull() & F.col("_near").isNotNull())
+    return marked.where(keep).select(
+        *k, "minute", "temp", F.when(F.col("_exact_key"), F.col("aux")).otherwise(F.col("_near")).alias("aux")
+    )
 
 
 def next_step_label(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
