@@ -32,8 +32,23 @@ def register_views(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def catalog_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Register the five schema tables as temporary views and return them."""
+def catalog_views(spark: SparkSession, root: str, as_of: str) -> dict[str, DataFrame]:
+    """Register the five schema tables and the three derived views for SQL.
+
+    The views are ``readings_24h`` (readings no older than 24 hours before
+    ``as_of``), ``asset_summary_hour`` (the asset summary view) and
+    ``anomalies`` (readings outside their sensor's limits).
+    """
+    from sensorlake.operators.readings import anomalies
+    from sensorlake.operators.reports import asset_summary_view, readings_last_24h_clock
+
     tables = read_tables(spark, root, SCHEMA_TABLES)
-    register_views(tables)
-    return tables
+    r, s, a = tables["readings"], tables["sensors"], tables["assets"]
+    views = {
+        **tables,
+        "readings_24h": readings_last_24h_clock(r, s, as_of),
+        "asset_summary_hour": asset_summary_view(r, s, a),
+        "anomalies": anomalies(r, s),
+    }
+    register_views(views)
+    return views
