@@ -17,10 +17,12 @@ VALUE_HIGH = 1000.0
 EXACT = "decimal(18,6)"
 EXACT_TOTAL = "decimal(28,6)"
 
-# White space that Python's str.strip removes: ASCII white space, the
-# separators \x1c-\x1f, NEL and every Unicode space separator.
-_WS_CLASS = r"[\s\x{1c}-\x{1f}\x{85}\p{Z}]"
-_STRIP_PATTERN = rf"^{_WS_CLASS}+|{_WS_CLASS}+$"
+# The white space characters that Python's str.strip removes.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A decimal number as landed text: optional minus, digits, optional dot and digits.
 _SIGNED_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -68,13 +70,13 @@ def exact_mean_of(total: Column, n: Column) -> Column:
 
 
 def strip_ws(text: str | Column) -> Column:
-    """Remove white space at both ends, as Python's ``str.strip`` does."""
-    return F.regexp_replace(col_(text), _STRIP_PATTERN, "")
+    """Remove white space at both ends, as Python's ``str.strip`` does (no regex)."""
+    return F.btrim(col_(text), F.lit(WHITE_SPACE))
 
 
 def decode_utf8_dropping_invalid(raw: str | Column) -> Column:
     """Decode bytes as UTF-8, removing every sequence that does not decode."""
-    return F.regexp_replace(F.make_valid_utf8(col_(raw).cast("string")), "\ufffd", "")
+    return F.replace(F.make_valid_utf8(col_(raw).cast("string")), F.lit("\ufffd"), F.lit(""))
 
 
 def parse_decimal_text(text: str | Column) -> Column:

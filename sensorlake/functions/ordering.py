@@ -21,18 +21,24 @@ def positions(
     bucket: Column,
     partition_cols: Sequence[str] = (),
     name: str = "position",
+    total_name: str | None = None,
 ) -> DataFrame:
     """Add ``name``, the 1-based position of each row in its partition's order.
 
     ``bucket`` is a coarse, order-preserving key (an hour of ``ts``, a block
     of line numbers). Only the bucket-size table, one row per partition and
-    bucket, passes through a window per partition.
+    bucket, passes through a window per partition. With ``total_name`` the
+    partition's row count is added too.
     """
     keys = [*partition_cols, "_pos_bucket"]
     b = df.withColumn("_pos_bucket", bucket)
     sizes = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_pos_n"))
-    before = Window.partitionBy(*partition_cols).orderBy("_pos_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, F.coalesce(F.sum("_pos_n").over(before), F.lit(0)).alias("_pos_offset"))
+    ordered = Window.partitionBy(*partition_cols).orderBy("_pos_bucket")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    extra = []
+    if total_name:
+        extra.append(F.sum("_pos_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(total_name))
+    offsets = sizes.select(*keys, F.coalesce(F.sum("_pos_n").over(before), F.lit(0)).alias("_pos_offset"), *extra)
     inner = Window.partitionBy(*keys).orderBy(*order_cols)
     return (
         b.join(offsets, keys)

@@ -52,7 +52,7 @@ def serial_log_scan(log_lines: DataFrame) -> DataFrame:
 def is_noise(text: str | Column = "text") -> Column:
     """Blank lines, terminal banners and headers (any case, any leading '#')."""
     t = F.col(text) if isinstance(text, str) else text
-    header_body = strip_ws(F.regexp_replace(t, r"^#+", ""))
+    header_body = strip_ws(F.ltrim(t, F.lit("#")))
     return (t == F.lit("")) | t.startswith(BANNER_PREFIX) | (F.lower(header_body) == F.lit(HEADER))
 
 
@@ -62,21 +62,26 @@ def serial_noise_filter(lines: DataFrame) -> DataFrame:
 
 
 def serial_parse(lines: DataFrame) -> DataFrame:
-    """Lines matching the six-field grammar, typed; the rest give no row."""
+    """Lines matching the six-field grammar, typed; the rest give no row.
+
+    One regular-expression match validates a line; its fields are then
+    split at the commas, which costs far less than extracting each group.
+    """
     t = F.col("text")
+    fields = F.split(strip_ws(t), r"[ \t]*,[ \t]*")
 
     def field(i: int) -> Column:
-        return F.regexp_extract(t, SAMPLE_PATTERN, i)
+        return F.get(fields, i)
 
     return lines.where(t.rlike(SAMPLE_PATTERN)).select(
         "file_id",
         "line_no",
-        field(1).try_cast("bigint").alias("counter"),
-        field(2).cast("int").alias("phosphorus"),
-        field(3).cast("int").alias("potassium"),
-        field(4).cast("double").alias("ph"),
-        field(5).cast("double").alias("humidity"),
-        field(6).cast("int").alias("pump"),
+        field(0).try_cast("bigint").alias("counter"),
+        field(1).cast("int").alias("phosphorus"),
+        field(2).cast("int").alias("potassium"),
+        field(3).cast("double").alias("ph"),
+        field(4).cast("double").alias("humidity"),
+        field(5).cast("int").alias("pump"),
     )
 
 
@@ -99,17 +104,17 @@ def serial_timestamps(parsed: DataFrame, log_files: DataFrame, start_now: bool =
         "file_id", "captured_at", F.coalesce(F.col("interval_sec"), F.lit(DEFAULT_INTERVAL_SEC)).alias("interval")
     )
     with_files = parsed.join(files, "file_id")
-    counts = with_files.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_accepted"))
     numbered = positions(
-        with_files, [F.col("line_no")], F.floor(F.col("line_no") / F.lit(LINE_BLOCK)), ["file_id"], name="_p"
+        with_files,
+        [F.col("line_no")],
+        F.floor(F.col("line_no") / F.lit(LINE_BLOCK)),
+        ["file_id"],
+        name="_p",
+        total_name="_n",
     ).withColumn("sample_no", F.col("_p") - F.lit(1))
-    steps = F.col("sample_no") if start_now else F.col("sample_no") - F.col("n_accepted")
+    steps = F.col("sample_no") if start_now else F.col("sample_no") - F.col("_n")
     offset = seconds_interval((steps * F.col("interval")).cast("decimal(18,6)"))
-    return (
-        numbered.join(counts, "file_id")
-        .withColumn("ts", floor_second(F.col("captured_at") + offset))
-        .drop("_p", "captured_at", "interval", "n_accepted")
-    )
+    return numbered.withColumn("ts", floor_second(F.col("captured_at") + offset)).drop("_p", "_n", "captured_at", "interval")
 
 
 def derived_temperature(parsed: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Parquet tables cannot enforce NOT NULL, CHECK, primary or foreign keys,
 so the rules run here and report violations as rows ``(table_name, rule,
-row_id)``, ``row_id`` being the row's first column. Each table is scanned
-once per rule family: the failed rules of a row are gathered in an array
-and exploded, rather than one scan per rule.
+row_id)``, ``row_id`` being the row's first column. The row rules
+(required, length, domain) of a table are checked in one pass: the failed
+rules of a row are gathered in an array and exploded, rather than one scan
+per rule. Key rules need a shuffle by key; foreign keys are anti-joins.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.functions.columns import octet_length_over
+from sensorlake.functions.ordering import positions
 from sensorlake.schema import (
     EVENT_TYPES,
     FOREIGN_KEYS,
@@ -60,15 +62,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def check_required(tables: dict[str, DataFrame]) -> DataFrame:
-    """Missing required values (NULL, '' or NaN) and text over its byte limit."""
-    parts = []
-    for table in SCHEMA_TABLES:
-        df = tables[table]
-        checks = [(f"required:{c}", _missing(df, c)) for c in REQUIRED[table]]
-        checks += [(f"length:{c}", octet_length_over(c, n)) for c, n in MAX_BYTES.get(table, {}).items()]
-        parts.append(_violations(df, table, checks))
-    return _union(parts)
+def _required_checks(df: DataFrame, table: str) -> list[tuple[str, Column]]:
+    checks = [(f"required:{c}", _missing(df, c)) for c in REQUIRED[table]]
+    return checks + [(f"length:{c}", octet_length_over(c, n)) for c, n in MAX_BYTES.get(table, {}).items()]
 
 
 def _outside(c: Column, allowed: tuple[str, ...]) -> Column:
@@ -76,38 +72,40 @@ def _outside(c: Column, allowed: tuple[str, ...]) -> Column:
     return c.isNotNull() & (c != F.lit("")) & ~c.isin(*allowed)
 
 
+def _outside_range(c: Column, low: float, high: float, inclusive: bool) -> Column:
+    """A number outside the range; NULL and NaN pass."""
+    out = ((c < F.lit(low)) | (c > F.lit(high))) if inclusive else ((c <= F.lit(low)) | (c >= F.lit(high)))
+    return c.isNotNull() & ~F.isnan(c) & out
+
+
+def _domain_checks(table: str) -> list[tuple[str, Column]]:
+    low, high = SEVERITY_RANGE
+    return {
+        "sensors": [
+            ("domain:sensor_type", _outside(F.col("sensor_type"), SENSOR_TYPES)),
+            ("domain:unit", _outside(F.col("unit"), SENSOR_UNITS)),
+        ],
+        "readings": [("domain:value", _outside_range(F.col("value"), -200.0, 1000.0, inclusive=False))],
+        "maintenance_events": [
+            ("domain:event_type", _outside(F.col("event_type"), EVENT_TYPES)),
+            ("domain:severity", _outside_range(F.col("severity"), low, high, inclusive=True)),
+        ],
+    }.get(table, [])
+
+
+def check_required(tables: dict[str, DataFrame]) -> DataFrame:
+    """Missing required values (NULL, '' or NaN) and text over its byte limit."""
+    return _union([_violations(tables[t], t, _required_checks(tables[t], t)) for t in SCHEMA_TABLES])
+
+
 def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
     """Enumerations and ranges: NULL, NaN and empty strings pass every rule."""
-    value = F.col("value")
-    severity = F.col("severity")
-    low, high = SEVERITY_RANGE
-    parts = [
-        _violations(
-            tables["sensors"],
-            "sensors",
-            [
-                ("domain:sensor_type", _outside(F.col("sensor_type"), SENSOR_TYPES)),
-                ("domain:unit", _outside(F.col("unit"), SENSOR_UNITS)),
-            ],
-        ),
-        _violations(
-            tables["readings"],
-            "readings",
-            [("domain:value", value.isNotNull() & ~F.isnan(value) & ((value <= F.lit(-200.0)) | (value >= F.lit(1000.0))))],
-        ),
-        _violations(
-            tables["maintenance_events"],
-            "maintenance_events",
-            [
-                ("domain:event_type", _outside(F.col("event_type"), EVENT_TYPES)),
-                (
-                    "domain:severity",
-                    severity.isNotNull() & ~F.isnan(severity) & ((severity < F.lit(low)) | (severity > F.lit(high))),
-                ),
-            ],
-        ),
-    ]
-    return _union(parts)
+    return _union([_violations(tables[t], t, _domain_checks(t)) for t in ("sensors", "readings", "maintenance_events")])
+
+
+def check_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Required, length and domain rules together: one pass over each table."""
+    return _union([_violations(tables[t], t, _required_checks(tables[t], t) + _domain_checks(t)) for t in SCHEMA_TABLES])
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
@@ -167,9 +165,7 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violation of every rule family, each (table, rule, row) once."""
-    return _union(
-        [check_required(tables), check_domains(tables), check_unique(tables), check_foreign_keys(tables)]
-    ).distinct()
+    return _union([check_rows(tables), check_unique(tables), check_foreign_keys(tables)]).distinct()
 
 
 def assign_ids(df: DataFrame, id_col: str, order_cols: list[str], start: int | Column) -> DataFrame:
@@ -178,8 +174,6 @@ def assign_ids(df: DataFrame, id_col: str, order_cols: list[str], start: int | C
     Rows without an id are numbered with a running offset over blocks of
     the order, so no single task sorts them all.
     """
-    from sensorlake.functions.ordering import positions
-
     missing = df.where(F.col(id_col).isNull())
     present = df.where(F.col(id_col).isNotNull())
     first = order_cols[0]

@@ -187,17 +187,27 @@ def readings_last_24h_of_data(readings: DataFrame, sensors: DataFrame, hours: in
     return loadable.where(F.col("ts") >= lower).orderBy(*newest_first()).limit(n)
 
 
-def _asset_mean(readings: DataFrame, sensors: DataFrame, assets: DataFrame, period) -> DataFrame:
+def _asset_mean(readings: DataFrame, sensors: DataFrame, assets: DataFrame, period, pre_aggregate: bool = True) -> DataFrame:
     """Mean of each asset's loadable readings per (period, hour of ts).
 
-    Readings are first summed per sensor and group (map-side partial
-    aggregation shrinks them to one row per sensor and group), then joined
-    to the sensor and asset dimensions, then combined per asset.
+    With ``pre_aggregate`` (coarse periods) readings are first summed per
+    sensor and group, which map-side partial aggregation shrinks to one row
+    per sensor and group, then joined to the sensor and asset dimensions
+    and combined per asset. For fine periods (a second) that first
+    aggregation would not shrink anything, so readings join the dimensions
+    first and are aggregated once.
     """
+    dims = sensors.select("sensor_id", "asset_id").join(assets.select("asset_id"), "asset_id", "left_semi")
+    if not pre_aggregate:
+        return (
+            valid_values(readings)
+            .join(dims, "sensor_id")
+            .groupBy("asset_id", period.alias("period"), F.hour("ts").alias("hour"))
+            .agg(exact_mean("value").alias("mean_value"))
+        )
     per_sensor = valid_values(readings).groupBy(
         "sensor_id", period.alias("period"), F.hour("ts").alias("hour")
     ).agg(F.sum(F.col("value").cast(EXACT)).alias("total"), F.count("value").alias("n"))
-    dims = sensors.select("sensor_id", "asset_id").join(assets.select("asset_id"), "asset_id", "left_semi")
     return (
         per_sensor.join(dims, "sensor_id")
         .groupBy("asset_id", "period", "hour")
@@ -220,7 +230,8 @@ def asset_summary_view(readings: DataFrame, sensors: DataFrame, assets: DataFram
     if grain not in ("second", "day"):
         raise ValueError("grain must be 'second' or 'day'")
     period = floor_second("ts") if grain == "second" else floor_day("ts")
-    return _asset_mean(readings, sensors, assets, period).select("asset_id", "period", "hour", "mean_value")
+    out = _asset_mean(readings, sensors, assets, period, pre_aggregate=grain != "second")
+    return out.select("asset_id", "period", "hour", "mean_value")
 
 
 def asset_summary_head(summary: DataFrame, asset_id: int = 1, n: int = 24) -> DataFrame:
