@@ -169,16 +169,18 @@ def serial_readings(samples: DataFrame, log_files: DataFrame) -> DataFrame:
     return both.select("file_id", "sample_no", "r.channel", "r.sensor_id", "ts", "r.value")
 
 
-def input_summary(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
+def input_summary(log_lines: DataFrame, log_files: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     """Per serial file: distinct lines, accepted samples, and whether none was accepted.
 
-    Files without any line still get a row.
+    Files without any line still get a row. Line counts need only the
+    (file_id, line_no) columns; pass the already parsed ``samples`` (one row
+    per accepted line) to avoid decoding the lines a second time.
     """
     serial_files = log_files.where(F.col("format") == F.lit("serial")).select("file_id")
     lines = log_lines.join(serial_files, "file_id", "left_semi")
-    scanned = serial_log_scan(lines)
-    n_lines = scanned.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    n_accepted = serial_parse(serial_noise_filter(scanned)).groupBy("file_id").agg(F.count(F.lit(1)).alias("n_accepted"))
+    n_lines = lines.groupBy("file_id").agg(F.count_distinct("line_no").alias("n_lines"))
+    accepted = samples if samples is not None else parsed_serial_lines(lines)
+    n_accepted = accepted.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_accepted"))
     return (
         serial_files.join(n_lines, "file_id", "left")
         .join(n_accepted, "file_id", "left")

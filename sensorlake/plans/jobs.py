@@ -29,22 +29,30 @@ def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def assign_reading_ids(new_readings: DataFrame, existing: DataFrame, seq_col: str, block: int = 1 << 16) -> DataFrame:
+def assign_reading_ids(
+    new_readings: DataFrame, existing: DataFrame, seq_col: str, dense_pairs: bool = False, block: int = 1 << 16
+) -> DataFrame:
     """Number new readings after the existing ones in (file_id, seq_col, channel) order.
 
     reading_id = max(existing reading_id, 0 when empty) + position from 1.
     The position is a file's offset (a running sum over a one-row-per-file
-    table) plus the row's position inside its file, both computed in
-    blocks, so neither a long file nor many files meet in one task.
+    table) plus the row's position inside its file. With ``dense_pairs``
+    every sequence number 0..n-1 carries both channels 0 and 1, so the
+    position inside the file is 2 * seq + channel + 1 and needs no window;
+    otherwise it is numbered in blocks of the sequence. Neither a long file
+    nor many files meet in one task.
     """
     base = existing.select(F.coalesce(F.max("reading_id"), F.lit(0))).scalar()
-    inside = positions(
-        new_readings,
-        [F.col(seq_col), F.col("channel")],
-        F.floor(F.col(seq_col) / F.lit(block)),
-        ["file_id"],
-        name="_in_file",
-    )
+    if dense_pairs:
+        inside = new_readings.withColumn("_in_file", F.col(seq_col) * F.lit(2) + F.col("channel") + F.lit(1))
+    else:
+        inside = positions(
+            new_readings,
+            [F.col(seq_col), F.col("channel")],
+            F.floor(F.col(seq_col) / F.lit(block)),
+            ["file_id"],
+            name="_in_file",
+        )
     per_file = new_readings.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
     offsets = exclusive_running_sum(per_file, "file_id", "rows", F.floor(F.col("file_id") / F.lit(4096)))
     return (
@@ -81,9 +89,9 @@ def serial_log_ingest(
     if csv_dir is not None:
         files.wide_csv_write(ingest.wide_csv_rows(samples), csv_dir)
     if readings_target is not None:
-        numbered = assign_reading_ids(long, existing_readings, "sample_no")
+        numbered = assign_reading_ids(long, existing_readings, "sample_no", dense_pairs=True)
         files.readings_append(numbered, readings_target)
-    summary = ingest.input_summary(log_lines, log_files)
+    summary = ingest.input_summary(log_lines, log_files, samples)
     return IngestResult(readings=long.select(*READING_OUTPUT), empty_files=summary.where(F.col("is_empty")))
 
 

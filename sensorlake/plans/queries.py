@@ -346,7 +346,7 @@ def ingest_reading_ids(spark: SparkSession, root: str) -> DataFrame:
     """Serial-ingest readings numbered after the largest stored reading_id."""
     log_lines, log_files = read_table(spark, root, "log_lines"), read_table(spark, root, "log_files")
     long = ingest.serial_readings(ingest.serial_samples(log_lines, log_files), log_files)
-    numbered = jobs.assign_reading_ids(long, read_table(spark, root, "readings"), "sample_no")
+    numbered = jobs.assign_reading_ids(long, read_table(spark, root, "readings"), "sample_no", dense_pairs=True)
     return numbered.select("reading_id", "file_id", "sample_no", "sensor_id", "ts", "value")
 
 

@@ -97,7 +97,7 @@ def serial_log_stream_ingest(
         fresh = batch.join(done.select("file_id").distinct(), "file_id", "left_anti")
         long = ingest.serial_readings(ingest.serial_samples(fresh, log_files), log_files)
         known = existing_readings.select("reading_id").unionByName(done.select("reading_id"))
-        numbered = assign_reading_ids(long, known, "sample_no")
+        numbered = assign_reading_ids(long, known, "sample_no", dense_pairs=True)
         numbered.select(*INGESTED.fieldNames()[:-1]).withColumn("day", F.to_date("ts")).write.mode("append").partitionBy(
             "day"
         ).parquet(target)
