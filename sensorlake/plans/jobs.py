@@ -272,12 +272,12 @@ def monitor_refresh(
 ) -> MonitorView:
     """The monitor's numbers for two sensors over ``minutes`` before ``as_of``.
 
-    The minute frame is built once and cached; KPIs, alert feed, histogram
-    and chart series derive from it. The model panel reads the metrics
+    KPIs, alert feed, histogram and chart series all derive from one minute
+    frame, whose readings are cut at the scan by the pushed time filter. The model panel reads the metrics
     record, defaulting when it does not exist.
     """
     recent = reports.readings_since(readings.where(F.col("sensor_id").isin(temp_id, aux_id)), sensors, as_of, minutes)
-    frame = series.pair_minutes(recent, sensors, temp_id, aux_id).persist()
+    frame = series.pair_minutes(recent, sensors, temp_id, aux_id)
     kpis = monitor.window_summary(frame, threshold=threshold).withColumn("threshold", F.lit(float(threshold)))
     model = files.metrics_scan(spark, metrics_path)
     return MonitorView(

@@ -86,6 +86,27 @@ def readings_append(readings: DataFrame, target: str) -> None:
     )
 
 
-def readings_table_scan(spark: SparkSession, target: str) -> DataFrame:
-    """Read a day-partitioned readings table; filters on day prune folders."""
-    return spark.read.schema(T.StructType([*READINGS.fields, T.StructField("day", T.DateType())])).parquet(target)
+def readings_table_scan(
+    spark: SparkSession,
+    target: str,
+    sensor_ids: list[int] | None = None,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """Read a day-partitioned readings table, optionally one set of sensors and a period.
+
+    ``start`` and ``end`` (inclusive) bound ts; the same bounds on ``day``
+    prune whole folders, and the sensor and ts predicates are pushed into
+    the Parquet scan, where the sorted files let row-group statistics skip
+    data.
+    """
+    df = spark.read.schema(T.StructType([*READINGS.fields, T.StructField("day", T.DateType())])).parquet(target)
+    if sensor_ids is not None:
+        df = df.where(F.col("sensor_id").isin(list(sensor_ids)))
+    if start is not None:
+        lower = F.lit(start).cast("timestamp_ntz")
+        df = df.where((F.col("day") >= F.to_date(lower)) & (F.col("ts") >= lower))
+    if end is not None:
+        upper = F.lit(end).cast("timestamp_ntz")
+        df = df.where((F.col("day") <= F.to_date(upper)) & (F.col("ts") <= upper))
+    return df

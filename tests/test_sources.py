@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 
@@ -79,3 +81,17 @@ def test_catalog_views_answer_sql(spark, data_dir):
     assert n > 0
     assert spark.sql("SELECT COUNT(*) AS n FROM anomalies").first().n >= 0
     assert spark.sql("SELECT COUNT(*) AS n FROM asset_summary_hour").first().n > 0
+
+
+def test_readings_table_scan_prunes_days_and_pushes_filters(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "readings")
+    r = b.readings(spark, [(1, 1, "2026-03-01 10:00:00", 1.0), (2, 1, "2026-03-02 10:00:00", 2.0),
+                           (3, 2, "2026-03-02 11:00:00", 3.0), (4, 1, "2026-03-03 00:00:00", 4.0)])
+    files.readings_append(r, out)
+    df = files.readings_table_scan(spark, out, [1, 2], "2026-03-02 00:00:00", "2026-03-02 10:30:00")
+    assert sorted(x.reading_id for x in df.collect()) == [2]
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    plan = buf.getvalue()
+    assert "PartitionFilters: [isnotnull(day" in plan and "GreaterThanOrEqual(ts" in plan and "In(sensor_id" in plan
