@@ -10,7 +10,7 @@ per rule. Key rules need a shuffle by key; foreign keys are anti-joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,12 +126,10 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
             .where(F.col("_n") > 1)
             .select(F.lit(table).alias("table_name"), F.lit(f"unique:{key}").alias("rule"), F.col(key).alias("row_id"))
         )
-    group = Window.partitionBy("asset_id", "sensor_type")
+    typed = tables["sensors"].where(F.col("sensor_type").isNotNull()).select("asset_id", "sensor_type", "sensor_id")
+    lowest = typed.groupBy("asset_id", "sensor_type").agg(F.min("sensor_id").alias("_lowest"))
     pairs = (
-        tables["sensors"]
-        .where(F.col("sensor_type").isNotNull())
-        .select("asset_id", "sensor_type", "sensor_id")
-        .withColumn("_lowest", F.min("sensor_id").over(group))
+        typed.join(lowest, ["asset_id", "sensor_type"])
         .where(F.col("sensor_id") > F.col("_lowest"))
         .select(
             F.lit("sensors").alias("table_name"),

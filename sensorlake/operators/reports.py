@@ -274,14 +274,24 @@ def sensor_catalog(sensors: DataFrame, assets: DataFrame) -> DataFrame:
     """Each asset's sensor types, sorted by code point and joined by ', '.
 
     Repeats are kept and NULL types left out; an asset whose sensors all
-    lack a type gets NULL. The list per asset is bounded by its sensors.
+    lack a type gets NULL. Sensors are first counted per (asset, type), so
+    the per-asset aggregate holds one entry per distinct type however many
+    sensors an asset carries; the repeats are restored when the text is built.
     """
-    types = F.array_sort(F.collect_list("sensor_type"))
+    per_type = sensors.where(F.col("sensor_type").isNotNull()).groupBy("asset_id", "sensor_type").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    typed = (
+        sensors.select("asset_id")
+        .distinct()
+        .join(per_type, "asset_id", "left")
+        .groupBy("asset_id")
+        .agg(F.array_sort(F.collect_list(F.struct("sensor_type", "n"))).alias("types"))
+    )
+    listed = F.flatten(F.transform("types", lambda t: F.array_repeat(t["sensor_type"], t["n"].cast("int"))))
     return (
-        sensors.join(assets.select("asset_id", "name"), "asset_id")
-        .groupBy("asset_id", "name")
-        .agg(types.alias("types"))
-        .select("asset_id", "name", F.when(F.size("types") > 0, F.array_join("types", ", ")).alias("sensor_types"))
+        typed.join(assets.select("asset_id", "name"), "asset_id")
+        .select("asset_id", "name", F.when(F.size("types") > 0, F.array_join(listed, ", ")).alias("sensor_types"))
     )
 
 
