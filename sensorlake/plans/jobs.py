@@ -152,9 +152,12 @@ def readings_checked_load(
 
     Every landed row is either accepted unchanged or rejected, once per
     failed rule; nothing is deduplicated, so the same batch loaded twice
-    is appended twice.
+    is appended twice. Both outputs derive from the same ``landed`` frame,
+    whose file listing is fixed when it is created, so they split the same
+    rows; the rules are cheap enough to evaluate twice rather than
+    checkpoint the whole batch.
     """
-    checked = _checkpointed(spark, reading_rule_failures(landed, sensors))
+    checked = reading_rule_failures(landed, sensors)
     files.readings_append(checked.where(F.size("rules") == 0).drop("rules"), target)
     rejected = checked.where(F.size("rules") > 0).select("reading_id", F.explode("rules").alias("rule"))
     if quarantine_path is not None:
