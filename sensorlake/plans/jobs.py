@@ -17,12 +17,58 @@ from pyspark.sql import functions as F
 from sensorlake.functions.columns import in_value_domain, is_number
 from sensorlake.functions.ordering import exclusive_running_sum, positions
 from sensorlake.operators import forecast, ingest, integrity, monitor, reports, series
+from sensorlake.operators.readings import LOADABLE_READINGS_SQL
 from sensorlake.session import checkpoint_dir
 from sensorlake.sources import files
 from sensorlake.sources.tables import register_views
 
 READING_OUTPUT = ("file_id", "sample_no", "sensor_id", "ts", "value")
 
+# Loadable readings of the 180 minutes before the monitor's clock (no upper bound).
+_RECENT_SQL = f"""
+SELECT * FROM ({LOADABLE_READINGS_SQL}) WHERE ts >= TIMESTAMP '2026-03-29 00:00:00' - INTERVAL 180 MINUTE
+"""
+
+# The monitor's KPIs for sensors 1 (temperature) and 2 (aux) over that window.
+MONITOR_REFRESH_SQL = f"""
+WITH m AS (
+  SELECT date_trunc('minute', ts) AS minute,
+         CAST(SUM(CAST(value AS DECIMAL(18,6))) FILTER (WHERE sensor_id = 1) AS DOUBLE)
+           / COUNT(value) FILTER (WHERE sensor_id = 1) AS temp,
+         CAST(SUM(CAST(value AS DECIMAL(18,6))) FILTER (WHERE sensor_id = 2) AS DOUBLE)
+           / COUNT(value) FILTER (WHERE sensor_id = 2) AS aux
+  FROM ({_RECENT_SQL}) WHERE sensor_id IN (1, 2) GROUP BY 1)
+SELECT COUNT(*) AS n_minutes, avg(temp) AS mean_temp, avg(aux) AS mean_aux,
+       COUNT(*) FILTER (WHERE temp > 28.0) AS n_alerts, min(temp) AS min_temp, max(temp) AS max_temp,
+       28.0::DOUBLE AS threshold
+FROM m
+"""
+
+# The same KPIs for every asset's TEMPERATURA and VIBRACAO series.
+FLEET_MONITOR_REFRESH_SQL = f"""
+WITH m AS (
+  SELECT s.asset_id, date_trunc('minute', l.ts) AS minute,
+         CAST(SUM(CAST(l.value AS DECIMAL(18,6))) FILTER (WHERE s.sensor_type = 'TEMPERATURA') AS DOUBLE)
+           / COUNT(l.value) FILTER (WHERE s.sensor_type = 'TEMPERATURA') AS temp,
+         CAST(SUM(CAST(l.value AS DECIMAL(18,6))) FILTER (WHERE s.sensor_type = 'VIBRACAO') AS DOUBLE)
+           / COUNT(l.value) FILTER (WHERE s.sensor_type = 'VIBRACAO') AS aux
+  FROM ({_RECENT_SQL}) l JOIN sensors s ON s.sensor_id = l.sensor_id
+  WHERE s.sensor_type IN ('TEMPERATURA', 'VIBRACAO') GROUP BY 1, 2)
+SELECT asset_id, COUNT(*) AS n_minutes, avg(temp) AS mean_temp, avg(aux) AS mean_aux,
+       COUNT(*) FILTER (WHERE temp > 28.0) AS n_alerts, min(temp) AS min_temp, max(temp) AS max_temp
+FROM m GROUP BY asset_id
+"""
+
+# The 20 newest anomalies once every TEMPERATURA sensor's maximum is 72.
+SENSOR_LIMITS_ANOMALY_REVIEW_SQL = f"""
+WITH s2 AS (SELECT sensor_id, sensor_type, min_value,
+                   CASE WHEN sensor_type = 'TEMPERATURA' THEN 72.0 ELSE max_value END AS max_value FROM sensors)
+SELECT l.reading_id, l.sensor_id, s2.sensor_type, l.ts, l.value
+FROM ({LOADABLE_READINGS_SQL}) l JOIN s2 ON s2.sensor_id = l.sensor_id
+WHERE (s2.min_value IS NOT NULL AND l.value < s2.min_value) OR (s2.max_value IS NOT NULL AND l.value > s2.max_value)
+ORDER BY l.ts DESC, l.reading_id DESC LIMIT 20
+"""
+
 
 def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     checkpoint_dir(spark)
