@@ -21,9 +21,6 @@ from sensorlake.functions.columns import EXACT, exact_mean, exact_mean_of
 from sensorlake.functions.time import epoch_micros, floor_minute
 from sensorlake.operators.readings import LOADABLE_READINGS_SQL, valid_values
 
-# Internal constant key standing for "the one series" when no keys are given.
-SINGLE = "_series"
-
 # Minute means of sensors 1 (temperature) and 2 (aux), side by side.
 PAIR_MINUTES_SQL = f"""
 SELECT date_trunc('minute', ts) AS minute,
@@ -117,16 +114,6 @@ FROM r
 """
 
 
-def _keyed(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if keys:
-        return df, list(keys)
-    return df.withColumn(SINGLE, F.lit(0)), [SINGLE]
-
-
-def _unkeyed(df: DataFrame) -> DataFrame:
-    return df.drop(SINGLE) if SINGLE in df.columns else df
-
-
 def pair_minutes(readings: DataFrame, sensors: DataFrame, temp_id: int = 1, aux_id: int = 2) -> DataFrame:
     """Minute frame of two sensors: minute, temp (sensor temp_id), aux (sensor aux_id).
 
@@ -244,10 +231,10 @@ def next_step_label(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     A minute series holds at most 525,600 rows a year, so one window
     partition per series key is bounded by time, not by data volume.
     """
-    p, k = _keyed(pairs, keys)
+    k = list(keys)
     w = Window.partitionBy(*k).orderBy("minute")
-    out = p.withColumn("temp_next", F.lead("temp").over(w)).where(F.col("temp_next").isNotNull())
-    return _unkeyed(out.select(*k, "minute", "temp", "aux", "temp_next"))
+    out = pairs.withColumn("temp_next", F.lead("temp").over(w)).where(F.col("temp_next").isNotNull())
+    return out.select(*k, "minute", "temp", "aux", "temp_next")
 
 
 def chronological_split(
@@ -257,22 +244,25 @@ def chronological_split(
 
     With N rows, the last max(1, round_half_even(N * test_fraction)) rows
     are evaluation rows and the rest training rows. With N < min_rows every
-    row is in both sets.
+    row is in both sets. The window uses the same partitioning and order as
+    the labels, so no new shuffle or sort is needed after them.
     """
-    p, k = _keyed(labelled, keys)
-    whole = Window.partitionBy(*k)
-    back = Window.partitionBy(*k).orderBy(F.desc("minute"))
-    n = F.count(F.lit(1)).over(whole)
-    held = F.greatest(F.lit(1), F.bround(n * F.lit(test_fraction), 0).cast("long"))
-    small = n < F.lit(min_rows)
-    out = (
-        p.withColumn("_back", F.row_number().over(back))
-        .withColumn("_held", held)
-        .withColumn("_small", small)
-        .withColumn("is_train", F.col("_small") | (F.col("_back") > F.col("_held")))
-        .withColumn("is_eval", F.col("_small") | (F.col("_back") <= F.col("_held")))
+    k = list(keys)
+    w = Window.partitionBy(*k).orderBy("minute")
+    n = F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    marked = labelled.select("*", n.alias("_n"), F.row_number().over(w).alias("_pos"))
+    back = F.col("_n") - F.col("_pos") + F.lit(1)
+    held = F.greatest(F.lit(1), F.bround(F.col("_n") * F.lit(test_fraction), 0).cast("long"))
+    small = F.col("_n") < F.lit(min_rows)
+    return marked.select(
+        *k,
+        "minute",
+        "temp",
+        "aux",
+        "temp_next",
+        (small | (back > held)).alias("is_train"),
+        (small | (back <= held)).alias("is_eval"),
     )
-    return _unkeyed(out.select(*k, "minute", "temp", "aux", "temp_next", "is_train", "is_eval"))
 
 
 def pivot_series(minutes: DataFrame, aux_label: str = "VIBRACAO", keys: Sequence[str] = ()) -> DataFrame:
