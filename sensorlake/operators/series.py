@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import EXACT, exact_mean, exact_mean_of
-from sensorlake.functions.time import epoch_micros, floor_minute
+from sensorlake.functions.time import floor_minute
 from sensorlake.operators.readings import LOADABLE_READINGS_SQL, valid_values
 
 # Minute means of sensors 1 (temperature) and 2 (aux), side by side.
@@ -173,18 +173,33 @@ def nearest_offsets(tolerance_minutes: int) -> list[int]:
 
 
 def _series_window(keys: Sequence[str]) -> Window:
-    """Each key's minutes in time order, ordered by whole minutes since the epoch."""
-    return Window.partitionBy(*keys).orderBy((epoch_micros("minute") / F.lit(60_000_000)).cast("long"))
+    """Each key's minutes in time order.
 
+    Pairing, labels and the split all order by ``minute`` within the key, so
+    after the one shuffle by key Spark sorts once and every later window
+    reuses that order. ``minute`` values are whole minutes, one row per key
+    and minute.
+    """
+    return Window.partitionBy(*keys).orderBy("minute")
 
-def _nearest_aux(keys: Sequence[str], tolerance_minutes: int) -> Column:
-    """The aux mean of the nearest aux minute within the tolerance, from exact-offset frames.
+
+def _at_offset(column: str, keys: Sequence[str], offset: int) -> Column:
+    """``column`` of the row exactly ``offset`` minutes away within the key, if any.
 
     A minute frame has one row per key and minute, so the range frame
-    [offset, offset] holds the row exactly ``offset`` minutes away, if any.
+    [offset, offset] on ``minute`` holds at most that one row.
     """
-    w = _series_window(keys)
-    return F.coalesce(*[F.max("aux").over(w.rangeBetween(o, o)) for o in nearest_offsets(tolerance_minutes)])
+    if offset == 0:
+        return F.col(column)
+    side = "PRECEDING" if offset < 0 else "FOLLOWING"
+    bound = f"INTERVAL '{abs(offset)}' MINUTE {side}"
+    partition = f"PARTITION BY {', '.join(f'`{k}`' for k in keys)} " if keys else ""
+    return F.expr(f"max(`{column}`) OVER ({partition}ORDER BY minute RANGE BETWEEN {bound} AND {bound})")
+
+
+def _nearest_aux(keys: Sequence[str], tolerance_minutes: int) -> Column:
+    """The aux mean of the nearest aux minute within the tolerance, from exact-offset frames."""
+    return F.coalesce(*[_at_offset("aux", keys, o) for o in nearest_offsets(tolerance_minutes)])
 
 
 def pair_nearest(minutes: DataFrame, keys: Sequence[str] = (), tolerance_minutes: int = 2) -> DataFrame:
@@ -232,7 +247,7 @@ def next_step_label(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     partition per series key is bounded by time, not by data volume.
     """
     k = list(keys)
-    w = Window.partitionBy(*k).orderBy("minute")
+    w = _series_window(k)
     out = pairs.withColumn("temp_next", F.lead("temp").over(w)).where(F.col("temp_next").isNotNull())
     return out.select(*k, "minute", "temp", "aux", "temp_next")
 
@@ -248,7 +263,7 @@ def chronological_split(
     the labels, so no new shuffle or sort is needed after them.
     """
     k = list(keys)
-    w = Window.partitionBy(*k).orderBy("minute")
+    w = _series_window(k)
     n = F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     marked = labelled.select("*", n.alias("_n"), F.row_number().over(w).alias("_pos"))
     back = F.col("_n") - F.col("_pos") + F.lit(1)
