@@ -349,20 +349,33 @@ def fleet_moving_average(readings: DataFrame, sensors: DataFrame, size: int = 5,
 
     A sensor can hold a large share of the table, so its window is not run
     in one task. Readings are split into (sensor, time bucket) pieces and
-    the window runs per piece. The first size-1 frames of a piece also
-    reach into earlier buckets: a small table holds, per bucket, the last
-    size-1 readings before it (from per-bucket tails, limited to size-1
-    rows before their shuffle), and those values complete the frames. The
-    result is exact, and the readings themselves are shuffled once.
+    one window per piece gives each reading its in-piece sum, count and
+    position. The first size-1 frames of a piece also reach into earlier
+    buckets: the same window marks each piece's last size-1 readings, a
+    small table gathers, per bucket, the last size-1 readings before it,
+    and those values complete the frames. The result is exact, and the
+    readings are shuffled once, by (sensor, bucket).
     """
     back = size - 1
     rows = loadable_readings(readings, sensors).withColumn("bucket", floor_to("ts", grain))
     if back == 0:
         return rows.select("reading_id", "sensor_id", "ts", "value", F.col("value").alias("moving_avg"))
-    tail_rank = Window.partitionBy("sensor_id", "bucket").orderBy(*newest_first())
+    wide = EXACT_TOTAL
+    frame = Window.partitionBy("sensor_id", "bucket").orderBy(*oldest_first())
+    whole = frame.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pieces = rows.select(
+        "reading_id",
+        "sensor_id",
+        "bucket",
+        "ts",
+        "value",
+        F.row_number().over(frame).alias("_p"),
+        F.count(F.lit(1)).over(whole).alias("_n"),
+        F.sum(F.col("value").cast(EXACT)).over(frame.rowsBetween(-back, 0)).cast(wide).alias("_in_total"),
+        F.count("value").over(frame.rowsBetween(-back, 0)).alias("_in_n"),
+    )
     tails = (
-        rows.withColumn("_r", F.row_number().over(tail_rank))
-        .where(F.col("_r") <= F.lit(back))
+        pieces.where(F.col("_n") - F.col("_p") < F.lit(back))
         .groupBy("sensor_id", "bucket")
         .agg(F.collect_list(F.struct("ts", "reading_id", "value")).alias("tail"))
     )
@@ -378,29 +391,19 @@ def fleet_moving_average(readings: DataFrame, sensors: DataFrame, size: int = 5,
             lambda x: x["value"].cast(EXACT),
         ).alias("carry"),
     )
-    frame = Window.partitionBy("sensor_id", "bucket").orderBy(*oldest_first())
-    wide = EXACT_TOTAL
-    position = F.row_number().over(frame)
-    inside_total = F.sum(F.col("value").cast(EXACT)).over(frame.rowsBetween(-back, 0)).cast(wide)
-    inside_n = F.count("value").over(frame.rowsBetween(-back, 0))
     need = F.greatest(F.lit(0), F.lit(size) - F.col("_p"))
-    carry_n = F.least(need, F.size(F.coalesce("carry", F.array().cast("array<decimal(18,6)>"))))
+    carry_n = F.least(need, F.coalesce(F.size("carry"), F.lit(0)))
     used = F.slice(F.col("carry"), F.size("carry") - carry_n + F.lit(1), carry_n)
     carry_total = F.aggregate(used, F.lit(0).cast(wide), lambda acc, x: (acc + x).cast(wide))
-    return (
-        rows.join(carry, ["sensor_id", "bucket"], "left")
-        .select("reading_id", "sensor_id", "ts", "value", "carry", position.alias("_p"),
-                inside_total.alias("_in_total"), inside_n.alias("_in_n"))
-        .select(
-            "reading_id",
-            "sensor_id",
-            "ts",
-            "value",
-            exact_mean_of(
-                F.col("_in_total") + F.when(carry_n > 0, carry_total).otherwise(F.lit(0).cast(wide)),
-                F.col("_in_n") + carry_n,
-            ).alias("moving_avg"),
-        )
+    return pieces.join(carry, ["sensor_id", "bucket"], "left").select(
+        "reading_id",
+        "sensor_id",
+        "ts",
+        "value",
+        exact_mean_of(
+            F.col("_in_total") + F.when(carry_n > 0, carry_total).otherwise(F.lit(0).cast(wide)),
+            F.col("_in_n") + carry_n,
+        ).alias("moving_avg"),
     )
 
 
