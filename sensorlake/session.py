@@ -16,20 +16,45 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a deployment should start from: AQE re-plans joins and
-# partition counts from runtime sizes and splits skewed join partitions.
+# partition counts from runtime sizes and splits skewed join partitions;
+# scans split files at 128 MB and shuffles aim at 128 MB per partition, so
+# a task's input stays well inside executor memory and spills rarely.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+TARGET_PARTITION_BYTES = 128 << 20
 
-def build_session(master: str = "local[*]", app_name: str = "sensorlake", **conf: str) -> SparkSession:
-    """A session with the recommended settings, overridden by ``conf``."""
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 200) -> int:
+    """Initial shuffle partition count for an input of ``input_bytes``.
+
+    About one partition per ``target_bytes`` of input, never fewer than
+    ``minimum``; AQE then coalesces partitions that turn out small. At
+    100 TB of readings this gives about 800,000 partitions.
+    """
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
+
+def build_session(
+    master: str = "local[*]", app_name: str = "sensorlake", input_bytes: int | None = None, **conf: str
+) -> SparkSession:
+    """A session with the recommended settings, overridden by ``conf``.
+
+    With ``input_bytes`` (the size of the largest table a job reads), the
+    shuffle partition count is sized to it.
+    """
+    settings = dict(RECOMMENDED_CONF)
+    if input_bytes is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions_for(input_bytes))
     builder = SparkSession.builder.master(master).appName(app_name)
-    for k, v in {**RECOMMENDED_CONF, **conf}.items():
+    for k, v in {**settings, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 

@@ -95,3 +95,13 @@ def test_readings_table_scan_prunes_days_and_pushes_filters(spark):
         df.explain()
     plan = buf.getvalue()
     assert "PartitionFilters: [isnotnull(day" in plan and "GreaterThanOrEqual(ts" in plan and "In(sensor_id" in plan
+
+
+def test_session_helpers(spark):
+    from sensorlake.session import checkpoint_dir, shuffle_partitions_for, work_path
+
+    assert shuffle_partitions_for(10**6) == 200
+    assert shuffle_partitions_for(100 * 2**40) == 819200
+    assert checkpoint_dir(spark) == spark.sparkContext.getCheckpointDir()
+    a, b_ = work_path(spark, "x"), work_path(spark, "x")
+    assert a != b_ and a.startswith(checkpoint_dir(spark))
