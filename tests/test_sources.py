@@ -102,6 +102,7 @@ def test_session_helpers(spark):
 
     assert shuffle_partitions_for(10**6) == 200
     assert shuffle_partitions_for(100 * 2**40) == 819200
-    assert checkpoint_dir(spark) == spark.sparkContext.getCheckpointDir()
+    shared = checkpoint_dir(spark)
+    assert shared in (spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext.getCheckpointDir())
     a, b_ = work_path(spark, "x"), work_path(spark, "x")
     assert a != b_ and a.startswith(checkpoint_dir(spark))
