@@ -1,0 +1 @@
+"""Composed jobs and the named queries over a folder of tables."""

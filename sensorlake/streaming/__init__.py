@@ -1,0 +1 @@
+"""Structured Streaming: watermarked alert feed and trailing KPIs, resumable loads."""
