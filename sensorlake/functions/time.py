@@ -78,3 +78,23 @@ def to_event_time(ts: str | Column) -> Column:
 def from_event_time(instant: str | Column) -> Column:
     """Inverse of :func:`to_event_time`."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(col_(instant)), ntz_literal(EPOCH_NTZ))
+
+
+_WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
+def parse_wall_clock(text: str | Column) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` text as a wall-clock TIMESTAMP_NTZ; NULL if it does not parse.
+
+    The fields are assembled directly, so no session time zone is involved
+    and times inside a daylight-saving gap keep their wall-clock value.
+    """
+    t = col_(text)
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(t, start, length).cast("int")
+
+    return F.when(
+        t.rlike(_WALL_CLOCK),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
+    )

@@ -23,7 +23,7 @@ from sensorlake.functions.columns import (
     strip_ws,
 )
 from sensorlake.functions.ordering import positions
-from sensorlake.functions.time import floor_second, seconds_interval
+from sensorlake.functions.time import floor_second, parse_wall_clock, seconds_interval
 
 # Header of a serial capture, compared after removing leading '#' and case.
 HEADER = "contador,fosforo,potassio,ph,umidade,bomba"
@@ -199,7 +199,7 @@ def wide_samples_coerce(wide_samples: DataFrame) -> DataFrame:
     return distinct.select(
         "file_id",
         "row_no",
-        F.try_to_timestamp(F.col("ts"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("ts"),
+        parse_wall_clock("ts").alias("ts"),
         parse_decimal_text("temperature").alias("temperature"),
         parse_decimal_text("humidity").alias("humidity"),
     )
@@ -232,7 +232,7 @@ def wide_csv_cells(wide_samples: DataFrame, log_files: DataFrame) -> DataFrame:
     cells = rows.select(
         "file_id",
         "row_no",
-        F.try_to_timestamp(F.col("ts"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("ts"),
+        parse_wall_clock("ts").alias("ts"),
         F.explode(
             F.array(
                 F.struct(F.lit("temperature").alias("channel"), F.col("temp_sensor_id").alias("sensor_id"), F.col("temperature").alias("raw")),

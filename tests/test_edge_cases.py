@@ -275,3 +275,14 @@ def test_predictions_stay_within_training_labels(spark):
     lo, hi = split.where("is_train").agg(F.min("temp_next"), F.max("temp_next")).first()
     assert scored.where((F.col("predicted") < lo) | (F.col("predicted") > hi)).count() == 0
     assert scored.count() == 40
+
+
+def test_wide_timestamps_ignore_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [(1, 1, "2026-03-08 02:30:00", "1", "1"), (1, 2, "2026-02-30 10:00:00", "1", "1"), (1, 3, "bad", "1", "1")]
+        got = [r.ts for r in ingest.wide_samples_coerce(b.wide_samples(spark, rows)).orderBy("row_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [b.ts("2026-03-08 02:30:00"), None, None]
