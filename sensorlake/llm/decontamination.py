@@ -28,13 +28,14 @@ K1, B = 1.2, 0.75
 SHINGLE_WORDS = 5
 BLOCK_ITEMS = 16
 PASSAGES_AT_ONCE = 4096
-# Lower-cases A-Z and turns other ASCII characters than letters and digits into blanks.
-WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+# Turns ASCII characters other than letters and digits into blanks.
+WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 SENTENCE_END = re.compile(r"(?<=[.?!])\s+|\n+")
 
 
-def words_of(text: str | bytes | None) -> list[bytes]:
-    return (text.encode() if isinstance(text, str) else text or b"").translate(WORD_BYTES).split()
+def words_of(text: str | None) -> list[bytes]:
+    """The lower-case words of a text, in UTF-8."""
+    return (text or "").lower().encode().translate(WORD_BYTES).split()
 
 
 def question_and_answer(text: str | None) -> tuple[list[bytes], list[bytes]]:
@@ -140,7 +141,7 @@ def benchmark_leaks(
     ignored; without items or documents there are no rows.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("content"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double, first_word long"
     total = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     passes = max(1, -(-total // index_bytes))
@@ -159,7 +160,7 @@ def benchmark_leaks(
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = []
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["content"]):
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                     words = words_of(text.as_py())
                     for index in shared.value if words else ():
                         rows += [(doc_id, *leak) for leak in index.leaks(words, overlap_share)]

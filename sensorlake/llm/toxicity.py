@@ -29,24 +29,24 @@ STEM_LETTERS = 4
 CACHED_WORDS = 1 << 20
 # Chi-square (one degree of freedom) that about one in a million meaningless terms exceeds.
 EVIDENCE = 24.0
-# Lower-cases A-Z and turns every other ASCII character but letters, digits and ' into a blank.
-LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() or b == 39 else 32 for b in range(256))
+# Turns ASCII characters other than letters, digits and ' into blanks.
+LETTERS = bytes(b if b > 127 or chr(b).isalnum() or b == 39 else 32 for b in range(256))
 
 
-def term_reader() -> Callable[[bytes | None], set[int]]:
-    """A function from a UTF-8 text to the hashed buckets of its terms."""
+def term_reader() -> Callable[[str | None], set[int]]:
+    """A function from a text to the hashed buckets of its terms."""
     known: dict[bytes, tuple[int, int]] = {}
 
     def buckets(word: bytes) -> tuple[int, int]:
         if len(known) >= CACHED_WORDS:
             known.clear()
-        stem = word.decode("utf-8", "replace")[:STEM_LETTERS].encode()
+        stem = word.decode()[:STEM_LETTERS].encode()
         known[word] = found = (xxhash.xxh64_intdigest(word) % BUCKETS, xxhash.xxh64_intdigest(stem, 1) % BUCKETS)
         return found
 
-    def read(text: bytes | None) -> set[int]:
+    def read(text: str | None) -> set[int]:
         found: set[int] = set()
-        for word in set((text or b"").translate(LETTERS).split()):
+        for word in set((text or "").lower().encode().translate(LETTERS).split()):
             found.update(known.get(word) or buckets(word))
         return found
 
@@ -74,7 +74,7 @@ class ToxicityModel:
             read = term_reader()
             for batch in batches:
                 sums = np.empty(batch.num_rows)
-                for i, text in enumerate(batch["content"]):
+                for i, text in enumerate(batch["text"]):
                     on = sorted(place[b] for b in read(text.as_py()) if b in place)
                     vectors = factors[on]
                     pairs = 0.5 * float((vectors.sum(axis=0) ** 2 - (vectors**2).sum(axis=0)).sum())
@@ -82,7 +82,7 @@ class ToxicityModel:
                 scores = 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], ["doc_id", "score"])
 
-        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("content"))
+        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
         return texts.mapInArrow(rate, "doc_id long, score double")
 
 
@@ -100,13 +100,13 @@ def fit_toxicity(
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = term_reader()
         for batch in batches:
-            found = pa.array([sorted(read(t.as_py())) for t in batch["content"]], pa.list_(pa.int32()))
+            found = pa.array([sorted(read(t.as_py())) for t in batch["text"]], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch["toxic"], found], ["toxic", "terms"])
 
     # The sample is at most max_rows pairs of numbers, so it is sent to every task instead of moving texts.
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("content")).join(F.broadcast(sample), "doc_id")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(sample), "doc_id")
     examples = saved(
-        texts.select(F.col("toxic").cast("int").alias("toxic"), "content").mapInArrow(terms, "toxic int, terms array<int>"), "toxicity-terms"
+        texts.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(terms, "toxic int, terms array<int>"), "toxicity-terms"
     )
     total = examples.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     if total["toxic"] in (0, total["n"]):
@@ -124,7 +124,7 @@ def fit_toxicity(
     place = {row["term"]: i for i, row in enumerate(chosen)}
 
     @F.udf(VectorUDT())
-    def features(terms: list[int]):
+    def features(terms):
         on = sorted(place[t] for t in terms if t in place)
         return Vectors.sparse(len(place), on, [1.0] * len(on))
 
