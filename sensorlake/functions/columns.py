@@ -14,8 +14,10 @@ VALUE_LOW = -200.0
 VALUE_HIGH = 1000.0
 
 # Decimal types used for exact sums of measured values, and for their totals.
-EXACT = "decimal(18,6)"
-EXACT_TOTAL = "decimal(28,6)"
+# They hold every storable value to 15 decimals; larger values must be
+# filtered or made NULL before the cast.
+EXACT = "decimal(18,15)"
+EXACT_TOTAL = "decimal(28,15)"
 
 # The white space characters that Python's str.strip removes.
 WHITE_SPACE = (
@@ -44,16 +46,6 @@ def in_value_domain(value: str | Column) -> Column:
     return is_number(v) & (v > F.lit(VALUE_LOW)) & (v < F.lit(VALUE_HIGH))
 
 
-def nan_to_null(value: str | Column) -> Column:
-    v = col_(value)
-    return F.when(~F.isnan(v), v)
-
-
-def exact_sum(value: str | Column) -> Column:
-    """Sum of values as an exact decimal; use with :func:`exact_mean_of`."""
-    return F.sum(col_(value).cast(EXACT))
-
-
 def exact_mean(value: str | Column) -> Column:
     """Mean with an exact decimal sum, so that equal inputs give equal bits.
 
@@ -75,8 +67,15 @@ def strip_ws(text: str | Column) -> Column:
 
 
 def decode_utf8_dropping_invalid(raw: str | Column) -> Column:
-    """Decode bytes as UTF-8, removing every sequence that does not decode."""
-    return F.replace(F.make_valid_utf8(col_(raw).cast("string")), F.lit("\ufffd"), F.lit(""))
+    """Decode bytes as UTF-8, removing every sequence that does not decode.
+
+    Validation marks such sequences with U+FFFD. One that stands in the
+    text itself is kept: it is written as an escape while marks are removed.
+    """
+    text = F.replace(col_(raw).cast("string"), F.lit("\ue000"), F.lit("\ue000a"))
+    escaped = F.replace(text, F.lit("\ufffd"), F.lit("\ue000b"))
+    valid = F.replace(F.make_valid_utf8(escaped), F.lit("\ufffd"), F.lit(""))
+    return F.replace(F.replace(valid, F.lit("\ue000b"), F.lit("\ufffd")), F.lit("\ue000a"), F.lit("\ue000"))
 
 
 def parse_decimal_text(text: str | Column) -> Column:

@@ -28,22 +28,23 @@ def positions(
     ``bucket`` is a coarse, order-preserving key (an hour of ``ts``, a block
     of line numbers). Only the bucket-size table, one row per partition and
     bucket, passes through a window per partition. With ``total_name`` the
-    partition's row count is added too.
+    partition's row count is added too. Rows with a NULL bucket or NULL
+    partition columns are numbered like others, a NULL bucket first.
     """
-    keys = [*partition_cols, "_pos_bucket"]
-    b = df.withColumn("_pos_bucket", bucket)
-    sizes = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_pos_n"))
-    ordered = Window.partitionBy(*partition_cols).orderBy("_pos_bucket")
+    # Inside a struct a NULL equals a NULL, so the join below loses no row.
+    b = df.withColumn("_pos_key", F.struct(*partition_cols, bucket.alias("_pos_bucket")))
+    sizes = b.groupBy("_pos_key").agg(F.count(F.lit(1)).alias("_pos_n"))
+    ordered = Window.partitionBy(*(F.col("_pos_key")[c] for c in partition_cols)).orderBy(F.col("_pos_key")["_pos_bucket"])
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     extra = []
     if total_name:
         extra.append(F.sum("_pos_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(total_name))
-    offsets = sizes.select(*keys, F.coalesce(F.sum("_pos_n").over(before), F.lit(0)).alias("_pos_offset"), *extra)
-    inner = Window.partitionBy(*keys).orderBy(*order_cols)
+    offsets = sizes.select("_pos_key", F.coalesce(F.sum("_pos_n").over(before), F.lit(0)).alias("_pos_offset"), *extra)
+    inner = Window.partitionBy("_pos_key").orderBy(*order_cols)
     return (
-        b.join(offsets, keys)
+        b.join(offsets, "_pos_key")
         .withColumn(name, F.col("_pos_offset") + F.row_number().over(inner))
-        .drop("_pos_bucket", "_pos_offset")
+        .drop("_pos_key", "_pos_offset")
     )
 
 

@@ -20,6 +20,11 @@ def ntz_literal(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def clock(as_of: str | None) -> Column:
+    """The given wall-clock time, or the current local time for None."""
+    return F.localtimestamp() if as_of is None else ntz_literal(as_of)
+
+
 def _seconds(ts: Column) -> Column:
     """Seconds within the minute, fraction included, as decimal(8,6)."""
     return F.date_part(F.lit("SECOND"), ts)

@@ -146,7 +146,7 @@ def wide_csv_rows(samples: DataFrame) -> DataFrame:
     return samples.select(
         "file_id",
         "sample_no",
-        F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("ts"),
+        floor_second("ts").cast("string").alias("ts"),
         F.format_string("%.2f", "temperature").alias("temperature"),
         F.format_string("%.2f", "humidity").alias("humidity"),
     )

@@ -10,7 +10,9 @@ per rule. Key rules need a shuffle by key; foreign keys are anti-joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,23 +168,32 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([check_rows(tables), check_unique(tables), check_foreign_keys(tables)]).distinct()
 
 
-def assign_ids(df: DataFrame, id_col: str, order_cols: list[str], start: int | Column) -> DataFrame:
+def assign_ids(
+    df: DataFrame, id_col: str, order_cols: Sequence[str | Column], start: int | None = None, bucket: Column | None = None
+) -> DataFrame:
     """Fill absent ids after ``start`` in ``order_cols`` order, keeping explicit ones.
 
-    Rows without an id are numbered with a running offset over blocks of
-    the order, so no single task sorts them all.
+    ``start`` defaults to the largest explicit id, or 0. ``bucket`` is a
+    coarse key that does not fall along the order: each bucket is numbered
+    by its own task. Without one, the rows without an id are numbered in one
+    task, which suits small batches. NULL order values take part.
     """
-    missing = df.where(F.col(id_col).isNull())
-    present = df.where(F.col(id_col).isNotNull())
-    first = order_cols[0]
-    bucket = F.col(first) if not isinstance(df.schema[first].dataType, (T.LongType, T.IntegerType)) else F.floor(
-        F.col(first) / F.lit(4096)
-    )
-    base = F.lit(start) if isinstance(start, int) else start
-    numbered = positions(missing, [F.col(c) for c in order_cols], bucket, name="_ordinal").withColumn(
-        id_col, base + F.col("_ordinal")
-    )
-    return present.unionByName(numbered.drop("_ordinal"))
+    if start is None:
+        start = df.agg(F.max(id_col)).first()[0] or 0
+    order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    numbered = positions(df.where(F.col(id_col).isNull()), order, F.lit(0) if bucket is None else bucket, name="_ordinal")
+    filled = numbered.withColumn(id_col, F.lit(start) + F.col("_ordinal")).drop("_ordinal")
+    return df.where(F.col(id_col).isNotNull()).unionByName(filled)
+
+
+def repeated_readings(readings: DataFrame) -> DataFrame:
+    """Readings with kept_id, the lowest reading_id of equal sensor_id, ts and value.
+
+    NULL equals NULL and NaN equals NaN. A reading is a repeat when its own
+    id is another.
+    """
+    same = Window.partitionBy("sensor_id", "ts", "value")
+    return readings.withColumn("kept_id", F.min("reading_id").over(same))
 
 
 # SQL of each rule family, over the five tables registered under their names.

@@ -52,7 +52,7 @@ WHERE (s.min_value IS NOT NULL AND l.value < s.min_value)
 MINUTE_MEAN_SQL = f"""
 WITH loadable AS ({LOADABLE_READINGS_SQL})
 SELECT sensor_id, date_trunc('minute', ts) AS minute,
-       CAST(SUM(CAST(value AS DECIMAL(18,6))) AS DOUBLE) / COUNT(value) AS value
+       CAST(SUM(CAST(value AS DECIMAL(18,15))) AS DOUBLE) / COUNT(value) AS value
 FROM loadable GROUP BY 1, 2
 """
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import EXACT, EXACT_TOTAL, exact_mean, exact_mean_of
 from sensorlake.functions.ordering import positions
-from sensorlake.functions.time import floor_day, floor_minute, floor_second, floor_to, ntz_literal
+from sensorlake.functions.time import clock, floor_day, floor_minute, floor_second, floor_to, ntz_literal
 from sensorlake.operators.readings import (
     ANOMALIES_SQL,
     ENRICHED_READINGS_SQL,
@@ -23,7 +23,7 @@ from sensorlake.operators.readings import (
     loadable_readings,
     valid_values,
 )
-from sensorlake.schema import SCHEMA_TABLES
+from sensorlake.schema import EVENT_TYPES, SCHEMA_TABLES
 
 
 
@@ -55,14 +55,14 @@ ORDER BY ts DESC, reading_id DESC LIMIT 50
 HOURLY_ASSET_MEAN_SQL = f"""
 WITH enriched AS ({ENRICHED_READINGS_SQL})
 SELECT asset_id, CAST(ts AS DATE) AS day, CAST(hour(ts) AS INTEGER) AS hour,
-       CAST(SUM(CAST(value AS DECIMAL(18,6))) AS DOUBLE) / COUNT(value) AS mean_value
+       CAST(SUM(CAST(value AS DECIMAL(18,15))) AS DOUBLE) / COUNT(value) AS mean_value
 FROM enriched GROUP BY 1, 2, 3
 """
 
 ASSET_SUMMARY_VIEW_SQL = f"""
 WITH enriched AS ({ENRICHED_READINGS_SQL})
 SELECT asset_id, date_trunc('second', ts) AS period, CAST(hour(ts) AS INTEGER) AS hour,
-       CAST(SUM(CAST(value AS DECIMAL(18,6))) AS DOUBLE) / COUNT(value) AS mean_value
+       CAST(SUM(CAST(value AS DECIMAL(18,15))) AS DOUBLE) / COUNT(value) AS mean_value
 FROM enriched GROUP BY 1, 2, 3
 """
 
@@ -78,7 +78,7 @@ WHERE CAST(l.ts AS DATE) = (SELECT CAST(MAX(ts) AS DATE) FROM loadable)
 """
 
 TOP_ASSETS_BY_VIBRATION_SQL = f"""
-SELECT v.asset_id, a.name, CAST(SUM(CAST(v.value AS DECIMAL(18,6))) AS DOUBLE) / COUNT(v.value) AS mean_vibration
+SELECT v.asset_id, a.name, CAST(SUM(CAST(v.value AS DECIMAL(18,15))) AS DOUBLE) / COUNT(v.value) AS mean_vibration
 FROM ({LAST_DAY_VIBRATION_SQL}) v JOIN assets a ON a.asset_id = v.asset_id
 GROUP BY v.asset_id, a.name ORDER BY mean_vibration DESC, v.asset_id LIMIT 3
 """
@@ -106,7 +106,7 @@ MOVING_AVERAGE_SQL = f"""
 WITH loadable AS ({LOADABLE_READINGS_SQL}),
 ordered AS (
   SELECT CAST(row_number() OVER w AS INTEGER) AS position, reading_id, ts, value,
-         CAST(SUM(CAST(value AS DECIMAL(18,6))) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS DOUBLE)
+         CAST(SUM(CAST(value AS DECIMAL(18,15))) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS DOUBLE)
            / COUNT(value) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS moving_avg
   FROM loadable WHERE sensor_id = 1
   WINDOW w AS (ORDER BY ts, reading_id))
@@ -116,7 +116,7 @@ SELECT * FROM ordered WHERE position <= 20
 FLEET_MOVING_AVERAGE_SQL = f"""
 WITH loadable AS ({LOADABLE_READINGS_SQL})
 SELECT reading_id, sensor_id, ts, value,
-       CAST(SUM(CAST(value AS DECIMAL(18,6))) OVER w AS DOUBLE) / COUNT(value) OVER w AS moving_avg
+       CAST(SUM(CAST(value AS DECIMAL(18,15))) OVER w AS DOUBLE) / COUNT(value) OVER w AS moving_avg
 FROM loadable
 WINDOW w AS (PARTITION BY sensor_id ORDER BY ts, reading_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 """
@@ -423,18 +423,18 @@ def readings_between(enriched: DataFrame, start: str, end: str) -> DataFrame:
     return numbered.select("position", "reading_id", "asset_name", "sensor_type", "ts", "value")
 
 
-def readings_since(readings: DataFrame, sensors: DataFrame, as_of: str, minutes: int) -> DataFrame:
-    """Loadable readings with ts >= as_of - minutes; there is no upper bound."""
-    lower = ntz_literal(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
+def readings_since(readings: DataFrame, sensors: DataFrame, as_of: str | None, minutes: int) -> DataFrame:
+    """Loadable readings with ts >= as_of - minutes; there is no upper bound. None means now."""
+    lower = clock(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
     return loadable_readings(readings.where(F.col("ts") >= lower), sensors)
 
 
-def readings_last_24h_clock(readings: DataFrame, sensors: DataFrame, as_of: str) -> DataFrame:
+def readings_last_24h_clock(readings: DataFrame, sensors: DataFrame, as_of: str | None = None) -> DataFrame:
     """The last-24-hours view, with ``as_of`` standing for the clock."""
     return readings_since(readings, sensors, as_of, 24 * 60)
 
 
-def latest_readings_24h(readings: DataFrame, sensors: DataFrame, as_of: str, n: int = 50) -> DataFrame:
+def latest_readings_24h(readings: DataFrame, sensors: DataFrame, as_of: str | None = None, n: int = 50) -> DataFrame:
     return readings_last_24h_clock(readings, sensors, as_of).orderBy(*newest_first()).limit(n)
 
 
@@ -459,8 +459,8 @@ def sensor_history(readings: DataFrame, sensors: DataFrame, sensor_id: int = 1,
     return numbered.select("position", "reading_id", "ts", "value")
 
 
-def recent_readings(readings: DataFrame, sensors: DataFrame, sensor_ids=(1, 2), minutes: int = 180, as_of: str = "") -> DataFrame:
-    """Loadable readings of the listed sensors in a trailing window before ``as_of``."""
+def recent_readings(readings: DataFrame, sensors: DataFrame, sensor_ids=(1, 2), minutes: int = 180, as_of: str | None = None) -> DataFrame:
+    """Loadable readings of the listed sensors in a trailing window before ``as_of``, or before now."""
     chosen = readings.where(F.col("sensor_id").isin(list(sensor_ids)))
     return readings_since(chosen, sensors, as_of, minutes)
 
@@ -474,3 +474,26 @@ def set_sensor_limits(sensors: DataFrame, sensor_type: str = "TEMPERATURA", max_
     return sensors.withColumn(
         "max_value", F.when(F.col("sensor_type") == F.lit(sensor_type), new_max).otherwise(F.col("max_value"))
     )
+
+
+MAINTENANCE_SUMMARY_SQL = """
+SELECT asset_id, event_type, CAST(floor(CASE WHEN NOT isnan(severity) THEN severity END) AS INTEGER) AS severity_band, COUNT(*) AS n
+FROM maintenance_events
+WHERE asset_id IN (SELECT asset_id FROM assets) AND event_type IN ('INSPECAO', 'REPARO', 'FALHA')
+  AND (severity IS NULL OR isnan(severity) OR severity BETWEEN 1 AND 5)
+  AND (description IS NULL OR strlen(description) <= 400)
+GROUP BY ALL
+"""
+
+
+def maintenance_summary(events: DataFrame, assets: DataFrame) -> DataFrame:
+    """Loadable maintenance events per asset, type and whole severity; a missing severity is a band of its own."""
+    severity = F.when(~F.isnan("severity"), F.col("severity"))
+    return (
+        events.where(F.col("event_type").isin(*EVENT_TYPES))
+        .where(severity.isNull() | severity.between(1, 5))
+        .where(F.col("description").isNull() | (F.octet_length("description") <= 400))
+        .groupBy("asset_id", "event_type", F.floor(severity).cast("int").alias("severity_band"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(assets.select("asset_id"), "asset_id", "left_semi")
+    )

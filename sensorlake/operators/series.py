@@ -24,9 +24,9 @@ from sensorlake.operators.readings import LOADABLE_READINGS_SQL, valid_values
 # Minute means of sensors 1 (temperature) and 2 (aux), side by side.
 PAIR_MINUTES_SQL = f"""
 SELECT date_trunc('minute', ts) AS minute,
-       CAST(SUM(CAST(value AS DECIMAL(18,6))) FILTER (WHERE sensor_id = 1) AS DOUBLE)
+       CAST(SUM(CAST(value AS DECIMAL(18,15))) FILTER (WHERE sensor_id = 1) AS DOUBLE)
          / COUNT(value) FILTER (WHERE sensor_id = 1) AS temp,
-       CAST(SUM(CAST(value AS DECIMAL(18,6))) FILTER (WHERE sensor_id = 2) AS DOUBLE)
+       CAST(SUM(CAST(value AS DECIMAL(18,15))) FILTER (WHERE sensor_id = 2) AS DOUBLE)
          / COUNT(value) FILTER (WHERE sensor_id = 2) AS aux
 FROM ({LOADABLE_READINGS_SQL}) WHERE sensor_id IN (1, 2)
 GROUP BY 1
@@ -72,9 +72,9 @@ FROM r
 # Per-asset minute means of the TEMPERATURA and VIBRACAO series.
 FLEET_MINUTES_SQL = f"""
 SELECT s.asset_id, date_trunc('minute', l.ts) AS minute,
-       CAST(SUM(CAST(l.value AS DECIMAL(18,6))) FILTER (WHERE s.sensor_type = 'TEMPERATURA') AS DOUBLE)
+       CAST(SUM(CAST(l.value AS DECIMAL(18,15))) FILTER (WHERE s.sensor_type = 'TEMPERATURA') AS DOUBLE)
          / COUNT(l.value) FILTER (WHERE s.sensor_type = 'TEMPERATURA') AS temp,
-       CAST(SUM(CAST(l.value AS DECIMAL(18,6))) FILTER (WHERE s.sensor_type = 'VIBRACAO') AS DOUBLE)
+       CAST(SUM(CAST(l.value AS DECIMAL(18,15))) FILTER (WHERE s.sensor_type = 'VIBRACAO') AS DOUBLE)
          / COUNT(l.value) FILTER (WHERE s.sensor_type = 'VIBRACAO') AS aux
 FROM ({LOADABLE_READINGS_SQL}) l JOIN sensors s ON s.sensor_id = l.sensor_id
 WHERE s.sensor_type IN ('TEMPERATURA', 'VIBRACAO')

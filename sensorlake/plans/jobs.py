@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import in_value_domain, is_number
 from sensorlake.functions.ordering import exclusive_running_sum, positions
+from sensorlake.functions.time import clock
 from sensorlake.operators import forecast, ingest, integrity, monitor, reports, series
 from sensorlake.operators.readings import LOADABLE_READINGS_SQL
 from sensorlake.session import checkpoint_dir
@@ -33,9 +34,9 @@ SELECT * FROM ({LOADABLE_READINGS_SQL}) WHERE ts >= TIMESTAMP '2026-03-29 00:00:
 MONITOR_REFRESH_SQL = f"""
 WITH m AS (
   SELECT date_trunc('minute', ts) AS minute,
-         CAST(SUM(CAST(value AS DECIMAL(18,6))) FILTER (WHERE sensor_id = 1) AS DOUBLE)
+         CAST(SUM(CAST(value AS DECIMAL(18,15))) FILTER (WHERE sensor_id = 1) AS DOUBLE)
            / COUNT(value) FILTER (WHERE sensor_id = 1) AS temp,
-         CAST(SUM(CAST(value AS DECIMAL(18,6))) FILTER (WHERE sensor_id = 2) AS DOUBLE)
+         CAST(SUM(CAST(value AS DECIMAL(18,15))) FILTER (WHERE sensor_id = 2) AS DOUBLE)
            / COUNT(value) FILTER (WHERE sensor_id = 2) AS aux
   FROM ({_RECENT_SQL}) WHERE sensor_id IN (1, 2) GROUP BY 1)
 SELECT COUNT(*) AS n_minutes, avg(temp) AS mean_temp, avg(aux) AS mean_aux,
@@ -48,9 +49,9 @@ FROM m
 FLEET_MONITOR_REFRESH_SQL = f"""
 WITH m AS (
   SELECT s.asset_id, date_trunc('minute', l.ts) AS minute,
-         CAST(SUM(CAST(l.value AS DECIMAL(18,6))) FILTER (WHERE s.sensor_type = 'TEMPERATURA') AS DOUBLE)
+         CAST(SUM(CAST(l.value AS DECIMAL(18,15))) FILTER (WHERE s.sensor_type = 'TEMPERATURA') AS DOUBLE)
            / COUNT(l.value) FILTER (WHERE s.sensor_type = 'TEMPERATURA') AS temp,
-         CAST(SUM(CAST(l.value AS DECIMAL(18,6))) FILTER (WHERE s.sensor_type = 'VIBRACAO') AS DOUBLE)
+         CAST(SUM(CAST(l.value AS DECIMAL(18,15))) FILTER (WHERE s.sensor_type = 'VIBRACAO') AS DOUBLE)
            / COUNT(l.value) FILTER (WHERE s.sensor_type = 'VIBRACAO') AS aux
   FROM ({_RECENT_SQL}) l JOIN sensors s ON s.sensor_id = l.sensor_id
   WHERE s.sensor_type IN ('TEMPERATURA', 'VIBRACAO') GROUP BY 1, 2)
@@ -311,7 +312,7 @@ def monitor_refresh(
     spark: SparkSession,
     readings: DataFrame,
     sensors: DataFrame,
-    as_of: str,
+    as_of: str | None,
     minutes: int = 180,
     temp_id: int = 1,
     aux_id: int = 2,
@@ -341,13 +342,13 @@ def monitor_refresh(
 def fleet_monitor_refresh(
     readings: DataFrame,
     sensors: DataFrame,
-    as_of: str,
+    as_of: str | None,
     minutes: int = 180,
     threshold: float = monitor.DEFAULT_THRESHOLD,
     aux_type: str = "VIBRACAO",
 ) -> DataFrame:
     """Trailing-window KPIs and temperature range for every asset."""
-    lower = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
+    lower = clock(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
     recent = readings.where(F.col("ts") >= lower)
     frame = series.fleet_minutes(recent, sensors, aux_type)
     return monitor.window_summary(frame, ["asset_id"], threshold)

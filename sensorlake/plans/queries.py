@@ -390,3 +390,14 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return jobs.integrity_report(_schema_tables(spark, root))
+
+
+def maintenance_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.maintenance_summary(read_table(spark, root, "maintenance_events"), read_table(spark, root, "assets"))
+
+
+def repeated_load_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Write the readings without repeats to a new location, and return each repeat with the reading kept for it."""
+    marked = integrity.repeated_readings(read_table(spark, root, "readings"))
+    files.readings_append(marked.where("reading_id = kept_id").drop("kept_id"), work_path(spark, "readings-without-repeats"))
+    return marked.where("reading_id <> kept_id").select("reading_id", "kept_id")

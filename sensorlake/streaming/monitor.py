@@ -22,12 +22,17 @@ DEFAULT_LATENESS = "2 minutes"
 
 
 def _typed_stream(stream: DataFrame, sensors: DataFrame, types: tuple[str, ...], lateness: str) -> DataFrame:
+    """Readings of the given sensor types, with values that are not loadable made NULL.
+
+    Every reading moves the watermark, whatever its sensor or value. A
+    filter on the value would be pushed below the watermark and hold it back.
+    """
     typed = sensors.where(F.col("sensor_type").isin(*types)).select("sensor_id", "asset_id", "sensor_type")
     return (
-        stream.where(in_value_domain("value"))
-        .join(typed, "sensor_id")
-        .withColumn("event_time", to_event_time("ts"))
+        stream.withColumn("event_time", to_event_time("ts"))
         .withWatermark("event_time", lateness)
+        .withColumn("value", F.when(in_value_domain("value"), F.col("value")))
+        .join(typed, "sensor_id")
     )
 
 
@@ -81,7 +86,7 @@ def stream_window_kpis(
         exact_mean_of(F.sum(F.when(is_temp, value)), F.count(F.when(is_temp, value))).alias("temp"),
         exact_mean_of(F.sum(F.when(is_aux, value)), F.count(F.when(is_aux, value))).alias("aux"),
     )
-    trailing = per_minute.groupBy(
+    trailing = per_minute.where("temp is not null or aux is not null").groupBy(
         "asset_id", F.window(F.window_time("window"), f"{minutes} minutes", f"{slide_minutes} minutes")
     ).agg(
         F.count(F.lit(1)).alias("n_minutes"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -286,3 +288,43 @@ def test_wide_timestamps_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [b.ts("2026-03-08 02:30:00"), None, None]
+
+
+def test_assign_ids_numbers_null_and_repeated_order_values(spark):
+    rows = [(5, "a"), (None, None), (None, None), (None, "b"), (None, "b")]
+    for bucket in (None, F.substring("name", 1, 1)):
+        got = integrity.assign_ids(spark.createDataFrame(rows, "id long, name string"), "id", ["name"], bucket=bucket).collect()
+        assert sorted((r.id, r.name or "") for r in got) == [(5, "a"), (6, ""), (7, ""), (8, "b"), (9, "b")]
+
+
+def test_means_just_above_the_threshold_alert(spark):
+    r = b.readings(spark, [(1, 1, "2026-03-01 10:00:00", 28.0000004), (2, 1, "2026-03-01 10:01:00", 28.0)])
+    s = b.sensors(spark, [(1, 1, "TEMPERATURA", "C", None, None)])
+    alerts = monitor.alert_minutes(series.fleet_minutes(r, s), ["asset_id"]).collect()
+    assert [x.temperature for x in alerts] == [28.0000004]
+
+
+def test_replacement_characters_of_the_text_stay(spark):
+    lines = b.log_lines(spark, 1, ["5\ufffd0 \ue000b".encode(), b"5\xff0", b"\xe2\xef\xbf\xbd1"])
+    got = [r.text for r in ingest.serial_log_scan(lines).orderBy("line_no").collect()]
+    assert got == ["5\ufffd0 \ue000b", "50", "\ufffd1"]
+
+
+def test_windows_of_time_end_now_by_default(spark):
+    now = datetime.now().replace(microsecond=0)
+    r = b.readings(spark, [(1, 1, now - timedelta(minutes=5), 1.0), (2, 1, now - timedelta(days=2), 1.0)])
+    s = b.sensors(spark, [(1, 1, "TEMPERATURA", "C", None, None)])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", str(datetime.now().astimezone().strftime("%z")[:3] + ":00"))
+    try:
+        assert [x.reading_id for x in reports.recent_readings(r, s).collect()] == [1]
+        assert [x.reading_id for x in reports.latest_readings_24h(r, s).collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_repeated_readings_point_to_the_first(spark):
+    at, nan = "2026-03-01 10:00:00", float("nan")
+    rows = [(3, 1, at, 1.0), (2, 1, at, 1.0), (4, 1, at, None), (5, 1, at, None), (6, 1, at, nan), (7, 1, at, nan), (8, 2, at, 1.0)]
+    got = {r.reading_id: r.kept_id for r in integrity.repeated_readings(b.readings(spark, rows)).collect()}
+    assert got == {2: 2, 3: 2, 4: 4, 5: 4, 6: 6, 7: 6, 8: 8}

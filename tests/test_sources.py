@@ -21,8 +21,8 @@ def test_capture_files_keep_line_order_across_splits(spark):
     expected = {}
     for name, n in (("a.csv", 3000), ("b.csv", 7)):
         lines = [f"{i},0,1,7.{i % 10},50.0,1" if i % 5 else "junk" for i in range(n)]
-        with open(os.path.join(folder, name), "w", newline="") as f:
-            f.write("\r\n".join(lines))
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write("\r\n".join(lines).encode() + b"\n\xff\r0")
         expected[name] = lines
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
@@ -31,8 +31,8 @@ def test_capture_files_keep_line_order_across_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     for name, lines in expected.items():
-        rows = sorted((r.line_no, r.raw.decode().strip()) for r in got if r.path.endswith(name))
-        assert rows == [(i + 1, line) for i, line in enumerate(lines)]
+        rows = [bytes(r.raw) for r in sorted(got) if r.path.endswith(name)]
+        assert rows == [line.encode() + b"\r" * (i + 1 < len(lines)) for i, line in enumerate(lines)] + [b"\xff\r0"]
 
 
 def test_wide_csv_round_trip_one_file_per_capture(spark):
@@ -79,7 +79,9 @@ def test_catalog_views_answer_sql(spark, data_dir):
     catalog_views(spark, os.path.join(data_dir, "sf0.001"), "2026-03-29 00:00:00")
     n = spark.sql("SELECT COUNT(*) AS n FROM readings_24h r JOIN sensors s USING (sensor_id)").first().n
     assert n > 0
-    assert spark.sql("SELECT COUNT(*) AS n FROM anomalies").first().n >= 0
+    assert spark.sql("SELECT COUNT(*) AS n FROM anomalies").first().n == (
+        spark.sql("SELECT COUNT(*) AS n FROM readings r JOIN sensors s USING (sensor_id) WHERE NOT isnan(r.value) AND r.value > -200"
+                  " AND r.value < 1000 AND (r.value < s.min_value OR r.value > s.max_value)").first().n)
     assert spark.sql("SELECT COUNT(*) AS n FROM asset_summary_hour").first().n > 0
 
 

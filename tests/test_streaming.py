@@ -92,3 +92,16 @@ def test_serial_stream_ingests_each_file_once(spark):
     out = sorted((r.file_id, r.sample_no, r.sensor_id, r.reading_id) for r in spark.read.parquet(f"{base}/readings").collect())
     assert [o[:3] for o in out] == [(1, 0, 1), (1, 0, 2), (1, 1, 1), (1, 1, 2), (2, 0, 1), (2, 0, 2)]
     assert sorted(o[3] for o in out) == [42, 43, 44, 45, 46, 47]
+
+
+def test_readings_of_any_sensor_or_value_close_minutes(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    at = datetime(2026, 3, 1, 10, 0)
+    sensors = b.sensors(spark, [(1, 1, "TEMPERATURA", "C", None, None), (2, 1, "UMIDADE", "PCT", None, None)])
+    # The newest reading is of another type in one run, and not loadable in the other.
+    for run, newest in enumerate([(2, at + timedelta(hours=1), 50.0), (2, at + timedelta(hours=1), 9999.0)]):
+        _land(spark, [(1, 1, at, 30.0), (2, 1, at, float("nan"))], READINGS, f"{base}/{run}/landing")
+        _land(spark, [(3, *newest)], READINGS, f"{base}/{run}/landing")
+        stream = loads.read_stream(spark, f"{base}/{run}/landing", READINGS, max_files_per_trigger=1)
+        loads.run_to_table(stream_monitor.stream_alert_feed(stream, sensors), f"{base}/{run}/out", f"{base}/{run}/ck")
+        assert [tuple(r) for r in spark.read.parquet(f"{base}/{run}/out").collect()] == [(1, at, 30.0)]
