@@ -353,8 +353,7 @@ def fleet_moving_average(readings: DataFrame, sensors: DataFrame, size: int = 5,
     position. The first size-1 frames of a piece also reach into earlier
     buckets: the same window marks each piece's last size-1 readings, a
     small table gathers, per bucket, the last size-1 readings before it,
-    and those values complete the frames. The result is exact, and the
-    readings are shuffled once, by (sensor, bucket).
+    and those values complete the frames. The result is exact.
     """
     back = size - 1
     rows = loadable_readings(readings, sensors).withColumn("bucket", floor_to("ts", grain))
