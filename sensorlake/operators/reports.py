@@ -351,9 +351,9 @@ def fleet_moving_average(readings: DataFrame, sensors: DataFrame, size: int = 5,
     in one task. Readings are split into (sensor, time bucket) pieces and
     one window per piece gives each reading its in-piece sum, count and
     position. The first size-1 frames of a piece also reach into earlier
-    buckets: the same window marks each piece's last size-1 readings, a
-    small table gathers, per bucket, the last size-1 readings before it,
-    and those values complete the frames. The result is exact.
+    buckets: each piece's last size-1 readings are picked by rank, which
+    Spark limits before it moves them, and those values complete the frames.
+    So only the main window moves every reading. The result is exact.
     """
     back = size - 1
     rows = loadable_readings(readings, sensors).withColumn("bucket", floor_to("ts", grain))
@@ -361,7 +361,6 @@ def fleet_moving_average(readings: DataFrame, sensors: DataFrame, size: int = 5,
         return rows.select("reading_id", "sensor_id", "ts", "value", F.col("value").alias("moving_avg"))
     wide = EXACT_TOTAL
     frame = Window.partitionBy("sensor_id", "bucket").orderBy(*oldest_first())
-    whole = frame.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pieces = rows.select(
         "reading_id",
         "sensor_id",
@@ -369,12 +368,12 @@ def fleet_moving_average(readings: DataFrame, sensors: DataFrame, size: int = 5,
         "ts",
         "value",
         F.row_number().over(frame).alias("_p"),
-        F.count(F.lit(1)).over(whole).alias("_n"),
         F.sum(F.col("value").cast(EXACT)).over(frame.rowsBetween(-back, 0)).cast(wide).alias("_in_total"),
         F.count("value").over(frame.rowsBetween(-back, 0)).alias("_in_n"),
     )
     tails = (
-        pieces.where(F.col("_n") - F.col("_p") < F.lit(back))
+        rows.withColumn("_rank", F.row_number().over(Window.partitionBy("sensor_id", "bucket").orderBy(*newest_first())))
+        .where(F.col("_rank") <= F.lit(back))
         .groupBy("sensor_id", "bucket")
         .agg(F.collect_list(F.struct("ts", "reading_id", "value")).alias("tail"))
     )
