@@ -84,9 +84,10 @@ def serial_log_stream_ingest(
 ) -> None:
     """Ingest serial log lines as whole capture files land; each file once.
 
-    Every micro-batch holds whole files. Files whose id is already in the
-    target are skipped, so a file delivered again, or a batch re-run after
-    a failure, adds nothing. New readings get ids after the largest of the
+    Every micro-batch holds whole files. Readings that are already in the
+    target (same file, sample and sensor) are skipped, so a file delivered
+    again adds nothing, and a batch re-run after a failure adds just what
+    the failed write left out. New readings get ids after the largest of the
     stored and already ingested ones.
     """
     spark.createDataFrame([], INGESTED).write.mode("append").partitionBy("day").parquet(target)
@@ -94,10 +95,10 @@ def serial_log_stream_ingest(
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         done = batch.sparkSession.read.schema(INGESTED).parquet(target)
-        fresh = batch.join(done.select("file_id").distinct(), "file_id", "left_anti")
-        long = ingest.serial_readings(ingest.serial_samples(fresh, log_files), log_files)
+        read = ingest.serial_readings(ingest.serial_samples(batch, log_files), log_files)
+        long = read.join(done.select("file_id", "sample_no", "sensor_id"), ["file_id", "sample_no", "sensor_id"], "left_anti")
         known = existing_readings.select("reading_id").unionByName(done.select("reading_id"))
-        numbered = assign_reading_ids(long, known, "sample_no", dense_pairs=True)
+        numbered = assign_reading_ids(long, known, "sample_no")
         numbered.select(*INGESTED.fieldNames()[:-1]).withColumn("day", F.to_date("ts")).write.mode("append").partitionBy(
             "day"
         ).parquet(target)

@@ -105,3 +105,16 @@ def test_readings_of_any_sensor_or_value_close_minutes(spark):
         stream = loads.read_stream(spark, f"{base}/{run}/landing", READINGS, max_files_per_trigger=1)
         loads.run_to_table(stream_monitor.stream_alert_feed(stream, sensors), f"{base}/{run}/out", f"{base}/{run}/ck")
         assert [tuple(r) for r in spark.read.parquet(f"{base}/{run}/out").collect()] == [(1, at, 30.0)]
+
+
+def test_serial_ingest_completes_a_partly_written_file(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = b.log_files(spark, [(1, "a", "serial", 1, 1, 2, 60, datetime(2026, 3, 1, 12))])
+    existing = b.readings(spark, [(41, 1, "2026-03-01 00:00:00", 1.0)])
+    _land(spark, [(1, 1, b"1,0,0,7.0,50.0,1"), (1, 2, b"2,0,0,7.5,40.0,0")], LOG_LINES, f"{base}/landing")
+    # A failed write left one of the four readings behind.
+    left = [(42, 1, 0, 1, datetime(2026, 3, 1, 11, 58), 25.0, datetime(2026, 3, 1).date())]
+    spark.createDataFrame(left, loads.INGESTED).write.partitionBy("day").parquet(f"{base}/readings")
+    loads.serial_log_stream_ingest(spark, f"{base}/landing", files, existing, f"{base}/readings", f"{base}/ck")
+    out = sorted((r.sample_no, r.sensor_id, r.reading_id) for r in spark.read.parquet(f"{base}/readings").collect())
+    assert out == [(0, 1, 42), (0, 2, 43), (1, 1, 44), (1, 2, 45)]
