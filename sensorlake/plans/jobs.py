@@ -9,21 +9,26 @@ instead of recomputing the whole plan.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sensorlake.functions.columns import in_value_domain, is_number
+from sensorlake.functions.columns import exact_mean, in_value_domain, is_number
 from sensorlake.functions.ordering import exclusive_running_sum, positions
 from sensorlake.functions.time import clock
 from sensorlake.operators import forecast, ingest, integrity, monitor, reports, series
 from sensorlake.operators.readings import LOADABLE_READINGS_SQL
+from sensorlake.schema import READINGS
 from sensorlake.session import checkpoint_dir
 from sensorlake.sources import files
+from sensorlake.sources.loads import add_load, read_loads, recorded_loads
 from sensorlake.sources.tables import register_views
 
 READING_OUTPUT = ("file_id", "sample_no", "sensor_id", "ts", "value")
+REJECTED = T.StructType([*READINGS.fields, T.StructField("rule", T.StringType())])
 
 # Loadable readings of the 180 minutes before the monitor's clock (no upper bound).
 _RECENT_SQL = f"""
@@ -109,6 +114,44 @@ def assign_reading_ids(
     )
 
 
+def reading_rule_failures(landed: DataFrame, sensors: DataFrame, needs_ts: bool = False) -> DataFrame:
+    """Landed readings with ``rules``, the array of load rules each one fails.
+
+    value_required: value NULL or NaN. value_range: a number not strictly
+    between -200 and 1000. sensor_fk: sensor_id is not a known sensor. With
+    ``needs_ts`` also ts_required: there is no time, or its text was none.
+    """
+    known = sensors.select("sensor_id").distinct().withColumn("_known", F.lit(True))
+    value = F.col("value")
+    rules = F.array_compact(
+        F.array(
+            F.when(~is_number(value), F.lit("value_required")),
+            F.when(is_number(value) & ~in_value_domain(value), F.lit("value_range")),
+            F.when(F.col("_known").isNull(), F.lit("sensor_fk")),
+            F.when(F.col("ts").isNull() & F.lit(needs_ts), F.lit("ts_required")),
+        )
+    )
+    return landed.join(known, "sensor_id", "left").withColumn("rules", rules).drop("_known")
+
+
+def append_captured(
+    checked: DataFrame, existing_readings: DataFrame, target: str, quarantine_path: str, load: str | None = None
+) -> None:
+    """Add captured readings that fail no rule to the readings table; quarantine the others.
+
+    ``checked`` has file_id, sample_no, channel, sensor_id, ts, value and
+    rules. New ids follow the largest one of ``existing_readings`` and of
+    the table's own loads. A rejected reading is written once for each rule
+    that it fails.
+    """
+    spark = checked.sparkSession
+    stored = recorded_loads(spark, target).select(F.col("last_id").alias("reading_id"))
+    accepted = checked.where(F.size("rules") == 0).drop("rules")
+    numbered = assign_reading_ids(accepted, existing_readings.select("reading_id").unionAll(stored), "sample_no")
+    files.readings_append(numbered.select(*READINGS.fieldNames(), "file_id", "sample_no"), target, load)
+    add_load(checked.where(F.size("rules") > 0).withColumn("rule", F.explode("rules")).drop("rules"), quarantine_path, load)
+
+
 @dataclass
 class IngestResult:
     readings: DataFrame
@@ -119,27 +162,24 @@ def serial_log_ingest(
     spark: SparkSession,
     log_lines: DataFrame,
     log_files: DataFrame,
+    sensors: DataFrame,
     existing_readings: DataFrame,
-    csv_dir: str | None = None,
-    readings_target: str | None = None,
+    out: str,
     start_now: bool = False,
 ) -> IngestResult:
-    """Serial captures to long readings, with the side outputs of an ingest run.
+    """Serial captures to long readings, with the side outputs of an ingest run under ``out``.
 
-    Writes one wide CSV per file to ``csv_dir`` and appends the readings
-    with fresh reading ids to ``readings_target`` when given. Noise and
-    malformed lines are skipped; files without an accepted line are
-    reported in ``empty_files``.
+    wide_csv holds one CSV per file; readings, the accepted readings with
+    fresh ids; rejected, those that fail a load rule; empty_files, the files
+    without an accepted line. Noise and malformed lines are skipped.
     """
     samples = _checkpointed(spark, ingest.serial_samples(log_lines, log_files, start_now))
     long = ingest.serial_readings(samples, log_files)
-    if csv_dir is not None:
-        files.wide_csv_write(ingest.wide_csv_rows(samples), csv_dir)
-    if readings_target is not None:
-        numbered = assign_reading_ids(long, existing_readings, "sample_no", dense_pairs=True)
-        files.readings_append(numbered, readings_target)
+    files.wide_csv_write(ingest.wide_csv_rows(samples), f"{out}/wide_csv")
+    append_captured(reading_rule_failures(long, sensors, needs_ts=True), existing_readings, f"{out}/readings", f"{out}/rejected")
     summary = ingest.input_summary(log_lines, log_files, samples)
-    return IngestResult(readings=long.select(*READING_OUTPUT), empty_files=summary.where(F.col("is_empty")))
+    summary.where("is_empty").select("file_id", "n_lines").write.parquet(f"{out}/empty_files")
+    return IngestResult(readings=long.select(*READING_OUTPUT), empty_files=spark.read.parquet(f"{out}/empty_files"))
 
 
 @dataclass
@@ -148,68 +188,94 @@ class WideLoadResult:
     quarantine: DataFrame
 
 
+def _wide_values(wide_samples: DataFrame, log_files: DataFrame) -> DataFrame:
+    """Every number cell of the wide files, in the columns of serial readings and with its text."""
+    cells = ingest.wide_csv_cells(wide_samples, log_files)
+    channel = F.when(F.col("channel") == F.lit("temperature"), 0).otherwise(1)
+    return cells.select("file_id", F.col("row_no").alias("sample_no"), channel.alias("channel"), "sensor_id", "ts", "value", "raw")
+
+
 def wide_csv_load(
     spark: SparkSession,
     wide_samples: DataFrame,
     log_files: DataFrame,
+    sensors: DataFrame,
     existing_readings: DataFrame,
-    quarantine_path: str | None = None,
-    readings_target: str | None = None,
+    out: str,
 ) -> WideLoadResult:
-    """Landed wide CSV rows to long readings; unparsable cells are quarantined.
+    """Landed wide CSV rows to long readings, with the outputs of the load under ``out``.
 
-    A quarantined cell keeps file_id, row_no, its column and raw text.
-    Parsed readings get fresh reading ids when appended to ``readings_target``.
+    readings holds the accepted readings with fresh ids; rejected, those
+    that fail a load rule; cells, the cells that are no number, with
+    file_id, row_no, column and raw text.
     """
-    cells = _checkpointed(spark, ingest.wide_csv_cells(wide_samples, log_files))
-    parsed = cells.where(F.col("value").isNotNull())
-    bad = cells.where(F.col("value").isNull()).select("file_id", "row_no", F.col("channel").alias("column"), "raw")
-    if quarantine_path is not None:
-        bad.write.mode("append").parquet(quarantine_path)
-    if readings_target is not None:
-        channel_order = parsed.withColumn("channel", F.when(F.col("channel") == F.lit("temperature"), 0).otherwise(1))
-        numbered = assign_reading_ids(channel_order, existing_readings, "row_no")
-        files.readings_append(numbered, readings_target)
-    return WideLoadResult(readings=parsed.select("file_id", "row_no", "sensor_id", "ts", "value"), quarantine=bad)
-
-
-def reading_rule_failures(landed: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Landed readings with ``rules``, the array of load rules each one fails.
+    values = _checkpointed(spark, _wide_values(wide_samples, log_files))
+    parsed = values.where(F.col("value").isNotNull())
+    column = F.when(F.col("channel") == 0, F.lit("temperature")).otherwise(F.lit("humidity"))
+    bad = values.where(F.col("value").isNull()).select("file_id", F.col("sample_no").alias("row_no"), column.alias("column"), "raw")
+    add_load(bad, f"{out}/cells")
+    append_captured(reading_rule_failures(parsed, sensors, needs_ts=True), existing_readings, f"{out}/readings", f"{out}/rejected")
+    readings = parsed.select("file_id", F.col("sample_no").alias("row_no"), "sensor_id", "ts", "value")
+    return WideLoadResult(readings=readings, quarantine=bad)
 
-    value_required: value NULL or NaN. value_range: a number not strictly
-    between -200 and 1000. sensor_fk: sensor_id is not a known sensor.
+
+def captures_load(
+    spark: SparkSession,
+    log_files: DataFrame,
+    log_lines: DataFrame,
+    wide_samples: DataFrame,
+    sensors: DataFrame,
+    existing_readings: DataFrame,
+    target: str,
+    out: str,
+    load: str | None = None,
+) -> DataFrame:
+    """Load all serial and wide captures into the readings table ``target`` and account for every value.
+
+    One row per file: format, n_samples, then how many of its values were
+    loaded, rejected by a rule, or missing (a cell that is no number), the
+    period of the loaded readings and their mean per channel. Under ``out``
+    stand the rejected values with their rules and the serial files' wide
+    CSVs. A missing value is quarantined as value_required, with its text.
     """
-    known = sensors.select("sensor_id").distinct().withColumn("_known", F.lit(True))
-    value = F.col("value")
-    rules = F.filter(
-        F.array(
-            F.when(~is_number(value), F.lit("value_required")),
-            F.when(is_number(value) & ~in_value_domain(value), F.lit("value_range")),
-            F.when(F.col("_known").isNull(), F.lit("sensor_fk")),
-        ),
-        lambda r: r.isNotNull(),
+    samples = _checkpointed(spark, ingest.serial_samples(log_lines, log_files))
+    files.wide_csv_write(ingest.wide_csv_rows(samples), f"{out}/wide_csv")
+    serial = ingest.serial_readings(samples, log_files).withColumn("raw", F.lit(None).cast("string"))
+    offered = serial.unionByName(_wide_values(wide_samples, log_files))
+    checked = _checkpointed(spark, reading_rule_failures(offered, sensors, needs_ts=True))
+    append_captured(checked, existing_readings, target, f"{out}/rejected", load)
+    loaded, missing = F.size("rules") == 0, F.col("value").isNull()
+    mean_of = lambda channel: exact_mean(F.when(loaded & (F.col("channel") == channel), F.col("value")))
+    per_file = checked.groupBy("file_id").agg(
+        F.count_if(F.col("channel") == 0).alias("n_samples"),
+        F.count_if(loaded).alias("n_loaded"),
+        F.count_if(~loaded & ~missing).alias("n_rejected"),
+        F.count_if(missing).alias("n_missing"),
+        F.min(F.when(loaded, F.col("ts"))).alias("first_ts"),
+        F.max(F.when(loaded, F.col("ts"))).alias("last_ts"),
+        mean_of(0).alias("mean_temperature"),
+        mean_of(1).alias("mean_aux"),
     )
-    return landed.join(known, "sensor_id", "left").withColumn("rules", rules).drop("_known")
+    counts = ["n_samples", "n_loaded", "n_rejected", "n_missing"]
+    return log_files.select("file_id", "format").join(per_file, "file_id", "left").fillna(0, counts)
 
 
 def readings_checked_load(
-    spark: SparkSession, landed: DataFrame, sensors: DataFrame, target: str, quarantine_path: str | None = None
+    spark: SparkSession, landed: DataFrame, sensors: DataFrame, target: str, quarantine_path: str, load: str | None = None
 ) -> DataFrame:
     """Append accepted landed readings to the day-partitioned table; return rejections.
 
     Every landed row is either accepted unchanged or rejected, once per
     failed rule; nothing is deduplicated, so the same batch loaded twice
-    is appended twice. Both outputs derive from the same ``landed`` frame,
-    whose file listing is fixed when it is created, so they split the same
-    rows; the rules are cheap enough to evaluate twice rather than
-    checkpoint the whole batch.
+    is appended twice, unless both runs carry the same ``load`` name. The
+    rejections are returned as written.
     """
+    load = load or uuid.uuid4().hex
     checked = reading_rule_failures(landed, sensors)
-    files.readings_append(checked.where(F.size("rules") == 0).drop("rules"), target)
-    rejected = checked.where(F.size("rules") > 0).select("reading_id", F.explode("rules").alias("rule"))
-    if quarantine_path is not None:
-        rejected.write.mode("append").parquet(quarantine_path)
-    return rejected
+    files.readings_append(checked.where(F.size("rules") == 0).select(*READINGS.fieldNames()), target, load)
+    rejected = checked.where(F.size("rules") > 0).select(*READINGS.fieldNames(), F.explode("rules").alias("rule"))
+    add_load(rejected, quarantine_path, load)
+    return read_loads(spark, quarantine_path, REJECTED, load).select("reading_id", "rule")
 
 
 def pair_split(readings: DataFrame, sensors: DataFrame, temp_id: int = 1, aux_id: int = 2) -> DataFrame:

@@ -330,16 +330,8 @@ def input_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def serial_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest serial captures: wide CSVs, readings appended with fresh ids, empty files."""
-    out = work_path(spark, "serial_ingest")
-    result = jobs.serial_log_ingest(
-        spark,
-        read_table(spark, root, "log_lines"),
-        read_table(spark, root, "log_files"),
-        read_table(spark, root, "readings"),
-        csv_dir=f"{out}/wide_csv",
-        readings_target=f"{out}/readings",
-    )
-    return result.readings
+    tables = [read_table(spark, root, t) for t in ("log_lines", "log_files", "sensors", "readings")]
+    return jobs.serial_log_ingest(spark, *tables, work_path(spark, "serial_ingest")).readings
 
 
 def ingest_reading_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -351,22 +343,37 @@ def ingest_reading_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wide_csv_load(spark: SparkSession, root: str) -> DataFrame:
-    out = work_path(spark, "wide_load")
-    result = jobs.wide_csv_load(
-        spark,
-        read_table(spark, root, "wide_samples"),
-        read_table(spark, root, "log_files"),
-        read_table(spark, root, "readings"),
-        quarantine_path=f"{out}/quarantine",
-        readings_target=f"{out}/readings",
-    )
-    return result.readings
+    tables = [read_table(spark, root, t) for t in ("wide_samples", "log_files", "sensors", "readings")]
+    return jobs.wide_csv_load(spark, *tables, work_path(spark, "wide_load")).readings
+
+
+def wide_csv_files_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Write the serial captures as wide CSVs and read those files back as typed samples."""
+    out = work_path(spark, "wide_csv")
+    samples = ingest.serial_samples(read_table(spark, root, "log_lines"), read_table(spark, root, "log_files"))
+    files.wide_csv_write(ingest.wide_csv_rows(samples), out)
+    return files.wide_csv_samples(spark, out)
 
 
 def readings_checked_load(spark: SparkSession, root: str) -> DataFrame:
     out = work_path(spark, "checked_load")
-    r, s = _rs(spark, root)
-    return jobs.readings_checked_load(spark, r, s, f"{out}/readings", f"{out}/rejected")
+    return jobs.readings_checked_load(spark, *_rs(spark, root), f"{out}/readings", f"{out}/rejected")
+
+
+def readings_table_day_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Load the readings into a day-partitioned table, then read two sensors over three days from it."""
+    out = work_path(spark, "day_scan")
+    jobs.readings_checked_load(spark, *_rs(spark, root), f"{out}/readings", f"{out}/rejected")
+    return files.readings_table_scan(spark, f"{out}/readings", [TEMP_SENSOR, AUX_SENSOR], PERIOD_START, "2026-03-12 12:00:00")
+
+
+def captures_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all captures beside the stored readings and account for every value of every file."""
+    out = work_path(spark, "captures")
+    readings, sensors = _rs(spark, root)
+    jobs.readings_checked_load(spark, readings, sensors, f"{out}/readings", f"{out}/rejected_readings")
+    captures = [read_table(spark, root, t) for t in ("log_files", "log_lines", "wide_samples")]
+    return jobs.captures_load(spark, *captures, sensors, readings, f"{out}/readings", out)
 
 
 # Integrity rules.

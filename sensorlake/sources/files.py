@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorlake.functions.columns import parse_decimal_text
+from sensorlake.functions.time import parse_wall_clock
 from sensorlake.schema import METRICS, READINGS, WIDE_CSV
+from sensorlake.sources.loads import add_load, read_loads
 
 
 def wide_csv_write(rows: DataFrame, path: str) -> None:
@@ -31,8 +34,30 @@ def wide_csv_write(rows: DataFrame, path: str) -> None:
 
 
 def wide_csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read wide CSVs by column name as text, with the file id from the folder name."""
-    return spark.read.schema(T.StructType([*WIDE_CSV.fields, T.StructField("file_id", T.LongType())])).option("header", True).csv(path)
+    """Read wide CSVs as text: ts, temperature, humidity and the file_id of the folder name.
+
+    Every file names its columns in a header line of its own, so files may
+    order them differently.
+    """
+    names = WIDE_CSV.fieldNames()
+    cells = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
+    lines = spark.read.schema(T.StructType([*cells.fields, T.StructField("file_id", T.LongType())])).csv(path).select(
+        F.col("_metadata.file_path").alias("file"), "file_id", F.array(*cells.fieldNames()).alias("cells")
+    )
+    is_header = F.coalesce(F.array_sort(F.transform("cells", F.trim)) == F.array(*map(F.lit, sorted(names))), F.lit(False))
+    headers = lines.where(is_header).select("file", F.transform("cells", F.trim).alias("names")).distinct()
+    cell = lambda name: F.get("cells", F.array_position("names", name) - 1)
+    return lines.where(~is_header).join(headers, "file").select(*(cell(n).alias(n) for n in names), "file_id")
+
+
+def wide_csv_samples(spark: SparkSession, path: str) -> DataFrame:
+    """Read wide CSVs as typed samples; text that does not parse becomes NULL."""
+    return wide_csv_scan(spark, path).select(
+        "file_id",
+        parse_wall_clock("ts").alias("ts"),
+        parse_decimal_text("temperature").alias("temperature"),
+        parse_decimal_text("humidity").alias("humidity"),
+    )
 
 
 def metrics_write(metrics: DataFrame, path: str) -> None:
@@ -67,23 +92,21 @@ def metrics_scan(spark: SparkSession, path: str | None) -> DataFrame:
     )
 
 
-def readings_append(readings: DataFrame, target: str) -> None:
-    """Append readings to a Parquet table partitioned by calendar day of ts.
+def readings_append(readings: DataFrame, target: str, load: str | None = None) -> None:
+    """Add readings to a Parquet table partitioned by calendar day of ts, as one load.
 
     Rows are range-partitioned on (day, sensor_id, ts) so that each task
     writes few files per day and every file is sorted by sensor and time,
     which lets row-group statistics skip data for sensor and time filters.
-    Range sampling splits a heavy day over several tasks.
+    Range sampling splits a heavy day over several tasks. A named ``load``
+    is added once, however often it runs.
     """
-    (
-        readings.select(*READINGS.fieldNames())
-        .withColumn("day", F.to_date("ts"))
+    by_day = (
+        readings.withColumn("day", F.to_date("ts"))
         .repartitionByRange("day", "sensor_id", "ts")
         .sortWithinPartitions("day", "sensor_id", "ts")
-        .write.mode("append")
-        .partitionBy("day")
-        .parquet(target)
     )
+    add_load(by_day, target, load, ["day"])
 
 
 def readings_table_scan(
@@ -100,7 +123,7 @@ def readings_table_scan(
     the Parquet scan, where the sorted files let row-group statistics skip
     data.
     """
-    df = spark.read.schema(T.StructType([*READINGS.fields, T.StructField("day", T.DateType())])).parquet(target)
+    df = read_loads(spark, target, T.StructType([*READINGS.fields, T.StructField("day", T.DateType())]))
     if sensor_ids is not None:
         df = df.where(F.col("sensor_id").isin(list(sensor_ids)))
     if start is not None:

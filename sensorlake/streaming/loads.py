@@ -1,33 +1,26 @@
 """Continuous loads that resume from saved progress without loss or repeats.
 
-Progress lives in each query's checkpoint folder. File sinks commit a
-micro-batch's files in their own log together with the source offsets, so
-a restart neither skips nor rewrites a batch. The serial ingest writes
-through ``foreachBatch`` and skips files already present in its target,
-which makes a re-run batch add nothing.
+Progress lives in each query's checkpoint folder. Loads hand every
+micro-batch to the tables under a name made of that folder and the batch
+number; a table takes a name once, so a batch that is run again after a
+stop neither repeats nor loses a row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.operators import ingest
-from sensorlake.plans.jobs import assign_reading_ids, reading_rule_failures
+from sensorlake.plans.jobs import assign_reading_ids, readings_checked_load
 from sensorlake.schema import LOG_LINES, READINGS
+from sensorlake.sources.files import readings_append
+from sensorlake.sources.loads import add_load, read_loads, recorded_loads
 
-INGESTED = T.StructType(
-    [
-        T.StructField("reading_id", T.LongType()),
-        T.StructField("file_id", T.LongType()),
-        T.StructField("sample_no", T.LongType()),
-        T.StructField("sensor_id", T.LongType()),
-        T.StructField("ts", T.TimestampNTZType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("day", T.DateType()),
-    ]
-)
+FILE_IDS = T.StructType([T.StructField("file_id", T.LongType())])
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,6 +43,21 @@ def run_to_table(stream: DataFrame, path: str, checkpoint: str, partition_by: tu
     writer.trigger(availableNow=True).start(path).awaitTermination()
 
 
+def run_loads(stream: DataFrame, load_batch: Callable[[DataFrame, str], None], checkpoint: str) -> None:
+    """Process everything available, giving ``load_batch`` each micro-batch and a name for its load.
+
+    A batch that runs again after a stop gets the same name, so the tables
+    that it adds to take it once.
+    """
+    (
+        stream.writeStream.foreachBatch(lambda batch, batch_id: load_batch(batch, f"{checkpoint}/{batch_id}"))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+
 def readings_stream_load(
     spark: SparkSession,
     landing: str,
@@ -62,15 +70,14 @@ def readings_stream_load(
     """Check landed readings as they arrive; accepted ones go to the day-partitioned target.
 
     Rejected rows go to ``quarantine`` with their rule, one row per failed
-    rule. Readings repeated by a second load are distinct and kept.
+    rule. Readings repeated by a second load are distinct and kept. Batch
+    loads may add to the same tables.
     """
-    checked = reading_rule_failures(read_stream(spark, landing, READINGS, max_files_per_trigger), sensors)
-    accepted = checked.where(F.size("rules") == 0).select(*READINGS.fieldNames()).withColumn("day", F.to_date("ts"))
-    rejected = checked.where(F.size("rules") > 0).select(
-        "reading_id", F.explode("rules").alias("rule"), "sensor_id", "ts", "value"
-    )
-    run_to_table(accepted, target, f"{checkpoint}/accepted", ("day",))
-    run_to_table(rejected, quarantine, f"{checkpoint}/rejected")
+
+    def load_batch(batch: DataFrame, load: str) -> None:
+        readings_checked_load(batch.sparkSession, batch, sensors, target, quarantine, load)
+
+    run_loads(read_stream(spark, landing, READINGS, max_files_per_trigger), load_batch, checkpoint)
 
 
 def serial_log_stream_ingest(
@@ -84,31 +91,21 @@ def serial_log_stream_ingest(
 ) -> None:
     """Ingest serial log lines as whole capture files land; each file once.
 
-    Every micro-batch holds whole files. Readings that are already in the
-    target (same file, sample and sensor) are skipped, so a file delivered
-    again adds nothing, and a batch re-run after a failure adds just what
-    the failed write left out. New readings get ids after the largest of the
-    stored and already ingested ones.
+    Every micro-batch holds whole files. The ids of ingested files are kept
+    beside the target, so a file delivered again adds nothing. New readings
+    get ids after the largest of the existing and already ingested ones.
     """
-    spark.createDataFrame([], INGESTED).write.mode("append").partitionBy("day").parquet(target)
-
-    def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        done = batch.sparkSession.read.schema(INGESTED).parquet(target)
-        read = ingest.serial_readings(ingest.serial_samples(batch, log_files), log_files)
-        long = read.join(done.select("file_id", "sample_no", "sensor_id"), ["file_id", "sample_no", "sensor_id"], "left_anti")
-        known = existing_readings.select("reading_id").unionByName(done.select("reading_id"))
-        numbered = assign_reading_ids(long, known, "sample_no")
-        numbered.select(*INGESTED.fieldNames()[:-1]).withColumn("day", F.to_date("ts")).write.mode("append").partitionBy(
-            "day"
-        ).parquet(target)
-        batch.unpersist()
-
-    (
-        read_stream(spark, landing, LOG_LINES, max_files_per_trigger)
-        .writeStream.foreachBatch(ingest_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    first_free = existing_readings.agg(F.max("reading_id").alias("reading_id")).first()[0] or 0
+    seen = f"{target}/_files"
+
+    def ingest_batch(batch: DataFrame, load: str) -> None:
+        session = batch.sparkSession
+        new = batch.join(read_loads(session, seen, FILE_IDS), "file_id", "left_anti")
+        long = ingest.serial_readings(ingest.serial_samples(new, log_files), log_files)
+        taken = recorded_loads(session, target).select(F.greatest("last_id", F.lit(first_free)).alias("reading_id"))
+        numbered = assign_reading_ids(long, taken.unionAll(session.range(first_free, first_free + 1)), "sample_no", dense_pairs=True)
+        readings_append(numbered.drop("channel"), target, load)
+        # Written last: if this fails, the batch runs again, its readings stay and its files are noted.
+        add_load(new.select("file_id").distinct(), seen, load)
+
+    run_loads(read_stream(spark, landing, LOG_LINES, max_files_per_trigger), ingest_batch, checkpoint)

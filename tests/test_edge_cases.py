@@ -166,7 +166,7 @@ def test_repeated_batch_appends_twice(spark, tmp_path):
     r = b.readings(spark, [(1, 1, AT, 1.0), (2, 1, AT, 1.0), (3, 9, AT, None)])
     target = str(tmp_path / "readings")
     for _ in range(2):
-        rejected = jobs.readings_checked_load(spark, r, s, target)
+        rejected = jobs.readings_checked_load(spark, r, s, target, f"{target}-rejected")
     assert sorted((x.reading_id, x.rule) for x in rejected.collect()) == [(3, "sensor_fk"), (3, "value_required")]
     assert files.readings_table_scan(spark, target).count() == 4
 

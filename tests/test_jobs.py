@@ -23,17 +23,17 @@ def out():
 
 def test_serial_ingest_writes_csvs_and_appends_numbered_readings(spark, data_dir, out):
     root = os.path.join(data_dir, "sf0.01")
-    lines, logs, readings = (read_table(spark, root, t) for t in ("log_lines", "log_files", "readings"))
-    result = jobs.serial_log_ingest(spark, lines, logs, readings, csv_dir=f"{out}/csv", readings_target=f"{out}/r")
+    lines, logs, sensors, readings = (read_table(spark, root, t) for t in ("log_lines", "log_files", "sensors", "readings"))
+    result = jobs.serial_log_ingest(spark, lines, logs, sensors, readings, out)
     new = result.readings.count()
     serial_ids = {r.file_id for r in logs.where("format = 'serial'").collect()}
-    written = {int(d.split("=")[1]) for d in os.listdir(f"{out}/csv") if d.startswith("file_id=")}
+    written = {int(d.split("=")[1]) for d in os.listdir(f"{out}/wide_csv") if d.startswith("file_id=")}
     assert written <= serial_ids and written
     for d in written:
-        assert len([f for f in os.listdir(f"{out}/csv/file_id={d}") if f.endswith(".csv")]) == 1
-    csv_rows = files.wide_csv_scan(spark, f"{out}/csv").count()
+        assert len([f for f in os.listdir(f"{out}/wide_csv/file_id={d}") if f.endswith(".csv")]) == 1
+    csv_rows = files.wide_csv_scan(spark, f"{out}/wide_csv").count()
     assert csv_rows * 2 == new
-    stored = files.readings_table_scan(spark, f"{out}/r")
+    stored = files.readings_table_scan(spark, f"{out}/readings")
     top = readings.agg(F.max("reading_id")).first()[0]
     ids = [r.reading_id for r in stored.select("reading_id").collect()]
     assert len(ids) == new and len(set(ids)) == new and min(ids) == top + 1 and max(ids) == top + new
@@ -47,11 +47,12 @@ def test_wide_load_quarantines_unparsable_cells(spark, out):
     rows = [(7, 1, "2026-03-01 10:00:00", "23,5", "nan"), (7, 1, "2026-03-01 10:00:00", "23,5", "nan"),
             (7, 2, "2026-03-01 10:02:00", " 24.00 ", "1.234,5"), (8, 1, "2026-03-01 10:00:00", "1", "2")]
     existing = b.readings(spark, [(10, 1, "2026-03-01 00:00:00", 1.0)])
-    result = jobs.wide_csv_load(spark, b.wide_samples(spark, rows), logs, existing, f"{out}/q", f"{out}/r")
+    sensors = b.sensors(spark, [(1, 1, "TEMPERATURA", "C", None, None), (2, 1, "UMIDADE", "PCT", None, None)])
+    result = jobs.wide_csv_load(spark, b.wide_samples(spark, rows), logs, sensors, existing, out)
     assert sorted((r.file_id, r.row_no, r.sensor_id, r.value) for r in result.readings.collect()) == [(7, 1, 1, 23.5), (7, 2, 1, 24.0)]
-    bad = sorted((r.file_id, r.row_no, r.column, r.raw) for r in spark.read.parquet(f"{out}/q").collect())
+    bad = sorted((r.file_id, r.row_no, r.column, r.raw) for r in spark.read.parquet(f"{out}/cells").collect())
     assert bad == [(7, 1, "humidity", "nan"), (7, 2, "humidity", "1.234,5")]
-    stored = sorted((r.reading_id, r.sensor_id, r.value) for r in files.readings_table_scan(spark, f"{out}/r").collect())
+    stored = sorted((r.reading_id, r.sensor_id, r.value) for r in files.readings_table_scan(spark, f"{out}/readings").collect())
     assert stored == [(11, 1, 23.5), (12, 1, 24.0)]
 
 
@@ -77,7 +78,7 @@ def test_checked_load_covers_every_row_once(spark, data_dir, out):
     stored_ids = [r.reading_id for r in stored.select("reading_id").collect()]
     assert len(stored_ids) + len(rejected_ids) == readings.count()
     assert not rejected_ids & set(stored_ids)
-    days = {d for d in os.listdir(f"{out}/r") if d.startswith("day=")}
+    days = {d for part in os.listdir(f"{out}/r") if part.startswith("part=") for d in os.listdir(f"{out}/r/{part}") if d.startswith("day=")}
     assert days == {f"day={r.day}" for r in stored.select("day").distinct().collect()}
 
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from sensorlake.operators import monitor, series
+from sensorlake.plans import jobs
 from sensorlake.schema import LOG_LINES, READINGS
+from sensorlake.sources.files import readings_table_scan
 from sensorlake.streaming import loads, monitor as stream_monitor
 
 import builders as b
@@ -107,14 +111,32 @@ def test_readings_of_any_sensor_or_value_close_minutes(spark):
         assert [tuple(r) for r in spark.read.parquet(f"{base}/{run}/out").collect()] == [(1, at, 30.0)]
 
 
-def test_serial_ingest_completes_a_partly_written_file(spark):
+def test_serial_ingest_ignores_what_a_failed_write_left(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     files = b.log_files(spark, [(1, "a", "serial", 1, 1, 2, 60, datetime(2026, 3, 1, 12))])
     existing = b.readings(spark, [(41, 1, "2026-03-01 00:00:00", 1.0)])
     _land(spark, [(1, 1, b"1,0,0,7.0,50.0,1"), (1, 2, b"2,0,0,7.5,40.0,0")], LOG_LINES, f"{base}/landing")
-    # A failed write left one of the four readings behind.
-    left = [(42, 1, 0, 1, datetime(2026, 3, 1, 11, 58), 25.0, datetime(2026, 3, 1).date())]
-    spark.createDataFrame(left, loads.INGESTED).write.partitionBy("day").parquet(f"{base}/readings")
+    # One of the four readings stands in a folder that no finished load owns.
+    left = b.readings(spark, [(42, 1, "2026-03-01 11:58:00", 25.0)])
+    left.withColumn("day", F.to_date("ts")).write.partitionBy("day").parquet(f"{base}/readings/part=unfinished")
     loads.serial_log_stream_ingest(spark, f"{base}/landing", files, existing, f"{base}/readings", f"{base}/ck")
-    out = sorted((r.sample_no, r.sensor_id, r.reading_id) for r in spark.read.parquet(f"{base}/readings").collect())
-    assert out == [(0, 1, 42), (0, 2, 43), (1, 1, 44), (1, 2, 45)]
+    out = sorted((r.reading_id, r.sensor_id) for r in readings_table_scan(spark, f"{base}/readings").collect())
+    assert out == [(42, 1), (43, 2), (44, 1), (45, 2)]
+
+
+def test_batch_and_stream_loads_share_a_table(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sensors, (first, second, late) = _sensors(spark), _batches()
+    batch = lambda rows, load=None: jobs.readings_checked_load(
+        spark, spark.createDataFrame(rows, READINGS), sensors, f"{base}/readings", f"{base}/rejected", load
+    )
+    ids = lambda: sorted(r.reading_id for r in readings_table_scan(spark, f"{base}/readings").collect())
+    batch(first)
+    _land(spark, second, READINGS, f"{base}/landing")
+    loads.readings_stream_load(spark, f"{base}/landing", sensors, f"{base}/readings", f"{base}/rejected", f"{base}/ck")
+    batch(late, "late")
+    assert ids() == sorted(r[0] for r in first + second + late)
+    batch(late, "late")
+    # The stream's first batch runs again, as after a stop before its progress was saved.
+    batch(second, f"{base}/ck/0")
+    assert ids() == sorted(r[0] for r in first + second + late)
