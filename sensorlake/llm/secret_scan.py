@@ -67,29 +67,44 @@ def name_before(text: str, end: int) -> str:
     return text[start:end]
 
 
-def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
-    """(name, value, spans of its literals) of each assignment, in order.
+def assignments(text: str) -> Iterator[tuple[str, tuple]]:
+    """The name and the terms of each assignment, in order.
 
-    A value may join terms with ``+`` or ``..``. A term that names an
-    earlier assignment stands for that one's literals.
+    A value may join terms with ``+`` or ``..``. A term is the span of a
+    literal or, where it names an earlier assignment, that one's terms.
     """
-    constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+    constants: dict[str, tuple] = {}
     for operator in OPERATOR.finditer(text):
         name = name_before(text, operator.start())
         if not name or not (name[0].isalpha() or name[0] == "_"):
             continue
-        value, spans, at = [], [], operator.end()
+        terms, at = [], operator.end()
         while term := TERM.match(text, at):
             kind = "quoted" if term["quote"] else "bare"
-            known = constants.get(term["bare"]) if kind == "bare" else None
-            value.append(known[0] if known else term[kind])
-            spans += known[1] if known else [term.span(kind)]
+            terms.append((kind == "bare" and constants.get(term["bare"])) or term.span(kind))
             if not (join := JOIN.match(text, term.end())):
                 break
             at = join.end()
-        if spans:
-            constants[name] = ("".join(value), spans)
-            yield name, *constants[name]
+        if terms:
+            constants[name] = tuple(terms)
+            yield name, constants[name]
+
+
+def literal_spans(terms: tuple) -> list[tuple[int, int]]:
+    """The spans of all literals that the terms lead to, each once, in order of use.
+
+    Terms of one assignment are followed once, so values that double with
+    every assignment (``a = a + a``) cost no more than their literals.
+    """
+    found, followed, waiting = {}, set(), [terms]
+    while waiting:
+        term = waiting.pop()
+        if isinstance(term[0], int):
+            found[term] = None
+        elif id(term) not in followed:
+            followed.add(id(term))
+            waiting.extend(reversed(term))
+    return list(found)
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -98,10 +113,11 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     found |= {(m.start(), 2, m.end()) for m in HEX.finditer(text)}
     if "=" in text or ":" in text:
         found |= {(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 6}
-        for name, value, spans in assignments(text):
-            sensitive = name_score(name)
-            if sensitive and sensitive + literal_score(value) >= LITERAL_SCORE:
-                found |= {(start, 3, end) for start, end in spans if end > start}
+        for name, terms in assignments(text):
+            if sensitive := name_score(name):
+                spans = literal_spans(terms)
+                if sensitive + literal_score("".join(text[a:b] for a, b in spans)) >= LITERAL_SCORE:
+                    found |= {(start, 3, end) for start, end in spans if end > start}
     return sorted(found)
 
 
