@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators.series import FLEET_MINUTES_SQL, PAIR_MINUTES_SQL
@@ -65,6 +65,18 @@ SELECT asset_id, bin, lo0 + (bin - 1) * w AS lo, lo0 + bin * w AS hi, COUNT(*) A
 FROM b GROUP BY asset_id, bin, lo0, w
 """
 
+# Minute series, alerts and histogram of every asset, one row per panel and item.
+FLEET_PANELS_SQL = f"""
+WITH m AS ({FLEET_MINUTES_SQL}),
+items AS (SELECT asset_id, 'temperature' AS panel, minute, temp AS value FROM m WHERE temp IS NOT NULL
+          UNION ALL SELECT asset_id, 'aux', minute, aux FROM m WHERE aux IS NOT NULL
+          UNION ALL SELECT asset_id, 'alerts', minute, temp FROM m WHERE temp > 28.0)
+SELECT asset_id, panel, CAST(row_number() OVER (PARTITION BY asset_id, panel ORDER BY minute) AS INTEGER) AS position,
+       minute, value, NULL::DOUBLE AS lo, NULL::DOUBLE AS hi, NULL::BIGINT AS n FROM items
+UNION ALL
+SELECT asset_id, 'histogram', bin, NULL, NULL, lo, hi, n FROM ({FLEET_TEMPERATURE_HISTOGRAM_SQL})
+"""
+
 
 def _alert(threshold: float):
     return F.col("temp") > F.lit(threshold)
@@ -143,9 +155,33 @@ def temperature_histogram(minutes: DataFrame, keys: Sequence[str] = (), bins: in
     )
 
 
+def panels(minutes: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The monitor's panels as rows: keys, panel, position, minute, value, lo, hi, n.
+
+    ``temperature`` and ``aux`` hold the minute means, ``alerts`` the minutes
+    above the threshold, numbered from the oldest. ``histogram`` holds the
+    non-empty bins. Columns that a panel does not use are NULL.
+    """
+    items = F.array(
+        F.struct(F.lit("temperature").alias("panel"), F.col("temp").alias("value")),
+        F.struct(F.lit("aux").alias("panel"), F.col("aux").alias("value")),
+        F.struct(F.lit("alerts").alias("panel"), F.when(_alert(threshold), F.col("temp")).alias("value")),
+    )
+    oldest_first = Window.partitionBy(*keys, "panel").orderBy("minute")
+    timed = (
+        minutes.select(*keys, "minute", F.explode(items).alias("item")).select(*keys, "minute", "item.*")
+        .where(F.col("value").isNotNull())
+        .withColumn("position", F.row_number().over(oldest_first))
+    )
+    binned = temperature_histogram(minutes, keys).withColumnRenamed("bin", "position").withColumn("panel", F.lit("histogram"))
+    columns = ["panel", "position", "minute", "value", "lo", "hi", "n"]
+    return timed.unionByName(binned, allowMissingColumns=True).select(*keys, *columns)
+
+
 __all__ = [
     "DEFAULT_THRESHOLD",
     "alert_minutes",
+    "panels",
     "temperature_histogram",
     "window_kpis",
     "window_range",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import EXACT, EXACT_TOTAL, exact_mean, exact_mean_of
 from sensorlake.functions.ordering import positions
-from sensorlake.functions.time import clock, floor_day, floor_minute, floor_second, floor_to, ntz_literal
+from sensorlake.functions.time import clock, floor_day, floor_hour, floor_minute, floor_second, floor_to, minutes_interval, ntz_literal
 from sensorlake.operators.readings import (
     ANOMALIES_SQL,
     ENRICHED_READINGS_SQL,
@@ -474,24 +474,132 @@ def set_sensor_limits(sensors: DataFrame, sensor_type: str = "TEMPERATURA", max_
     )
 
 
-MAINTENANCE_SUMMARY_SQL = """
-SELECT asset_id, event_type, CAST(floor(CASE WHEN NOT isnan(severity) THEN severity END) AS INTEGER) AS severity_band, COUNT(*) AS n
-FROM maintenance_events
+# Maintenance events of known assets whose fields are valid.
+LOADABLE_EVENTS_SQL = """
+SELECT * FROM maintenance_events
 WHERE asset_id IN (SELECT asset_id FROM assets) AND event_type IN ('INSPECAO', 'REPARO', 'FALHA')
   AND (severity IS NULL OR isnan(severity) OR severity BETWEEN 1 AND 5)
-  AND (description IS NULL OR strlen(description) <= 400)
-GROUP BY ALL
+  AND (description IS NULL OR octet_length(encode(description)) <= 400)
 """
 
+MAINTENANCE_SUMMARY_SQL = f"""
+SELECT asset_id, event_type, CAST(floor(CASE WHEN NOT isnan(severity) THEN severity END) AS INTEGER) AS severity_band, COUNT(*) AS n
+FROM ({LOADABLE_EVENTS_SQL}) GROUP BY ALL
+"""
 
-def maintenance_summary(events: DataFrame, assets: DataFrame) -> DataFrame:
-    """Loadable maintenance events per asset, type and whole severity; a missing severity is a band of its own."""
+# Each loadable event beside the readings of its asset one day before and after.
+MAINTENANCE_EVENT_CONTEXT_SQL = f"""
+WITH e AS ({LOADABLE_EVENTS_SQL}),
+r AS (SELECT s.asset_id, s.sensor_type, l.ts, CAST(l.value AS DECIMAL(18,15)) AS value,
+             coalesce(l.value < s.min_value, false) OR coalesce(l.value > s.max_value, false) AS anomaly
+      FROM ({LOADABLE_READINGS_SQL}) l JOIN sensors s ON s.sensor_id = l.sensor_id),
+j AS (SELECT e.event_id, e.asset_id, e.event_type, e.ts, r.sensor_type, r.value, r.anomaly, r.ts < e.ts AS earlier, r.ts >= e.ts AS later
+      FROM e LEFT JOIN r ON r.asset_id = e.asset_id AND r.ts >= e.ts - INTERVAL 24 HOUR AND r.ts < e.ts + INTERVAL 24 HOUR)
+SELECT event_id, asset_id, event_type, ts,
+       CAST(SUM(value) FILTER (WHERE sensor_type = 'TEMPERATURA' AND earlier) AS DOUBLE)
+         / COUNT(value) FILTER (WHERE sensor_type = 'TEMPERATURA' AND earlier) AS temp_before,
+       CAST(SUM(value) FILTER (WHERE sensor_type = 'TEMPERATURA' AND later) AS DOUBLE)
+         / COUNT(value) FILTER (WHERE sensor_type = 'TEMPERATURA' AND later) AS temp_after,
+       CAST(SUM(value) FILTER (WHERE sensor_type = 'VIBRACAO' AND earlier) AS DOUBLE)
+         / COUNT(value) FILTER (WHERE sensor_type = 'VIBRACAO' AND earlier) AS vibration_before,
+       CAST(SUM(value) FILTER (WHERE sensor_type = 'VIBRACAO' AND later) AS DOUBLE)
+         / COUNT(value) FILTER (WHERE sensor_type = 'VIBRACAO' AND later) AS vibration_after,
+       COUNT(*) FILTER (WHERE anomaly AND earlier) AS n_anomalies_before
+FROM j GROUP BY event_id, asset_id, event_type, ts
+"""
+
+# The state of every asset, over the views readings_24h, asset_summary_hour, anomalies and loadable_events.
+ASSET_HEALTH = """
+SELECT a.asset_id, a.name AS asset_name, coalesce(r.n, 0) AS n_readings_24h, p.last_period, p.last_mean,
+       coalesce(x.n, 0) AS n_anomalies, coalesce(f.n, 0) AS n_failures, f.last_failure
+FROM assets a
+LEFT JOIN (SELECT s.asset_id, COUNT(*) AS n FROM readings_24h v JOIN sensors s ON s.sensor_id = v.sensor_id GROUP BY s.asset_id) r
+       ON r.asset_id = a.asset_id
+LEFT JOIN (SELECT asset_id, MAX(period) AS last_period, max_by(mean_value, period) AS last_mean FROM asset_summary_hour GROUP BY asset_id) p
+       ON p.asset_id = a.asset_id
+LEFT JOIN (SELECT s.asset_id, COUNT(*) AS n FROM anomalies v JOIN sensors s ON s.sensor_id = v.sensor_id GROUP BY s.asset_id) x
+       ON x.asset_id = a.asset_id
+LEFT JOIN (SELECT asset_id, COUNT(*) AS n, MAX(ts) AS last_failure FROM loadable_events WHERE event_type = 'FALHA' GROUP BY asset_id) f
+       ON f.asset_id = a.asset_id
+"""
+
+ASSET_HEALTH_REPORT_SQL = f"""
+WITH readings_24h AS ({READINGS_LAST_24H_CLOCK_SQL}), asset_summary_hour AS ({ASSET_SUMMARY_VIEW_SQL}),
+     anomalies AS ({ANOMALIES_SQL}), loadable_events AS ({LOADABLE_EVENTS_SQL})
+{ASSET_HEALTH}
+"""
+
+
+def loadable_events(events: DataFrame, assets: DataFrame) -> DataFrame:
+    """Events of known assets with a valid type, a severity of 1 to 5 or none, and at most 400 bytes of description."""
     severity = F.when(~F.isnan("severity"), F.col("severity"))
     return (
         events.where(F.col("event_type").isin(*EVENT_TYPES))
         .where(severity.isNull() | severity.between(1, 5))
         .where(F.col("description").isNull() | (F.octet_length("description") <= 400))
+        .join(assets.select("asset_id"), "asset_id", "left_semi")
+    )
+
+
+def maintenance_summary(events: DataFrame, assets: DataFrame) -> DataFrame:
+    """Loadable maintenance events per asset, type and whole severity; a missing severity is a band of its own."""
+    severity = F.when(~F.isnan("severity"), F.col("severity"))
+    return (
+        loadable_events(events, assets)
         .groupBy("asset_id", "event_type", F.floor(severity).cast("int").alias("severity_band"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(assets.select("asset_id"), "asset_id", "left_semi")
+    )
+
+
+def maintenance_event_context(events: DataFrame, assets: DataFrame, readings: DataFrame, sensors: DataFrame, hours: int = 24) -> DataFrame:
+    """Each loadable event beside its asset's readings in the ``hours`` before and after it.
+
+    Readings are summed per asset and hour. An event takes the sums of the
+    whole hours in its periods, and single readings only from the three
+    hours that the periods' ends cut, so a busy asset with many events does
+    not meet all its readings once per event.
+    """
+    outside = F.coalesce(F.col("value") < F.col("min_value"), F.lit(False)) | F.coalesce(F.col("value") > F.col("max_value"), F.lit(False))
+    measured = (
+        valid_values(readings)
+        .join(sensors.select("sensor_id", "asset_id", "sensor_type", "min_value", "max_value"), "sensor_id")
+        .select("asset_id", "ts", floor_hour("ts").alias("hour"), "sensor_type", F.col("value").cast(EXACT).alias("value"), outside.alias("anomaly"))
+    )
+    of_type = lambda name: F.when(F.col("sensor_type") == F.lit(name), F.col("value"))
+    hourly = measured.groupBy("asset_id", "hour").agg(
+        F.sum(of_type("TEMPERATURA")).alias("temp"), F.count(of_type("TEMPERATURA")).alias("temp_n"),
+        F.sum(of_type("VIBRACAO")).alias("vibration"), F.count(of_type("VIBRACAO")).alias("vibration_n"),
+        F.count_if("anomaly").alias("anomalies"),
+    )
+    day, hour = minutes_interval(60 * hours), minutes_interval(60)
+    chosen = loadable_events(events, assets)
+    moments = chosen.select("asset_id", F.col("ts").alias("at")).distinct()
+    ends = [floor_hour(F.col("at") - day), floor_hour("at"), floor_hour(F.col("at") + day)]
+    each_hour = moments.select("asset_id", "at", F.explode(F.sequence(ends[0], ends[2], hour)).alias("hour"))
+    whole = each_hour.where(~F.col("hour").isin(*ends)).join(hourly, ["asset_id", "hour"]).withColumn("earlier", F.col("hour") < F.col("at"))
+    cut = (
+        moments.select("asset_id", "at", F.explode(F.array(*ends)).alias("hour"))
+        .join(measured, ["asset_id", "hour"])
+        .where((F.col("ts") >= F.col("at") - day) & (F.col("ts") < F.col("at") + day))
+        .select(
+            "asset_id", "hour", "at",
+            of_type("TEMPERATURA").cast(EXACT_TOTAL).alias("temp"), of_type("TEMPERATURA").isNotNull().cast("long").alias("temp_n"),
+            of_type("VIBRACAO").cast(EXACT_TOTAL).alias("vibration"), of_type("VIBRACAO").isNotNull().cast("long").alias("vibration_n"),
+            F.col("anomaly").cast("long").alias("anomalies"), (F.col("ts") < F.col("at")).alias("earlier"),
+        )
+    )
+    when = lambda name, earlier: F.sum(F.when(F.col("earlier") == F.lit(earlier), F.col(name)))
+    mean = lambda name, earlier: exact_mean_of(when(name, earlier), F.nullif(when(f"{name}_n", earlier), F.lit(0)))
+    found = whole.unionByName(cut).groupBy("asset_id", "at").agg(
+        mean("temp", True).alias("temp_before"), mean("temp", False).alias("temp_after"),
+        mean("vibration", True).alias("vibration_before"), mean("vibration", False).alias("vibration_after"),
+        when("anomalies", True).alias("n_anomalies_before"),
+    )
+    return (
+        chosen.select("event_id", "asset_id", "event_type", "ts")
+        .join(found.withColumnRenamed("at", "ts"), ["asset_id", "ts"], "left")
+        .select(
+            "event_id", "asset_id", "event_type", "ts", "temp_before", "temp_after", "vibration_before", "vibration_after",
+            F.coalesce("n_anomalies_before", F.lit(0)).alias("n_anomalies_before"),
+        )
     )

@@ -9,6 +9,7 @@ instead of recomputing the whole plan.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from sensorlake.functions.columns import exact_mean, in_value_domain, is_number
 from sensorlake.functions.ordering import exclusive_running_sum, positions
-from sensorlake.functions.time import clock
+from sensorlake.functions.time import clock, minutes_interval
 from sensorlake.operators import forecast, ingest, integrity, monitor, reports, series
 from sensorlake.operators.readings import LOADABLE_READINGS_SQL
 from sensorlake.schema import READINGS
@@ -27,6 +28,8 @@ from sensorlake.sources import files
 from sensorlake.sources.loads import add_load, read_loads, recorded_loads
 from sensorlake.sources.tables import register_views
 
+log = logging.getLogger(__name__)
+
 READING_OUTPUT = ("file_id", "sample_no", "sensor_id", "ts", "value")
 REJECTED = T.StructType([*READINGS.fields, T.StructField("rule", T.StringType())])
 
@@ -50,6 +53,12 @@ SELECT COUNT(*) AS n_minutes, avg(temp) AS mean_temp, avg(aux) AS mean_aux,
 FROM m
 """
 
+# The panels of every asset over that window.
+FLEET_MONITOR_PANELS_SQL = f"""
+WITH readings AS (SELECT * FROM main.readings WHERE ts >= TIMESTAMP '2026-03-29 00:00:00' - INTERVAL 180 MINUTE)
+SELECT * FROM ({monitor.FLEET_PANELS_SQL})
+"""
+
 # The same KPIs for every asset's TEMPERATURA and VIBRACAO series.
 FLEET_MONITOR_REFRESH_SQL = f"""
 WITH m AS (
@@ -385,24 +394,31 @@ def monitor_refresh(
     threshold: float = monitor.DEFAULT_THRESHOLD,
     aux_label: str = "VIBRACAO",
     metrics_path: str | None = None,
+    out: str | None = None,
 ) -> MonitorView:
-    """The monitor's numbers for two sensors over ``minutes`` before ``as_of``.
+    """The monitor's numbers for two sensors over ``minutes`` before ``as_of`` (None: now).
 
     KPIs, alert feed, histogram and chart series all derive from one minute
-    frame, whose readings are cut at the scan by the pushed time filter. The model panel reads the metrics
-    record, defaulting when it does not exist.
+    frame, whose readings are cut at the scan by the pushed time filter. The
+    model panel reads the metrics record, defaulting when it does not exist.
+    With ``out`` every panel is written there as a table of its own.
     """
-    recent = reports.readings_since(readings.where(F.col("sensor_id").isin(temp_id, aux_id)), sensors, as_of, minutes)
-    frame = series.pair_minutes(recent, sensors, temp_id, aux_id)
+    frame = series.pair_minutes(readings.where(F.col("ts") >= clock(as_of) - minutes_interval(minutes)), sensors, temp_id, aux_id)
+    if out is not None:
+        frame = _checkpointed(spark, frame)
     kpis = monitor.window_summary(frame, threshold=threshold).withColumn("threshold", F.lit(float(threshold)))
     model = files.metrics_scan(spark, metrics_path)
-    return MonitorView(
+    view = MonitorView(
         kpis=kpis,
         alerts=monitor.alert_minutes(frame, threshold=threshold),
         histogram=monitor.temperature_histogram(frame),
         series=series.pivot_series(frame, aux_label),
         model=model,
     )
+    if out is not None:
+        for name in ("alerts", "histogram", "series", "model"):
+            getattr(view, name).write.parquet(f"{out}/{name}")
+    return view
 
 
 def fleet_monitor_refresh(
@@ -414,10 +430,29 @@ def fleet_monitor_refresh(
     aux_type: str = "VIBRACAO",
 ) -> DataFrame:
     """Trailing-window KPIs and temperature range for every asset."""
-    lower = clock(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
-    recent = readings.where(F.col("ts") >= lower)
-    frame = series.fleet_minutes(recent, sensors, aux_type)
-    return monitor.window_summary(frame, ["asset_id"], threshold)
+    recent = readings.where(F.col("ts") >= clock(as_of) - minutes_interval(minutes))
+    return monitor.window_summary(series.fleet_minutes(recent, sensors, aux_type), ["asset_id"], threshold)
+
+
+def fleet_monitor_panels(
+    spark: SparkSession,
+    readings: DataFrame,
+    sensors: DataFrame,
+    as_of: str | None = None,
+    minutes: int = 180,
+    threshold: float = monitor.DEFAULT_THRESHOLD,
+    aux_type: str = "VIBRACAO",
+) -> DataFrame:
+    """Every asset's monitor panels as rows: both minute series, alerts and histogram.
+
+    The window is that of :func:`fleet_monitor_refresh`; without ``as_of`` it
+    ends now. A warning is logged when it holds no data.
+    """
+    recent = readings.where(F.col("ts") >= clock(as_of) - minutes_interval(minutes))
+    frame = _checkpointed(spark, series.fleet_minutes(recent, sensors, aux_type))
+    if frame.isEmpty():
+        log.warning("no readings in the %d minutes before %s", minutes, as_of or "now")
+    return monitor.panels(frame, ["asset_id"], threshold)
 
 
 def sensor_limits_anomaly_review(

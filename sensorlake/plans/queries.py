@@ -17,7 +17,7 @@ from sensorlake.plans import jobs
 from sensorlake.schema import SCHEMA_TABLES
 from sensorlake.session import work_path
 from sensorlake.sources import files
-from sensorlake.sources.tables import read_table, read_tables
+from sensorlake.sources.tables import catalog_views, read_table, read_tables
 
 # Clock instant the time-window reports are evaluated at.
 AS_OF = "2026-03-29 00:00:00"
@@ -235,7 +235,14 @@ def forecast_train_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monitor_refresh(spark: SparkSession, root: str) -> DataFrame:
-    view = jobs.monitor_refresh(spark, *_rs(spark, root), AS_OF, 180, TEMP_SENSOR, AUX_SENSOR, 28.0, AUX_LABEL)
+    """Record the baseline forecast's error, then refresh the monitor and write its panels."""
+    out = work_path(spark, "monitor")
+    readings, sensors = _rs(spark, root)
+    split = jobs.pair_split(readings, sensors, TEMP_SENSOR, AUX_SENSOR)
+    files.metrics_write(forecast.persistence_record(split, AUX_SENSOR, AUX_LABEL), f"{out}/metrics")
+    view = jobs.monitor_refresh(
+        spark, readings, sensors, AS_OF, 180, TEMP_SENSOR, AUX_SENSOR, 28.0, AUX_LABEL, metrics_path=f"{out}/metrics", out=out
+    )
     return view.kpis
 
 
@@ -274,6 +281,10 @@ def fleet_monitor_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.fleet_monitor_refresh(*_rs(spark, root), AS_OF, 180, 28.0, AUX_LABEL)
 
 
+def fleet_monitor_panels(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.fleet_monitor_panels(spark, *_rs(spark, root), AS_OF, 180, 28.0, AUX_LABEL)
+
+
 def fleet_forecast_train_job(spark: SparkSession, root: str) -> DataFrame:
     out = work_path(spark, "fleet_forecast")
     return jobs.fleet_forecast_train(spark, *_rs(spark, root), AUX_LABEL, metrics_path=f"{out}/metrics")
@@ -403,6 +414,17 @@ def maintenance_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.maintenance_summary(read_table(spark, root, "maintenance_events"), read_table(spark, root, "assets"))
 
 
+def maintenance_event_context(spark: SparkSession, root: str) -> DataFrame:
+    events, assets = read_table(spark, root, "maintenance_events"), read_table(spark, root, "assets")
+    return reports.maintenance_event_context(events, assets, *_rs(spark, root))
+
+
+def asset_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every asset's latest state, asked in SQL over the registered views."""
+    catalog_views(spark, root, AS_OF)
+    return spark.sql(reports.ASSET_HEALTH)
+
+
 def repeated_load_cleanup(spark: SparkSession, root: str) -> DataFrame:
     """Write the readings without repeats to a new location, and return each repeat with the reading kept for it."""
     marked = integrity.repeated_readings(read_table(spark, root, "readings"))

@@ -32,15 +32,16 @@ def register_views(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def catalog_views(spark: SparkSession, root: str, as_of: str) -> dict[str, DataFrame]:
-    """Register the five schema tables and the three derived views for SQL.
+def catalog_views(spark: SparkSession, root: str, as_of: str | None = None) -> dict[str, DataFrame]:
+    """Register the five schema tables and the views derived from them for SQL.
 
     The views are ``readings_24h`` (readings no older than 24 hours before
-    ``as_of``), ``asset_summary_hour`` (the asset summary view) and
-    ``anomalies`` (readings outside their sensor's limits).
+    ``as_of``, by default the current local time), ``asset_summary_hour``
+    (the asset summary view), ``anomalies`` (readings outside their sensor's
+    limits) and ``loadable_events`` (valid maintenance events).
     """
     from sensorlake.operators.readings import anomalies
-    from sensorlake.operators.reports import asset_summary_view, readings_last_24h_clock
+    from sensorlake.operators.reports import asset_summary_view, loadable_events, readings_last_24h_clock
 
     tables = read_tables(spark, root, SCHEMA_TABLES)
     r, s, a = tables["readings"], tables["sensors"], tables["assets"]
@@ -49,6 +50,7 @@ def catalog_views(spark: SparkSession, root: str, as_of: str) -> dict[str, DataF
         "readings_24h": readings_last_24h_clock(r, s, as_of),
         "asset_summary_hour": asset_summary_view(r, s, a),
         "anomalies": anomalies(r, s),
+        "loadable_events": loadable_events(tables["maintenance_events"], a),
     }
     register_views(views)
     return views
