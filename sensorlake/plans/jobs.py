@@ -374,6 +374,60 @@ def fleet_forecast_train(
     return forecast.mae_per_key(scored, split, keys)
 
 
+@dataclass
+class FleetRun:
+    figures: DataFrame
+    model: DataFrame
+
+
+def captures_to_monitor_run(
+    spark: SparkSession,
+    log_files: DataFrame,
+    log_lines: DataFrame,
+    wide_samples: DataFrame,
+    sensors: DataFrame,
+    existing_readings: DataFrame,
+    out: str,
+    aux_type: str = "VIBRACAO",
+    trees: int = 200,
+    seed: int = 42,
+) -> FleetRun:
+    """Load captures beside the stored readings, then compute KPIs and forecast errors of every asset.
+
+    The readings table and the metrics record are written under ``out``, and
+    all figures are computed from what was written. Raises ValueError when no
+    asset has a complete pair.
+    """
+    keys, table = ["asset_id"], f"{out}/readings"
+    readings_checked_load(spark, existing_readings, sensors, table, f"{out}/rejected_readings")
+    captures_load(spark, log_files, log_lines, wide_samples, sensors, existing_readings, table, out)
+    readings = files.readings_table_scan(spark, table)
+    minutes = _checkpointed(spark, series.fleet_minutes(readings, sensors, aux_type))
+    pairs = series.pair_series(minutes, keys)
+    split = _checkpointed(spark, series.chronological_split(series.next_step_label(pairs, keys), keys))
+    if split.isEmpty():
+        raise ValueError("no asset has a complete temperature and aux pair")
+    model = forecast.forecast_fit(split, trees=trees, seed=seed)
+    scored = _checkpointed(spark, forecast.forecast_predict(model, split, keys))
+    files.metrics_write(forecast.forecast_mae(scored, None, aux_type), f"{out}/metrics")
+
+    # Captured readings were numbered after all existing ones.
+    last_stored = existing_readings.select(F.coalesce(F.max("reading_id"), F.lit(0))).scalar()
+    per_sensor = readings.where(F.col("reading_id") > last_stored).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n"))
+    typed = sensors.where(F.col("sensor_type").isin("TEMPERATURA", aux_type)).select("sensor_id", *keys)
+    captured = per_sensor.join(typed, "sensor_id").groupBy(*keys).agg(F.sum("n").alias("n_captured"))
+    baseline = split.where("is_eval").groupBy(*keys).agg(F.avg(F.abs(F.col("temp_next") - F.col("temp"))).alias("baseline_mae"))
+    figures = (
+        monitor.window_kpis(minutes, keys)
+        .join(captured, keys, "left")
+        .join(forecast.mae_per_key(scored, split, keys), keys, "left")
+        .join(baseline, keys, "left")
+        .fillna(0, ["n_captured", "n_eval"])
+        .select(*keys, "n_captured", "n_minutes", "mean_temp", "mean_aux", "n_alerts", "n_eval", "baseline_mae", "mae")
+    )
+    return FleetRun(figures=figures, model=files.metrics_scan(spark, f"{out}/metrics"))
+
+
 @dataclass
 class MonitorView:
     kpis: DataFrame

@@ -387,6 +387,12 @@ def captures_load(spark: SparkSession, root: str) -> DataFrame:
     return jobs.captures_load(spark, *captures, sensors, readings, f"{out}/readings", out)
 
 
+def captures_to_monitor_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole chain for every asset: captures, monitor figures, forecast and baseline."""
+    tables = [read_table(spark, root, t) for t in ("log_files", "log_lines", "wide_samples", "sensors", "readings")]
+    return jobs.captures_to_monitor_run(spark, *tables, work_path(spark, "fleet_run"), AUX_LABEL).figures
+
+
 # Integrity rules.
 
 

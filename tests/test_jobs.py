@@ -89,3 +89,48 @@ def test_monitor_panel_reads_a_written_record(spark, out):
     panel = view.model.first()
     assert panel.trained and panel.model == "RandomForestRegressor"
     assert panel.value == pytest.approx(trained.metrics.first().value)
+
+
+def _captures(spark):
+    """Made-up captures: one serial file, wide files with every kind of fault, and an empty file."""
+    at = datetime(2026, 3, 1, 12)
+    logs = b.log_files(spark, [(1, "s.log", "serial", 1, 1, 2, 60, at), (2, "w.csv", "wide", 1, 1, 2, None, at),
+                               (3, "x.csv", "wide", 1, 99, 2, None, at), (4, "e.log", "serial", 1, 1, 2, None, at)])
+    lines = b.log_lines(spark, 1, [b"1,0,0,7.0,50.0,1", b"junk", b"2,0,0,7.0,60.0,1"])
+    wide = b.wide_samples(spark, [(2, 1, "2026-03-01 10:00:00", "20,5", "nan"), (2, 1, "2026-03-01 10:00:00", "20,5", "nan"),
+                                  (2, 2, "2026-03-01 10:01:00", "5000", "41"), (2, 3, "2026-02-30 10:00:00", "21", "42"),
+                                  (3, 1, "2026-03-01 10:00:00", "20", "40")])
+    sensors = b.sensors(spark, [(1, 1, "TEMPERATURA", "C", None, None), (2, 1, "VIBRACAO", "MM_S", None, None)])
+    return logs, lines, wide, sensors
+
+
+def test_captures_load_accounts_for_every_value(spark, out):
+    existing = b.readings(spark, [(10, 1, "2026-03-01 00:00:00", 1.0), (11, 1, "2026-03-01 00:00:00", None)])
+    logs, lines, wide, sensors = _captures(spark)
+    jobs.readings_checked_load(spark, existing, sensors, f"{out}/readings", f"{out}/rejected_readings")
+    got = {r.file_id: tuple(r)[1:] for r in jobs.captures_load(spark, logs, lines, wide, sensors, existing, f"{out}/readings", out).collect()}
+    ten = datetime(2026, 3, 1, 10)
+    assert got == {
+        1: ("serial", 2, 4, 0, 0, datetime(2026, 3, 1, 11, 58), datetime(2026, 3, 1, 11, 59), 27.5, 55.0),
+        2: ("wide", 3, 2, 3, 1, ten, ten.replace(minute=1), 20.5, 41.0),
+        3: ("wide", 1, 1, 1, 0, ten, ten, None, 40.0),
+        4: ("serial", 0, 0, 0, 0, None, None, None, None),
+    }
+    stored = sorted(r.reading_id for r in files.readings_table_scan(spark, f"{out}/readings").collect())
+    assert stored == [10, *range(12, 19)]
+    rejected = sorted((r.file_id, r.sample_no, r.channel, r.rule) for r in spark.read.parquet(f"{out}/rejected").collect())
+    assert rejected == [(2, 1, 1, "value_required"), (2, 2, 0, "value_range"), (2, 3, 0, "ts_required"), (2, 3, 1, "ts_required"),
+                        (3, 1, 0, "sensor_fk")]
+
+
+def test_whole_chain_computes_from_stored_and_captured_readings(spark, out):
+    logs, lines, wide, sensors = _captures(spark)
+    rows = [(2 * i + s, s, datetime(2026, 3, 1, 8, i), 20.0 + i % 3) for i in range(16) for s in (1, 2)]
+    run = jobs.captures_to_monitor_run(spark, logs, lines, wide, sensors, b.readings(spark, rows), out, trees=5)
+    (got,) = run.figures.collect()
+    # 16 stored minutes, then 2 of the serial file and 2 of the wide ones.
+    assert (got.asset_id, got.n_captured, got.n_minutes, got.n_alerts) == (1, 7, 20, 1)
+    assert got.n_eval > 0 and got.mae >= 0 and got.baseline_mae > 0
+    assert run.model.first().trained
+    with pytest.raises(ValueError):
+        jobs.captures_to_monitor_run(spark, *(t.limit(0) for t in (logs, lines, wide)), sensors, b.readings(spark, []), f"{out}/none")

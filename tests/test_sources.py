@@ -109,3 +109,25 @@ def test_session_helpers(spark):
     assert shared in (spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext.getCheckpointDir())
     a, b_ = work_path(spark, "x"), work_path(spark, "x")
     assert a != b_ and a.startswith(checkpoint_dir(spark))
+
+
+def test_landed_captures_keep_their_own_lines(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    contents = {(1, "a.log"): b"1\n\n2\r\n", (2, "a.log"): b"3\n", (2, "aa.log"): b"\xff\n", (3, "dev 1/a+b%20.log"): b" x \n"}
+    for (file_id, path), raw in contents.items():
+        place = f"{folder}/{file_id}/{path}"
+        os.makedirs(os.path.dirname(place), exist_ok=True)
+        with open(place, "wb") as f:
+            f.write(raw)
+    got = sorted((r.file_id, r.path, r.line_no, bytes(r.raw)) for r in serial.landed_captures_scan(spark, folder).collect())
+    assert got == sorted((i, p, n + 1, line) for (i, p), raw in contents.items() for n, line in enumerate(raw.split(b"\n")[:-1]))
+
+
+def test_wide_csv_columns_are_found_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for file_id, text in ((1, "ts,temperature,humidity\n2026-03-08 02:30:00,18.00,75.00\n"), (2, "humidity,ts,temperature\n5.00,2026-03-01 10:00:00,90.00\n")):
+        os.makedirs(f"{folder}/file_id={file_id}")
+        with open(f"{folder}/file_id={file_id}/a.csv", "w") as f:
+            f.write(text)
+    got = sorted(tuple(r) for r in files.wide_csv_samples(spark, folder).collect())
+    assert got == [(1, b.ts("2026-03-08 02:30:00"), 18.0, 75.0), (2, b.ts("2026-03-01 10:00:00"), 90.0, 5.0)]
