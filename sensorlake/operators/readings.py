@@ -12,12 +12,10 @@ the fact table and shuffling a summary of it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.columns import EXACT, exact_mean, exact_mean_of, in_value_domain
+from sensorlake.functions.columns import exact_mean, in_value_domain
 from sensorlake.functions.time import floor_minute
 
 READING_COLUMNS = ("reading_id", "sensor_id", "ts", "value")
@@ -103,21 +101,6 @@ def anomalies(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def sensor_totals(readings: DataFrame, groups: Sequence[tuple[str, Column]]) -> DataFrame:
-    """Exact value sums and counts of valid readings per sensor and group.
-
-    ``groups`` are (name, expression) pairs such as ("minute", floor of ts).
-    The result has columns sensor_id, the group names, total and n.
-    """
-    return valid_values(readings).groupBy("sensor_id", *[e.alias(n) for n, e in groups]).agg(
-        F.sum(F.col("value").cast(EXACT)).alias("total"), F.count("value").alias("n")
-    )
-
-
-def mean_from_totals(total: str = "total", n: str = "n") -> Column:
-    return exact_mean_of(F.sum(total), F.sum(n))
-
-
 def minute_mean(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Mean of each sensor's loadable readings per minute; empty minutes are absent."""
     return (
