@@ -28,8 +28,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 OPERATOR = re.compile(r"(?<![=!<>:+*/%&|^~-])(?::=|=>|=|:)(?![=/:>~])")
 TERM = re.compile(
-    r"""[ \t]*(?:(?P<quote>["'])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*)(?P=quote)|(?P<bare>[^\s"',;+(){}\[\]<>]+))"""
+    r"""[ \t]*(?:(?P<quote>["'])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*)(?P=quote)|(?P<bare>(?:[^\s"',;+(){}\[\]<>&]|&(?![\w.-]*=))+))"""
 )
+REFERENCE = re.compile(r"[\w.-]+")
 JOIN = re.compile(r"[ \t]*(?:\+|\.\.)[ \t]*")
 WORD_BREAK = re.compile(r"[^A-Za-z0-9]+|(?<=[a-z0-9])(?=[A-Z])")
 PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|your|dummy|xxx|\*\*\*|none|null|true|false|\$\{?\w+")
@@ -67,27 +68,40 @@ def name_before(text: str, end: int) -> str:
     return text[start:end]
 
 
-def assignments(text: str) -> Iterator[tuple[str, tuple]]:
-    """The name and the terms of each assignment, in order.
+def assignments(text: str) -> Iterator[tuple[str, tuple, bool]]:
+    """The name and the terms of each assignment, in order, and whether it stands inside another's value.
 
     A value may join terms with ``+`` or ``..``. A term is the span of a
-    literal or, where it names an earlier assignment, that one's terms.
+    literal or, where it names an earlier assignment, that one's terms. An
+    assignment inside an unquoted value (``a=b=c``) has the rest of that
+    value as its own, so long chains are read once.
     """
     constants: dict[str, tuple] = {}
+    value_end = 0
     for operator in OPERATOR.finditer(text):
         name = name_before(text, operator.start())
         if not name or not (name[0].isalpha() or name[0] == "_"):
             continue
         terms, at = [], operator.end()
-        while term := TERM.match(text, at):
-            kind = "quoted" if term["quote"] else "bare"
-            terms.append((kind == "bare" and constants.get(term["bare"])) or term.span(kind))
+        if inside := at < value_end:
+            known = REFERENCE.fullmatch(text, at, value_end)
+            terms.append((known and constants.get(known[0])) or (at, value_end))
+        while not inside and (term := TERM.match(text, at)):
+            if term["quote"]:
+                terms.append(term.span("quoted"))
+            elif terms and OPERATOR.search(text, *term.span("bare")):
+                break  # the next assignment
+            else:
+                terms.append(constants.get(term["bare"]) or term.span("bare"))
+                value_end = term.end()
             if not (join := JOIN.match(text, term.end())):
                 break
             at = join.end()
         if terms:
-            constants[name] = tuple(terms)
-            yield name, constants[name]
+            # A name for another name's value shares its terms, however often it is passed on.
+            alone = len(terms) == 1 and not isinstance(terms[0][0], int)
+            constants[name] = terms[0] if alone else tuple(terms)
+            yield name, constants[name], inside
 
 
 def literal_spans(terms: tuple) -> list[tuple[int, int]]:
@@ -113,10 +127,14 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     found |= {(m.start(), 2, m.end()) for m in HEX.finditer(text)}
     if "=" in text or ":" in text:
         found |= {(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 6}
-        for name, terms in assignments(text):
+        scored_to, score = 0, 0.0
+        for name, terms, inside in assignments(text):
             if sensitive := name_score(name):
                 spans = literal_spans(terms)
-                if sensitive + literal_score("".join(text[a:b] for a, b in spans)) >= LITERAL_SCORE:
+                # A value inside one that was scored has the same score.
+                if not (inside and spans[-1][1] == scored_to):
+                    scored_to, score = spans[-1][1], literal_score("".join(text[a:b] for a, b in spans))
+                if sensitive + score >= LITERAL_SCORE:
                     found |= {(start, 3, end) for start, end in spans if end > start}
     return sorted(found)
 
