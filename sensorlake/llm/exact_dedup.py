@@ -9,7 +9,8 @@ contents, never for hashes of them.
 
 Equal blocks may make up a large share of all blocks. They are gathered per
 input partition first, so naming handles one row per distinct block and
-partition however many copies there are.
+partition however many copies there are. The rows that hold a block stay with
+their partition's row and meet its name there, never all in one task.
 """
 
 from __future__ import annotations
@@ -35,14 +36,16 @@ def _named(rows: DataFrame, keys: list[str]) -> DataFrame:
     must come from files, so that a repeated task numbers them alike.
     """
     members = F.collect_list(F.struct("doc_id", "text_key", "names_left", "position"))
-    gathered = (
+    gathered = saved(
         rows.withColumn("row", F.monotonically_increasing_id())
         .withColumn("part", F.spark_partition_id())
         .groupBy(*keys, "part")
-        .agg(F.min("row").alias("row"), members.alias("members"))
+        .agg(F.min("row").alias("row"), members.alias("members")),
+        "dedup-gathered",
     )
-    names = gathered.select("members", F.min("row").over(Window.partitionBy(*keys)).alias("name"))
-    return names.select(F.explode("members").alias("member"), "name").select("member.*", "name")
+    names = gathered.select("row", F.min("row").over(Window.partitionBy(*keys)).alias("name"))
+    named = gathered.select("row", "members").join(names, "row")
+    return named.select(F.explode("members").alias("member"), "name").select("member.*", "name")
 
 
 def text_identities(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -39,3 +39,9 @@ def test_rows_repeated_under_one_id_all_return(documents):
 
 def test_no_documents_give_no_rows(documents):
     assert exact_duplicates(documents([])).count() == 0
+
+
+def test_a_text_that_most_rows_share_is_one_group(documents):
+    rows = [(i, "the same block of text " * 3 if i % 4 else f"text {i}", None) for i in range(400)]
+    got = exact_duplicates(documents(rows).repartition(7), 16).collect()
+    assert sorted(map(tuple, got)) == _expected(rows)
