@@ -21,13 +21,16 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.llm.storage import saved
+
 K1, B = 1.2, 0.75
 SHINGLE_WORDS = 5
 BLOCK_ITEMS = 16
 PASSAGES_AT_ONCE = 4096
+INDEXES_PER_BUCKET = 64
 # Turns ASCII characters other than letters and digits into blanks.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 SENTENCE_END = re.compile(r"(?<=[.?!])\s+|\n+")
@@ -61,10 +64,10 @@ def overlap(part: list[bytes], passage: list[bytes], shingle_words: int = SHINGL
 
 
 class ItemIndex:
-    """BM25 weights of items of similar length, in blocks with their maxima."""
+    """BM25 weights of items (item_id and number of rows, text) of similar length, in blocks with their maxima."""
 
-    def __init__(self, items: list[tuple[int, str]], documents: Counter, n_items: int, mean_words: float, share: float):
-        items = sorted(items, key=lambda item: (len(words_of(item[1])), item[0]))
+    def __init__(self, items: list[tuple[tuple, str]], documents: dict[bytes, int], n_items: int, mean_words: float, share: float):
+        items = sorted(items, key=lambda item: (len(words_of(item[1])), item[1]))
         self.ids = [i for i, _ in items]
         self.parts = [question_and_answer(text) for _, text in items]
         lists = [words_of(text) for _, text in items]
@@ -86,7 +89,7 @@ class ItemIndex:
         self.most = self.block_most.max(axis=1).astype(np.float64)
 
     def leaks(self, words: list[bytes], overlap_share: float) -> Iterator[tuple[int, float, float, float, int]]:
-        """(item_id, score, question overlap, answer overlap, first word) of each item that ``words`` hold."""
+        """(item_id, score, question overlap, answer overlap, first word) of each item row that ``words`` hold."""
         size, step = self.passage_words, max(1, self.passage_words // 4)
         get = self.terms.get
         ids = np.fromiter((get(w, 0) for w in words), dtype=np.int32, count=len(words))
@@ -110,11 +113,12 @@ class ItemIndex:
             around = words[max(0, start - size) : start + 2 * size]
             question, answer = (overlap(part, around) for part in self.parts[item])
             if question >= overlap_share and answer >= overlap_share:
-                yield self.ids[item], score, question, answer, start
+                item_id, n_rows = self.ids[item]
+                yield from [(item_id, score, question, answer, start)] * n_rows
 
 
 def build_indexes(
-    items: list[tuple[int, str]], documents: Counter, n_items: int, mean_words: float, share: float
+    items: list[tuple[tuple, str]], documents: dict[bytes, int], n_items: int, mean_words: float, share: float
 ) -> list[ItemIndex]:
     """Indexes of items whose lengths differ by less than a factor of two, so that passages suit them."""
     by_length = defaultdict(list)
@@ -124,6 +128,35 @@ def build_indexes(
     return [ItemIndex(group, documents, n_items, mean_words, share) for group in by_length.values()]
 
 
+def numbered_items(benchmark: DataFrame, index_bytes: int) -> DataFrame:
+    """The distinct items: item_id, text, n_rows, and the part and index that each belongs to.
+
+    The items of one part and index hold ``index_bytes`` of text, and at
+    most one item more.
+    """
+    size = F.octet_length("text").cast("long")
+    total = benchmark.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    parts = max(1, -(-total // (INDEXES_PER_BUCKET * index_bytes)))
+    before = Window.partitionBy("part").orderBy("text", "item_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        benchmark.where("text is not null").groupBy("item_id", "text").agg(F.count(F.lit(1)).alias("n_rows"))
+        .withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+        .withColumn("index", F.floor(F.coalesce(F.sum(size).over(before), F.lit(0)) / index_bytes))
+    )
+
+
+def item_words(items: DataFrame) -> DataFrame:
+    """Each distinct word of each item: part, index, n_rows, word, and n_words, the item's length."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [words_of(text.as_py()) for text in batch["text"]]
+            columns = [batch["part"], batch["index"], batch["n_rows"], pa.array([sorted(set(w)) for w in lists], pa.list_(pa.binary()))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(map(len, lists), pa.int64())], ["part", "index", "n_rows", "words", "n_words"])
+
+    return items.select("part", "index", "n_rows", "text").mapInArrow(read, "part long, index long, n_rows long, words array<binary>, n_words long")
+
+
 def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, share: float = 0.5, overlap_share: float = 0.8, index_bytes: int = 1 << 18
 ) -> DataFrame:
@@ -134,28 +167,27 @@ def benchmark_leaks(
     threshold. It is a leak when the passage and its surroundings hold
     ``overlap_share`` of the five-word shingles of question and of answer.
 
-    Tasks get the index of about ``index_bytes`` of item texts at a time;
-    the rest is searched in further passes over the documents, with the same
-    results. Items and texts that are NULL or hold no word match nothing;
+    The driver and the tasks hold the index of about ``index_bytes`` of item
+    texts at a time; the rest is searched in further passes over the
+    documents, with the same results. Word statistics cover all items. Items and texts that are NULL or hold no word match nothing;
     rows repeated in either table give repeated leaks. Other columns are
     ignored; without items or documents there are no rows.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double, first_word long"
-    total = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    passes = max(1, -(-total // index_bytes))
-    numbered = benchmark.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)).alias("pass"))
-    documents, n_items, n_words = Counter(), 0, 0
-    for n in range(passes):
-        for row in numbered.where(F.col("pass") == n).select("text").toLocalIterator():
-            words = words_of(row["text"])
-            documents.update(set(words))
-            n_items, n_words = n_items + 1, n_words + len(words)
-    found = None
-    for n in range(passes):
-        items = [(row["item_id"], row["text"]) for row in numbered.where(F.col("pass") == n).collect()]
-        shared = spark.sparkContext.broadcast(build_indexes(items, documents, max(1, n_items), max(1.0, n_words / max(1, n_items)), share))
+    items = saved(numbered_items(benchmark, index_bytes), "leak-items")
+    words = saved(item_words(items), "leak-words")
+    totals = words.agg(F.sum("n_rows").alias("items"), F.sum(F.col("n_rows") * F.col("n_words")).alias("words")).first()
+    n_items, mean_words = totals["items"] or 1, max(1.0, (totals["words"] or 0) / (totals["items"] or 1))
+    each = words.select("part", "index", "n_rows", F.explode("words").alias("word"))
+    documents = saved(each.groupBy("word").agg(F.sum("n_rows").alias("documents")), "leak-statistics")
+    found = spark.createDataFrame([], schema)
+    for part, index in items.select("part", "index").distinct().orderBy("part", "index").collect():
+        here = (F.col("part") == part) & (F.col("index") == index)
+        known = {bytes(r["word"]): r["documents"] for r in documents.join(each.where(here), "word", "left_semi").collect()}
+        chosen = [((r["item_id"], r["n_rows"]), r["text"]) for r in items.where(here).collect()]
+        shared = spark.sparkContext.broadcast(build_indexes(chosen, known, n_items, mean_words, share))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -169,6 +201,5 @@ def benchmark_leaks(
                 names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap", "first_word"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-        leaks = texts.mapInArrow(search, schema)
-        found = leaks if found is None else found.unionAll(leaks)
+        found = found.unionAll(texts.mapInArrow(search, schema))
     return found
