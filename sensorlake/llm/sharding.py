@@ -97,7 +97,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.002, s
 
     A NULL text has size 1. Rows repeated under one doc_id with one text
     share a shard and get slots of their own. Columns of ``docs`` already
-    named size, shard or slot are replaced. An empty table gives no rows.
+    named size, shard or slot, in any case, are replaced. An empty table
+    gives no rows.
     """
     key = sort_key(F.col("text"), F.col("doc_id"))
     sized = saved(docs.select(key.alias("key"), byte_size(F.col("text")).alias("size")), "shard-sizes")
@@ -110,21 +111,19 @@ def assign_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.002, s
     def group_of(k: Column) -> Column:
         return F.shiftright(k.bitwiseAND(F.lit((1 << ID_BITS) - 1)) * groups, ID_BITS)
 
-    earlier = Window.partitionBy("_shard").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("shard").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        sized.select(shard_of(F.col("key")).alias("_shard"), group_of(F.col("key")).alias("_group"))
-        .groupBy("_shard", "_group").agg(F.count(F.lit(1)).alias("_rows"))
-        .select("_shard", "_group", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+        sized.select(shard_of(F.col("key")).alias("shard"), group_of(F.col("key")).alias("group"))
+        .groupBy("shard", "group").agg(F.count(F.lit(1)).alias("rows"))
+        .select("shard", "group", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset"))
     )
-    kept = [c for c in docs.columns if c not in ("size", "shard", "slot")]
-    within = Window.partitionBy("_shard", "_group").orderBy("_mixed", "doc_id", "_key")
+    # The document's own columns travel as one, so their names cannot clash with those added here.
+    kept = F.struct(*[f"`{c}`" for c in docs.columns if c.lower() not in ("size", "shard", "slot")])
+    within = Window.partitionBy("shard", "group").orderBy("mixed", "doc.doc_id", "key")
     return (
-        docs.select(*kept, key.alias("_key"), byte_size(F.col("text")).alias("size"))
-        .withColumns({"_shard": shard_of(F.col("_key")), "_group": group_of(F.col("_key"))})
-        .withColumn("_mixed", F.col("_key").bitwiseAND(F.lit((1 << ID_BITS) - 1)))
-        .join(offsets, ["_shard", "_group"])
-        .select(
-            *kept, "size", F.col("_shard").alias("shard"),
-            (F.col("_offset") + F.row_number().over(within) - 1).cast("long").alias("slot"),
-        )
+        docs.select(kept.alias("doc"), key.alias("key"), byte_size(F.col("text")).alias("size"))
+        .withColumns({"shard": shard_of(F.col("key")), "group": group_of(F.col("key"))})
+        .withColumn("mixed", F.col("key").bitwiseAND(F.lit((1 << ID_BITS) - 1)))
+        .join(offsets, ["shard", "group"])
+        .select("doc.*", "size", "shard", (F.col("offset") + F.row_number().over(within) - 1).cast("long").alias("slot"))
     )
