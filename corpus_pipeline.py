@@ -3,6 +3,10 @@
 Every stage takes (spark, docs, folder of the tables) and works on all
 documents that its predecessor kept. Each result is written as Parquet and
 read again, so a stage starts from files.
+
+Stages decide by doc_id, so rows repeated under one doc_id (or under none)
+stay or go together. NULL and empty texts are documents like others. Other
+columns pass through, whatever their names; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -14,12 +18,18 @@ from sensorlake.llm import decontamination, sharding, simhash, source_mixing, to
 from sensorlake.llm.storage import read_text_table, saved
 
 
+def _joined(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """``docs``, as one column doc, joined with ``ids`` by doc_id; no column of theirs can clash."""
+    packed = docs.select(F.struct("*").alias("doc"))
+    return packed.join(ids, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), how)
+
+
 def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi")
+    return _joined(docs, ids.select("doc_id"), "left_semi").select("doc.*")
 
 
 def _without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti")
+    return _joined(docs, ids.select("doc_id"), "left_anti").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest doc_id."""
-    return _with_ids(docs, simhash.near_duplicates(docs, shingle_words=4, max_bits=4).where("doc_id = component_id"))
+    return _with_ids(docs, simhash.near_duplicates(docs, shingle_words=4, max_bits=4).where("doc_id <=> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +50,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix itself: each document as often as its source's target asks for, up to three times."""
-    copies = source_mixing.mix_sources(docs, weights=(1, 2, 3), max_copies=3).where("copies > 0")
-    repeated = copies.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-    return docs.join(repeated, "doc_id").select(*docs.columns)
+    mix = source_mixing.mix_sources(docs, weights=(1, 2, 3), max_copies=3).where("copies > 0")
+    copies = mix.groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    return _joined(docs, copies, "inner").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
