@@ -28,5 +28,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     tasks, and a result used several times is computed once.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(T.StructType([T.StructField(f.name, f.dataType) for f in df.schema])).parquet(path)
