@@ -9,7 +9,9 @@ and against no item if the maxima over all blocks could not. The bounds
 never fall below a score, so all items above the threshold are retrieved.
 
 A retrieved item counts as a leak when both its question and its answer
-stand in the document.
+stand in or around one of the passages that retrieve it, not only the
+best-scoring one: a passage that repeats a word of the item may outscore the
+item's own text.
 """
 
 from __future__ import annotations
@@ -96,7 +98,7 @@ class ItemIndex:
         starts = np.arange(0, max(1, len(words) - size + step), step)
         sums = np.concatenate([[0.0], np.cumsum(self.most[ids])])
         hopeful = starts[sums[np.minimum(starts + size, len(words))] - sums[starts] >= 0.999]
-        best: dict[int, tuple[float, int]] = {}
+        best: dict[int, tuple[float, float, float, int]] = {}
         for at in range(0, len(hopeful), PASSAGES_AT_ONCE):
             passages = hopeful[at : at + PASSAGES_AT_ONCE]
             places = passages[:, None] + np.arange(size)
@@ -105,16 +107,43 @@ class ItemIndex:
             for block in np.flatnonzero(possible.any(axis=0)):
                 rows = np.flatnonzero(possible[:, block])
                 scores = self.weights[terms[rows], self.blocks[block]].sum(axis=1)
-                for row, column in zip(*np.nonzero(scores >= 0.999)):
-                    item, score = self.blocks[block].start + int(column), float(scores[row, column])
-                    if score > best.get(item, (0.0, 0))[0]:
-                        best[item] = (score, int(passages[rows[row]]))
-        for item, (score, start) in best.items():
-            around = words[max(0, start - size) : start + 2 * size]
-            question, answer = (overlap(part, around) for part in self.parts[item])
-            if question >= overlap_share and answer >= overlap_share:
-                item_id, n_rows = self.ids[item]
-                yield from [(item_id, score, question, answer, start)] * n_rows
+                reached = scores >= 0.999
+                for column in np.flatnonzero(reached.any(axis=0)):
+                    item = self.blocks[block].start + int(column)
+                    better = np.flatnonzero(reached[:, column] & (scores[:, column] > best.get(item, (0.0,))[0]))
+                    held = self.best_held(words, item, passages[rows[better]], scores[better, column], overlap_share)
+                    if held:
+                        best[item] = held
+        for item, (score, question, answer, start) in best.items():
+            item_id, n_rows = self.ids[item]
+            yield from [(item_id, score, question, answer, start)] * n_rows
+
+    def best_held(
+        self, words: list[bytes], item: int, starts: np.ndarray, scores: np.ndarray, overlap_share: float
+    ) -> tuple[float, float, float, int] | None:
+        """(score, question overlap, answer overlap, first word) of the best-scoring passage that holds the item with its surroundings.
+
+        Passages whose surroundings meet are read as one text first; only
+        where that holds the item are they read one by one.
+        """
+        size = self.passage_words
+
+        def overlaps(first: int, last: int) -> tuple[float, ...] | None:
+            around = words[max(0, first - size) : last + 2 * size]
+            found = []
+            for part in self.parts[item]:
+                found.append(overlap(part, around))
+                if found[-1] < overlap_share:
+                    return None
+            return tuple(found)
+
+        runs = np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts) > 3 * size) + 1)
+        hopeful = [k for run in runs if len(run) and overlaps(int(starts[run[0]]), int(starts[run[-1]])) for k in run]
+        for k in sorted(hopeful, key=lambda k: -scores[k]):
+            start = int(starts[k])
+            if found := overlaps(start, start):
+                return float(scores[k]), *found, start
+        return None
 
 
 def build_indexes(
@@ -164,8 +193,9 @@ def benchmark_leaks(
 
     An item is retrieved when a passage reaches ``share`` of the BM25 score
     that the item gets for its own text. ``score`` is in units of that
-    threshold. It is a leak when the passage and its surroundings hold
-    ``overlap_share`` of the five-word shingles of question and of answer.
+    threshold. It is a leak when a retrieving passage and its surroundings hold
+    ``overlap_share`` of the five-word shingles of question and of answer; the
+    row describes the best-scoring such passage.
 
     The driver and the tasks hold the index of about ``index_bytes`` of item
     texts at a time; the rest is searched in further passes over the

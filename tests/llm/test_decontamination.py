@@ -48,6 +48,22 @@ def test_leaks_equal_a_search_of_all_pairs(spark, documents):
         assert {(r["doc_id"], r["item_id"]) for r in got} == want and len(got) == len(want)
 
 
+def test_an_item_is_found_far_from_a_passage_that_outscores_it(spark, documents):
+    # Made-up test item; the decoys repeat one of its words, and its question.
+    question = "which green lantern hangs above the narrow harbour gate at dusk"
+    item = f"{question}? The keeper lights the seventh lamp."
+    filler = " ".join(f"w{i}" for i in range(400))
+    docs = [
+        (1, f"{'the ' * 60}{filler} {item} {filler}", None),
+        (2, f"{filler} {item} {filler} {question} {question} {question}", None),
+        (3, f"{'the ' * 60}{filler} {question} {question}", None),
+    ]
+    benchmark = spark.createDataFrame([(7, item, "s"), (8, "other words stand here? Nothing of them leaks.", "s")], ITEMS)
+    got = benchmark_leaks(documents(docs), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(1, 7), (2, 7)]
+    assert all(r["question_overlap"] == r["answer_overlap"] == 1.0 for r in got)
+
+
 def test_empty_tables_give_no_rows(spark, documents):
     none = spark.createDataFrame([], ITEMS)
     assert benchmark_leaks(documents([(1, "a b c", None)]), none).count() == 0
