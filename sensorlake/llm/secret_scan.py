@@ -58,6 +58,18 @@ def literal_score(value: str) -> float:
     return min(1.0, -sum(n / len(value) * log2(n / len(value)) for n in counts) / 4)
 
 
+def tail_scores(value: str) -> list[float]:
+    """The literal score of the value and of each of its tails, longest first, in time linear in its length."""
+    scores, counts, weight, placeholder = [], Counter(), 0.0, False
+    for start in range(len(value) - 1, -1, -1):
+        n, length = counts[value[start]], len(value) - start
+        counts[value[start]] = n + 1
+        weight += (n + 1) * log2(n + 1) - (n * log2(n) if n else 0.0)
+        placeholder = placeholder or bool(PLACEHOLDER.match(value, start))
+        scores.append(0.0 if placeholder or length < SHORTEST_LITERAL else min(1.0, (log2(length) - weight / length) / 4))
+    return scores[::-1]
+
+
 def name_before(text: str, end: int) -> str:
     """The name that stands before position ``end``, past blanks, quotes and a closing bracket."""
     while end and text[end - 1] in " \t\"']":
@@ -127,13 +139,18 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     found |= {(m.start(), 2, m.end()) for m in HEX.finditer(text)}
     if "=" in text or ":" in text:
         found |= {(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 6}
-        scored_to, score = 0, 0.0
+        tails_from, tails_to, tails = 0, 0, []
         for name, terms, inside in assignments(text):
             if sensitive := name_score(name):
                 spans = literal_spans(terms)
-                # A value inside one that was scored has the same score.
-                if not (inside and spans[-1][1] == scored_to):
-                    scored_to, score = spans[-1][1], literal_score("".join(text[a:b] for a, b in spans))
+                start, end = spans[-1]
+                if inside and len(spans) == 1:
+                    # Assignments inside one value end where it ends, so all are scored in one pass over it.
+                    if end != tails_to or start < tails_from:
+                        tails_from, tails_to, tails = start, end, tail_scores(text[start:end])
+                    score = tails[start - tails_from] if start < end else 0.0
+                else:
+                    score = literal_score("".join(text[a:b] for a, b in spans))
                 if sensitive + score >= LITERAL_SCORE:
                     found |= {(start, 3, end) for start, end in spans if end > start}
     return sorted(found)
