@@ -28,12 +28,13 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 OPERATOR = re.compile(r"(?<![=!<>:+*/%&|^~-])(?::=|=>|=|:)(?![=/:>~])")
 TERM = re.compile(
-    r"""[ \t]*(?:(?P<quote>["'])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*)(?P=quote)|(?P<bare>(?:[^\s"',;+(){}\[\]<>&]|&(?![\w.-]*=))+))"""
+    r"""[ \t]*(?:(?P<quote>["'])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*)(?P=quote)|(?P<bare>\$\w+(?=->)|(?:[^\s"',;+(){}\[\]<>&]|&(?![\w.-]*=))+))"""
 )
 REFERENCE = re.compile(r"[\w.-]+")
 JOIN = re.compile(r"[ \t]*(?:\+|\.\.)[ \t]*")
 WORD_BREAK = re.compile(r"[^A-Za-z0-9]+|(?<=[a-z0-9])(?=[A-Z])")
-PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|your|dummy|xxx|\*\*\*|none|null|true|false|\$\{?\w+")
+PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|your|dummy|xxx|\*\*\*|none|null|true|false")
+VARIABLE = re.compile(r"\$(?:\w+|\{\w+\})")
 
 # How much a name's words say that its value is a secret.
 SENSITIVE = {
@@ -51,8 +52,8 @@ def name_score(name: str) -> float:
 
 
 def literal_score(value: str) -> float:
-    """Between 0 and 1: the bits per character of the value, out of 4; 0 for short values and placeholders."""
-    if len(value) < SHORTEST_LITERAL or PLACEHOLDER.search(value):
+    """Between 0 and 1: the bits per character of the value, out of 4; 0 for short values, placeholders and names of variables."""
+    if len(value) < SHORTEST_LITERAL or PLACEHOLDER.search(value) or VARIABLE.fullmatch(value):
         return 0.0
     counts = Counter(value).values()
     return min(1.0, -sum(n / len(value) * log2(n / len(value)) for n in counts) / 4)
@@ -66,7 +67,8 @@ def tail_scores(value: str) -> list[float]:
         counts[value[start]] = n + 1
         weight += (n + 1) * log2(n + 1) - (n * log2(n) if n else 0.0)
         placeholder = placeholder or bool(PLACEHOLDER.match(value, start))
-        scores.append(0.0 if placeholder or length < SHORTEST_LITERAL else min(1.0, (log2(length) - weight / length) / 4))
+        empty = placeholder or length < SHORTEST_LITERAL or VARIABLE.fullmatch(value, start)
+        scores.append(0.0 if empty else min(1.0, (log2(length) - weight / length) / 4))
     return scores[::-1]
 
 
