@@ -85,7 +85,8 @@ def from_event_time(instant: str | Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(col_(instant)), ntz_literal(EPOCH_NTZ))
 
 
-_WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Years start at 0001. Second 60 has to be refused here, as Spark would carry it into the next minute.
+_WALL_CLOCK = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def parse_wall_clock(text: str | Column) -> Column:

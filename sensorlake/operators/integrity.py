@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.functions.columns import octet_length_over
-from sensorlake.functions.ordering import positions
+from sensorlake.functions.ordering import ROWS_PER_TASK, numbered
 from sensorlake.schema import (
     EVENT_TYPES,
     FOREIGN_KEYS,
@@ -169,20 +169,18 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def assign_ids(
-    df: DataFrame, id_col: str, order_cols: Sequence[str | Column], start: int | None = None, bucket: Column | None = None
+    df: DataFrame, id_col: str, order_cols: Sequence[str | Column], start: int | None = None, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Fill absent ids after ``start`` in ``order_cols`` order, keeping explicit ones.
 
-    ``start`` defaults to the largest explicit id, or 0. ``bucket`` is a
-    coarse key that does not fall along the order: each bucket is numbered
-    by its own task. Without one, the rows without an id are numbered in one
-    task, which suits small batches. NULL order values take part.
+    ``start`` defaults to the largest explicit id, or 0. Rows without an id
+    are numbered in ranges of at most about ``rows_per_task`` rows, however
+    densely they lie. NULL order values take part.
     """
     if start is None:
         start = df.agg(F.max(id_col)).first()[0] or 0
-    order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    numbered = positions(df.where(F.col(id_col).isNull()), order, F.lit(0) if bucket is None else bucket, name="_ordinal")
-    filled = numbered.withColumn(id_col, F.lit(start) + F.col("_ordinal")).drop("_ordinal")
+    absent = numbered(df.where(F.col(id_col).isNull()), order_cols, name="_ordinal", rows_per_task=rows_per_task)
+    filled = absent.withColumn(id_col, F.lit(start) + F.col("_ordinal")).drop("_ordinal")
     return df.where(F.col(id_col).isNotNull()).unionByName(filled)
 
 

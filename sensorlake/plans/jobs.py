@@ -115,7 +115,7 @@ def assign_reading_ids(
             name="_in_file",
         )
     per_file = new_readings.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-    offsets = exclusive_running_sum(per_file, "file_id", "rows", F.floor(F.col("file_id") / F.lit(4096)))
+    offsets = exclusive_running_sum(per_file, "file_id", "rows")
     return (
         inside.join(offsets.select("file_id", "offset"), "file_id")
         .withColumn("reading_id", base + F.col("offset") + F.col("_in_file"))

@@ -13,7 +13,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Settings a deployment should start from: AQE re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions;
@@ -74,3 +75,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique location under the shared folder for one run of a job."""
     return os.path.join(checkpoint_dir(spark), "sensorlake", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared folder and return it as read back.
+
+    What follows starts from the files: several uses agree with each other,
+    and a lost executor costs only its own tasks.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(T.StructType([T.StructField(f.name, f.dataType) for f in df.schema])).parquet(path)

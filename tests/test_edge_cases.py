@@ -283,17 +283,18 @@ def test_wide_timestamps_ignore_the_session_time_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        rows = [(1, 1, "2026-03-08 02:30:00", "1", "1"), (1, 2, "2026-02-30 10:00:00", "1", "1"), (1, 3, "bad", "1", "1")]
+        texts = ["2026-03-08 02:30:00", "2026-02-30 10:00:00", "bad", "2026-03-01 10:00:60", "0000-01-01 00:00:00", "0001-01-01 23:59:59", "2026-03-01 10:00:00\n"]
+        rows = [(1, i, text, "1", "1") for i, text in enumerate(texts)]
         got = [r.ts for r in ingest.wide_samples_coerce(b.wide_samples(spark, rows)).orderBy("row_no").collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert got == [b.ts("2026-03-08 02:30:00"), None, None]
+    assert got == [b.ts("2026-03-08 02:30:00"), None, None, None, None, b.ts("0001-01-01 23:59:59"), None]
 
 
 def test_assign_ids_numbers_null_and_repeated_order_values(spark):
     rows = [(5, "a"), (None, None), (None, None), (None, "b"), (None, "b")]
-    for bucket in (None, F.substring("name", 1, 1)):
-        got = integrity.assign_ids(spark.createDataFrame(rows, "id long, name string"), "id", ["name"], bucket=bucket).collect()
+    for rows_per_task in (2, 1000):
+        got = integrity.assign_ids(spark.createDataFrame(rows, "id long, name string"), "id", ["name"], rows_per_task=rows_per_task).collect()
         assert sorted((r.id, r.name or "") for r in got) == [(5, "a"), (6, ""), (7, ""), (8, "b"), (9, "b")]
 
 
