@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import decontamination, exact_dedup, secret_scan, sharding, simhash, source_mixing, token_counts, toxicity
+from sensorlake.llm import (
+    decontamination,
+    exact_dedup,
+    lexical_search,
+    secret_scan,
+    sharding,
+    simhash,
+    source_mixing,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 from sensorlake.llm.storage import read_text_table
 
 
@@ -56,3 +67,13 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold test items, and which."""
     return decontamination.benchmark_leaks(read_text_table(spark, sf_dir, "documents"), read_text_table(spark, sf_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best matches by inner product of every hundredth embedding, among all others."""
+    return vector_search.nearest_vectors(read_text_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match every test item best."""
+    return lexical_search.rank_documents(read_text_table(spark, sf_dir, "documents"), read_text_table(spark, sf_dir, "benchmark"), k=50)
