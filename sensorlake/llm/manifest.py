@@ -109,7 +109,8 @@ def build_manifest(docs: DataFrame, received: Column | None = None) -> DataFrame
     inside = saved(_paths(placed.select(F.struct("lang").alias("tree"), "at", "digest", item.alias("item"))), "manifest-paths")
     subroots = inside.select(F.struct("item.lang").alias("tree"), "tree_root").distinct()
     ordered = numbered(subroots.select("tree.lang", "tree", F.col("tree_root").alias("digest")), ["lang"], name="at")
-    langs = _paths(ordered.select(F.struct(F.lit(0).alias("all")).alias("tree"), F.col("at") - F.lit(1), "digest", F.col("tree").alias("item")).toDF("tree", "at", "digest", "item"))
+    nodes = ordered.select(F.struct(F.lit("all").alias("tree")).alias("tree"), (F.col("at") - F.lit(1)).alias("at"), "digest", F.col("tree").alias("item"))
+    langs = _paths(saved(nodes, "manifest-languages"))
     upward = langs.select(F.col("item").alias("tree"), F.col("path").alias("onward"), F.col("tree_root").alias("root"))
     joined = inside.withColumn("tree", F.struct("item.lang")).join(upward, "tree")
     return joined.select("item.doc_id", "item.lang", "item.leaf", "item.received", F.concat("path", "onward").alias("path"), F.col("tree_root").alias("subroot"), "root")
