@@ -25,7 +25,7 @@ from sensorlake.operators.readings import LOADABLE_READINGS_SQL
 from sensorlake.schema import READINGS
 from sensorlake.session import checkpoint_dir
 from sensorlake.sources import files
-from sensorlake.sources.loads import add_load, read_loads, recorded_loads
+from sensorlake.sources.loads import read_loads, write_load
 from sensorlake.sources.tables import register_views
 
 log = logging.getLogger(__name__)
@@ -91,11 +91,11 @@ def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def assign_reading_ids(
-    new_readings: DataFrame, existing: DataFrame, seq_col: str, dense_pairs: bool = False, block: int = 1 << 16
+    new_readings: DataFrame, last_id: int, seq_col: str, dense_pairs: bool = False, block: int = 1 << 16
 ) -> DataFrame:
-    """Number new readings after the existing ones in (file_id, seq_col, channel) order.
+    """Number new readings after ``last_id`` in (file_id, seq_col, channel) order.
 
-    reading_id = max(existing reading_id, 0 when empty) + position from 1.
+    reading_id = last_id + position from 1.
     The position is a file's offset (a running sum over a one-row-per-file
     table) plus the row's position inside its file. With ``dense_pairs``
     every sequence number 0..n-1 carries both channels 0 and 1, so the
@@ -103,7 +103,6 @@ def assign_reading_ids(
     otherwise it is numbered in blocks of the sequence. Neither a long file
     nor many files meet in one task.
     """
-    base = existing.select(F.coalesce(F.max("reading_id"), F.lit(0))).scalar()
     if dense_pairs:
         inside = new_readings.withColumn("_in_file", F.col(seq_col) * F.lit(2) + F.col("channel") + F.lit(1))
     else:
@@ -118,7 +117,7 @@ def assign_reading_ids(
     offsets = exclusive_running_sum(per_file, "file_id", "rows")
     return (
         inside.join(offsets.select("file_id", "offset"), "file_id")
-        .withColumn("reading_id", base + F.col("offset") + F.col("_in_file"))
+        .withColumn("reading_id", F.lit(last_id) + F.col("offset") + F.col("_in_file"))
         .drop("offset", "_in_file")
     )
 
@@ -143,22 +142,27 @@ def reading_rule_failures(landed: DataFrame, sensors: DataFrame, needs_ts: bool
     return landed.join(known, "sensor_id", "left").withColumn("rules", rules).drop("_known")
 
 
-def append_captured(
-    checked: DataFrame, existing_readings: DataFrame, target: str, quarantine_path: str, load: str | None = None
-) -> None:
+def last_reading_id(existing_readings: DataFrame, target: str, load: str | None = None) -> int:
+    """The largest reading_id of ``existing_readings`` and of all loads in ``target`` but ``load``; 0 for none.
+
+    A load that runs again gets its former ids. Only the ids are read.
+    """
+    loads = read_loads(existing_readings.sparkSession, target, T.StructType([READINGS["reading_id"]]))
+    others = loads.where(~F.col("load").eqNullSafe(F.lit(load))).select("reading_id")
+    return existing_readings.select("reading_id").unionAll(others).agg(F.max("reading_id")).first()[0] or 0
+
+
+def append_captured(checked: DataFrame, last_id: int, target: str, quarantine_path: str, load: str | None = None) -> None:
     """Add captured readings that fail no rule to the readings table; quarantine the others.
 
     ``checked`` has file_id, sample_no, channel, sensor_id, ts, value and
-    rules. New ids follow the largest one of ``existing_readings`` and of
-    the table's own loads. A rejected reading is written once for each rule
-    that it fails.
+    rules. New ids follow ``last_id``. A rejected reading is written once for
+    each rule that it fails.
     """
-    spark = checked.sparkSession
-    stored = recorded_loads(spark, target).select(F.col("last_id").alias("reading_id"))
     accepted = checked.where(F.size("rules") == 0).drop("rules")
-    numbered = assign_reading_ids(accepted, existing_readings.select("reading_id").unionAll(stored), "sample_no")
+    numbered = assign_reading_ids(accepted, last_id, "sample_no")
     files.readings_append(numbered.select(*READINGS.fieldNames(), "file_id", "sample_no"), target, load)
-    add_load(checked.where(F.size("rules") > 0).withColumn("rule", F.explode("rules")).drop("rules"), quarantine_path, load)
+    write_load(checked.where(F.size("rules") > 0).withColumn("rule", F.explode("rules")).drop("rules"), quarantine_path, load)
 
 
 @dataclass
@@ -185,7 +189,7 @@ def serial_log_ingest(
     samples = _checkpointed(spark, ingest.serial_samples(log_lines, log_files, start_now))
     long = ingest.serial_readings(samples, log_files)
     files.wide_csv_write(ingest.wide_csv_rows(samples), f"{out}/wide_csv")
-    append_captured(reading_rule_failures(long, sensors, needs_ts=True), existing_readings, f"{out}/readings", f"{out}/rejected")
+    append_captured(reading_rule_failures(long, sensors, needs_ts=True), last_reading_id(existing_readings, f"{out}/readings"), f"{out}/readings", f"{out}/rejected")
     summary = ingest.input_summary(log_lines, log_files, samples)
     summary.where("is_empty").select("file_id", "n_lines").write.parquet(f"{out}/empty_files")
     return IngestResult(readings=long.select(*READING_OUTPUT), empty_files=spark.read.parquet(f"{out}/empty_files"))
@@ -222,8 +226,8 @@ def wide_csv_load(
     parsed = values.where(F.col("value").isNotNull())
     column = F.when(F.col("channel") == 0, F.lit("temperature")).otherwise(F.lit("humidity"))
     bad = values.where(F.col("value").isNull()).select("file_id", F.col("sample_no").alias("row_no"), column.alias("column"), "raw")
-    add_load(bad, f"{out}/cells")
-    append_captured(reading_rule_failures(parsed, sensors, needs_ts=True), existing_readings, f"{out}/readings", f"{out}/rejected")
+    write_load(bad, f"{out}/cells")
+    append_captured(reading_rule_failures(parsed, sensors, needs_ts=True), last_reading_id(existing_readings, f"{out}/readings"), f"{out}/readings", f"{out}/rejected")
     readings = parsed.select("file_id", F.col("sample_no").alias("row_no"), "sensor_id", "ts", "value")
     return WideLoadResult(readings=readings, quarantine=bad)
 
@@ -252,7 +256,7 @@ def captures_load(
     serial = ingest.serial_readings(samples, log_files).withColumn("raw", F.lit(None).cast("string"))
     offered = serial.unionByName(_wide_values(wide_samples, log_files))
     checked = _checkpointed(spark, reading_rule_failures(offered, sensors, needs_ts=True))
-    append_captured(checked, existing_readings, target, f"{out}/rejected", load)
+    append_captured(checked, last_reading_id(existing_readings, target, load), target, f"{out}/rejected", load)
     loaded, missing = F.size("rules") == 0, F.col("value").isNull()
     mean_of = lambda channel: exact_mean(F.when(loaded & (F.col("channel") == channel), F.col("value")))
     per_file = checked.groupBy("file_id").agg(
@@ -283,8 +287,8 @@ def readings_checked_load(
     checked = reading_rule_failures(landed, sensors)
     files.readings_append(checked.where(F.size("rules") == 0).select(*READINGS.fieldNames()), target, load)
     rejected = checked.where(F.size("rules") > 0).select(*READINGS.fieldNames(), F.explode("rules").alias("rule"))
-    add_load(rejected, quarantine_path, load)
-    return read_loads(spark, quarantine_path, REJECTED, load).select("reading_id", "rule")
+    write_load(rejected, quarantine_path, load)
+    return read_loads(spark, quarantine_path, REJECTED).where(F.col("load") == F.lit(load)).select("reading_id", "rule")
 
 
 def pair_split(readings: DataFrame, sensors: DataFrame, temp_id: int = 1, aux_id: int = 2) -> DataFrame:

@@ -10,6 +10,7 @@ session's shared checkpoint folder, in a fresh location per run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import derived_temperature as derived_temperature_of
 from sensorlake.operators import forecast, ingest, integrity, monitor, readings as rd, reports, series
@@ -349,7 +350,7 @@ def ingest_reading_ids(spark: SparkSession, root: str) -> DataFrame:
     """Serial-ingest readings numbered after the largest stored reading_id."""
     log_lines, log_files = read_table(spark, root, "log_lines"), read_table(spark, root, "log_files")
     long = ingest.serial_readings(ingest.serial_samples(log_lines, log_files), log_files)
-    numbered = jobs.assign_reading_ids(long, read_table(spark, root, "readings"), "sample_no", dense_pairs=True)
+    numbered = jobs.assign_reading_ids(long, read_table(spark, root, "readings").agg(F.max("reading_id")).first()[0] or 0, "sample_no", dense_pairs=True)
     return numbered.select("reading_id", "file_id", "sample_no", "sensor_id", "ts", "value")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from sensorlake.functions.columns import parse_decimal_text
 from sensorlake.functions.time import parse_wall_clock
 from sensorlake.schema import METRICS, READINGS, WIDE_CSV
-from sensorlake.sources.loads import add_load, read_loads
+from sensorlake.sources.loads import read_loads, write_load
 
 
 def wide_csv_write(rows: DataFrame, path: str) -> None:
@@ -93,20 +93,20 @@ def metrics_scan(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def readings_append(readings: DataFrame, target: str, load: str | None = None) -> None:
-    """Add readings to a Parquet table partitioned by calendar day of ts, as one load.
+    """Add readings to a Parquet table partitioned by load and calendar day of ts.
 
     Rows are range-partitioned on (day, sensor_id, ts) so that each task
     writes few files per day and every file is sorted by sensor and time,
     which lets row-group statistics skip data for sensor and time filters.
     Range sampling splits a heavy day over several tasks. A named ``load``
-    is added once, however often it runs.
+    is there once, however often it runs.
     """
     by_day = (
         readings.withColumn("day", F.to_date("ts"))
         .repartitionByRange("day", "sensor_id", "ts")
         .sortWithinPartitions("day", "sensor_id", "ts")
     )
-    add_load(by_day, target, load, ["day"])
+    write_load(by_day, target, load, ["day"])
 
 
 def readings_table_scan(
@@ -116,7 +116,7 @@ def readings_table_scan(
     start: str | None = None,
     end: str | None = None,
 ) -> DataFrame:
-    """Read a day-partitioned readings table, optionally one set of sensors and a period.
+    """Read a table that readings_append wrote, optionally one set of sensors and a period.
 
     ``start`` and ``end`` (inclusive) bound ts; the same bounds on ``day``
     prune whole folders, and the sensor and ts predicates are pushed into

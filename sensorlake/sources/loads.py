@@ -1,10 +1,9 @@
 """Parquet tables that grow load by load, written by batch jobs and streams alike.
 
-Each load writes to a folder of its own inside the table and is then
-recorded by name in a small ledger beside the data. Readers see recorded
-loads only, so a write that failed half-way adds nothing, and a load that
-runs again under its name, as a restarted stream does, adds its rows once.
-Nothing written is ever changed or removed.
+Every load has a partition of its own, ``load=<name>``, and readers just
+read the table. A load that runs again under its name, after a failed write
+or as a restarted stream does, replaces its own partitions, so its rows are
+there once. A name stands for one batch of rows.
 """
 
 from __future__ import annotations
@@ -17,46 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LEDGER = "load string, part string, last_id long"
 
-
-def recorded_loads(spark: SparkSession, table: str) -> DataFrame:
-    """The finished loads of ``table``: load, part (its folder) and last_id (its largest reading_id)."""
-    try:
-        ledger = spark.read.schema(LEDGER).parquet(f"{table}/_loads")
-    except AnalysisException as missing:
-        if "PATH_NOT_FOUND" not in str(missing):
-            raise
-        ledger = spark.createDataFrame([], LEDGER)
-    # Two runs of one load that overlapped may both have been recorded; one of them counts.
-    return ledger.groupBy("load").agg(F.min(F.struct("part", "last_id")).alias("run")).select("load", "run.*")
-
-
-def add_load(rows: DataFrame, table: str, load: str | None = None, partition_by: Sequence[str] = ()) -> None:
-    """Add ``rows`` to ``table`` as the load of that name, unless it is recorded already.
+def write_load(rows: DataFrame, table: str, load: str | None = None, partition_by: Sequence[str] = ()) -> None:
+    """Add ``rows`` to ``table`` as the load of that name, in place of what it wrote before.
 
     Without a name the load is a new one each time.
     """
-    spark, part = rows.sparkSession, uuid.uuid4().hex
-    if load is not None and not recorded_loads(spark, table).where(F.col("load") == F.lit(load)).isEmpty():
-        return
-    folder = f"{table}/part={part}"
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    last_id = None
-    if "reading_id" in rows.columns:
-        last_id = spark.read.schema("reading_id long").parquet(folder).agg(F.max("reading_id")).first()[0]
-    spark.createDataFrame([(load or part, part, last_id)], LEDGER).coalesce(1).write.mode("append").parquet(f"{table}/_loads")
-
-
-def read_loads(spark: SparkSession, table: str, schema: T.StructType, load: str | None = None) -> DataFrame:
-    """The rows of all recorded loads, or of the one named; none if nothing was ever loaded."""
-    loads = recorded_loads(spark, table)
-    if load is not None:
-        loads = loads.where(F.col("load") == F.lit(load))
+    named = rows.withColumn("load", F.lit(load or uuid.uuid4().hex))
+    writer = named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("load", *partition_by).parquet(table)
+
+
+def read_loads(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """All rows with the name of their ``load``; none if nothing was ever loaded."""
+    columns = T.StructType([*schema.fields, T.StructField("load", T.StringType())])
     try:
-        stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("part", T.StringType())])).parquet(table)
+        return spark.read.schema(columns).parquet(table)
     except AnalysisException as missing:
         if "PATH_NOT_FOUND" not in str(missing):
             raise
-        return spark.createDataFrame([], schema)
-    return stored.join(loads.select("part"), "part", "left_semi").select(*schema.fieldNames())
+        return spark.createDataFrame([], columns)

@@ -78,7 +78,7 @@ def test_checked_load_covers_every_row_once(spark, data_dir, out):
     stored_ids = [r.reading_id for r in stored.select("reading_id").collect()]
     assert len(stored_ids) + len(rejected_ids) == readings.count()
     assert not rejected_ids & set(stored_ids)
-    days = {d for part in os.listdir(f"{out}/r") if part.startswith("part=") for d in os.listdir(f"{out}/r/{part}") if d.startswith("day=")}
+    days = {d for part in os.listdir(f"{out}/r") if part.startswith("load=") for d in os.listdir(f"{out}/r/{part}") if d.startswith("day=")}
     assert days == {f"day={r.day}" for r in stored.select("day").distinct().collect()}
 
 

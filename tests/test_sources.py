@@ -70,7 +70,7 @@ def test_readings_table_is_partitioned_by_day(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "readings")
     r = b.readings(spark, [(1, 1, "2026-03-01 10:00:00", 1.0), (2, 1, "2026-03-02 10:00:00", 2.0)])
     files.readings_append(r, out)
-    (load,) = [p for p in os.listdir(out) if p.startswith("part=")]
+    (load,) = [p for p in os.listdir(out) if p.startswith("load=")]
     assert sorted(d for d in os.listdir(f"{out}/{load}") if d.startswith("day=")) == ["day=2026-03-01", "day=2026-03-02"]
     one_day = files.readings_table_scan(spark, out).where(F.col("day") == F.lit("2026-03-02").cast("date"))
     assert [x.reading_id for x in one_day.collect()] == [2]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators import monitor, series
@@ -111,14 +113,14 @@ def test_readings_of_any_sensor_or_value_close_minutes(spark):
         assert [tuple(r) for r in spark.read.parquet(f"{base}/{run}/out").collect()] == [(1, at, 30.0)]
 
 
-def test_serial_ingest_ignores_what_a_failed_write_left(spark):
+def test_serial_ingest_replaces_what_a_failed_write_left(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     files = b.log_files(spark, [(1, "a", "serial", 1, 1, 2, 60, datetime(2026, 3, 1, 12))])
     existing = b.readings(spark, [(41, 1, "2026-03-01 00:00:00", 1.0)])
     _land(spark, [(1, 1, b"1,0,0,7.0,50.0,1"), (1, 2, b"2,0,0,7.5,40.0,0")], LOG_LINES, f"{base}/landing")
-    # One of the four readings stands in a folder that no finished load owns.
+    # One of the four readings was written before the first batch failed.
     left = b.readings(spark, [(42, 1, "2026-03-01 11:58:00", 25.0)])
-    left.withColumn("day", F.to_date("ts")).write.partitionBy("day").parquet(f"{base}/readings/part=unfinished")
+    left.withColumn("day", F.to_date("ts")).write.partitionBy("day").parquet(f"{base}/readings/load={loads.load_name(f'{base}/ck', 0)}")
     loads.serial_log_stream_ingest(spark, f"{base}/landing", files, existing, f"{base}/readings", f"{base}/ck")
     out = sorted((r.reading_id, r.sensor_id) for r in readings_table_scan(spark, f"{base}/readings").collect())
     assert out == [(42, 1), (43, 2), (44, 1), (45, 2)]
@@ -138,5 +140,54 @@ def test_batch_and_stream_loads_share_a_table(spark):
     assert ids() == sorted(r[0] for r in first + second + late)
     batch(late, "late")
     # The stream's first batch runs again, as after a stop before its progress was saved.
-    batch(second, f"{base}/ck/0")
+    batch(second, loads.load_name(f"{base}/ck", 0))
     assert ids() == sorted(r[0] for r in first + second + late)
+
+
+def _drop(folder, file_id, path, raw):
+    """Write a made-up capture under another name and rename it when complete, as devices do."""
+    place = os.path.join(folder, str(file_id), path)
+    os.makedirs(os.path.dirname(place), exist_ok=True)
+    with open(f"{os.path.dirname(place)}/.{os.path.basename(place)}.tmp", "wb") as out:
+        out.write(raw)
+    os.rename(out.name, place)
+
+
+def test_dropped_captures_are_ingested_once(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    at = datetime(2026, 3, 1, 12)
+    logs = b.log_files(spark, [(1, "a/x+1 ã.log", "serial", 1, 1, 2, 60, at), (2, "a/y.log", "serial", 1, 1, 2, 60, at),
+                               (3, "z.log", "serial", 1, 9, 2, 60, at), (4, "w.csv", "wide", 1, 1, 2, 60, at)])
+    existing = b.readings(spark, [(41, 1, "2026-03-01 00:00:00", 1.0)])
+    sensors = b.sensors(spark, [(1, 1, "TEMPERATURA", "C", None, None), (2, 1, "UMIDADE", "PCT", None, None)])
+    run = lambda: loads.capture_folder_ingest(spark, f"{base}/in", logs, existing, f"{base}/readings", f"{base}/ck", 2, sensors)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run()
+    two = b"1,0,0,7.0,50.0,1\r\njunk\n2,0,0,7.0,60.0,1"
+    _drop(f"{base}/in", 1, "a/x+1 ã.log", two)
+    run()
+    _drop(f"{base}/in", 2, "a/y.log", b"nothing\n\n")
+    _drop(f"{base}/in", 3, "z.log", two)
+    for file_id, path in ((4, "w.csv"), (2, "unlisted.log"), (77, "a/y.log")):
+        _drop(f"{base}/in", file_id, path, two)
+    run()
+    _drop(f"{base}/in", 1, "a/x+1 ã.log", two)
+    run()
+    loads.capture_ingest(spark, f"{base}/in", "1/a/x+1 ã.log", logs, existing, f"{base}/readings", sensors)
+    out = spark.read.parquet(f"{base}/readings").select("reading_id", "file_id", "sample_no", "sensor_id", "ts", "value").collect()
+    first, second = at - timedelta(minutes=2), at - timedelta(minutes=1)
+    assert sorted(map(tuple, out)) == [(42, 1, 0, 1, first, 25.0), (43, 1, 0, 2, first, 50.0), (44, 1, 1, 1, second, 30.0),
+                                       (45, 1, 1, 2, second, 60.0), (46, 3, 0, 2, first, 50.0), (47, 3, 1, 2, second, 60.0)]
+    assert [tuple(r) for r in loads.empty_captures(spark, f"{base}/readings").collect()] == [(2, 2)]
+    assert {(r.file_id, r.sensor_id, r.rule) for r in spark.read.parquet(f"{base}/readings_rejected").collect()} == {(3, 9, "sensor_fk")}
+
+
+def test_a_single_capture_is_ingested_in_one_run(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    logs = b.log_files(spark, [(1, "a.log", "serial", 1, 1, 2, 60, datetime(2026, 3, 1, 12))])
+    _drop(f"{base}/in", 1, "a.log", b"1,0,0,7.0,50.0,1\n")
+    ingest = lambda name: loads.capture_ingest(spark, f"{base}/in", name, logs, b.readings(spark, []), f"{base}/readings")
+    ingest("1/a.log")
+    assert sorted(r.reading_id for r in readings_table_scan(spark, f"{base}/readings").collect()) == [1, 2]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        ingest("1/b.log")
