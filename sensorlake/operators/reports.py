@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import EXACT, EXACT_TOTAL, exact_mean, exact_mean_of
-from sensorlake.functions.ordering import positions
+from sensorlake.functions.ordering import ROWS_PER_TASK, numbered, positions
 from sensorlake.functions.time import clock, floor_day, floor_hour, floor_minute, floor_second, floor_to, minutes_interval, ntz_literal
 from sensorlake.operators.readings import (
     ANOMALIES_SQL,
@@ -26,7 +26,6 @@ from sensorlake.operators.readings import (
 from sensorlake.schema import EVENT_TYPES, SCHEMA_TABLES
 
 
-
 def newest_first() -> tuple:
     """Sort order newest first; equal ts go to the higher reading_id."""
     return (F.desc("ts"), F.desc("reading_id"))
@@ -344,65 +343,23 @@ def moving_average(readings: DataFrame, sensors: DataFrame, sensor_id: int = 1,
     )
 
 
-def fleet_moving_average(readings: DataFrame, sensors: DataFrame, size: int = 5, grain: str = "hour") -> DataFrame:
+def fleet_moving_average(readings: DataFrame, sensors: DataFrame, size: int = 5, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Moving average over ``size`` readings for every loadable reading of every sensor.
 
     A sensor can hold a large share of the table, so its window is not run
-    in one task. Readings are split into (sensor, time bucket) pieces and
-    one window per piece gives each reading its in-piece sum, count and
-    position. The first size-1 frames of a piece also reach into earlier
-    buckets: each piece's last size-1 readings are picked by rank, which
-    Spark limits before it moves them, and those values complete the frames.
-    So only the main window moves every reading. The result is exact.
+    in one task. Each sensor's readings are numbered and cut into blocks of
+    ``rows_per_task``. The last size-1 readings of a block also open the next
+    one, so every frame is whole within its block.
     """
     back = size - 1
-    rows = loadable_readings(readings, sensors).withColumn("bucket", floor_to("ts", grain))
-    if back == 0:
-        return rows.select("reading_id", "sensor_id", "ts", "value", F.col("value").alias("moving_avg"))
-    wide = EXACT_TOTAL
-    frame = Window.partitionBy("sensor_id", "bucket").orderBy(*oldest_first())
-    pieces = rows.select(
-        "reading_id",
-        "sensor_id",
-        "bucket",
-        "ts",
-        "value",
-        F.row_number().over(frame).alias("_p"),
-        F.sum(F.col("value").cast(EXACT)).over(frame.rowsBetween(-back, 0)).cast(wide).alias("_in_total"),
-        F.count("value").over(frame.rowsBetween(-back, 0)).alias("_in_n"),
-    )
-    tails = (
-        rows.withColumn("_rank", F.row_number().over(Window.partitionBy("sensor_id", "bucket").orderBy(*newest_first())))
-        .where(F.col("_rank") <= F.lit(back))
-        .groupBy("sensor_id", "bucket")
-        .agg(F.collect_list(F.struct("ts", "reading_id", "value")).alias("tail"))
-    )
-    # Every earlier bucket holds at least one reading, so the last ``back``
-    # buckets before a bucket hold the readings its first frames need.
-    earlier = Window.partitionBy("sensor_id").orderBy("bucket").rowsBetween(-back, -1)
-    prev = F.array_sort(F.flatten(F.collect_list("tail").over(earlier)))
-    carry = tails.select("sensor_id", "bucket", prev.alias("prev")).select(
-        "sensor_id",
-        "bucket",
-        F.transform(
-            F.slice("prev", F.greatest(F.size("prev") - F.lit(back - 1), F.lit(1)), F.lit(back)),
-            lambda x: x["value"].cast(EXACT),
-        ).alias("carry"),
-    )
-    need = F.greatest(F.lit(0), F.lit(size) - F.col("_p"))
-    carry_n = F.least(need, F.coalesce(F.size("carry"), F.lit(0)))
-    used = F.slice(F.col("carry"), F.size("carry") - carry_n + F.lit(1), carry_n)
-    carry_total = F.aggregate(used, F.lit(0).cast(wide), lambda acc, x: (acc + x).cast(wide))
-    return pieces.join(carry, ["sensor_id", "bucket"], "left").select(
-        "reading_id",
-        "sensor_id",
-        "ts",
-        "value",
-        exact_mean_of(
-            F.col("_in_total") + F.when(carry_n > 0, carry_total).otherwise(F.lit(0).cast(wide)),
-            F.col("_in_n") + carry_n,
-        ).alias("moving_avg"),
-    )
+    rows = loadable_readings(readings, sensors).select("reading_id", "sensor_id", "ts", "value")
+    placed = numbered(rows, list(oldest_first()), ["sensor_id"], "_at", rows_per_task).withColumn("_at", F.col("_at") - F.lit(1))
+    own = F.floor(F.col("_at") / F.lit(rows_per_task))
+    opens_next = F.col("_at") % F.lit(rows_per_task) >= F.lit(rows_per_task - back)
+    spread = placed.withColumn("_block", F.explode(F.when(opens_next, F.array(own, own + F.lit(1))).otherwise(F.array(own))))
+    frame = Window.partitionBy("sensor_id", "_block").orderBy("_at").rowsBetween(-back, 0)
+    averaged = spread.withColumn("moving_avg", _moving_mean(frame)).where(F.col("_block") == own)
+    return averaged.select("reading_id", "sensor_id", "ts", "value", "moving_avg")
 
 
 def latest_anomalies(readings: DataFrame, sensors: DataFrame, n: int = 20) -> DataFrame:

@@ -143,9 +143,18 @@ def fleet_minutes(
     the sensor dimension, so the join and the final shuffle see one row per
     sensor-minute, however many readings a busy sensor emits.
     """
-    per_sensor_minute = valid_values(readings).groupBy("sensor_id", floor_minute("ts").alias("minute")).agg(
+    return fleet_minutes_of(sensor_minutes(valid_values(readings)), sensors, aux_type, temp_type)
+
+
+def sensor_minutes(valid: DataFrame) -> DataFrame:
+    """Exact totals and counts of valid readings: sensor_id, minute, total, n."""
+    return valid.groupBy("sensor_id", floor_minute("ts").alias("minute")).agg(
         F.sum(F.col("value").cast(EXACT)).alias("total"), F.count("value").alias("n")
     )
+
+
+def fleet_minutes_of(per_sensor_minute: DataFrame, sensors: DataFrame, aux_type: str = "VIBRACAO", temp_type: str = "TEMPERATURA") -> DataFrame:
+    """The minute frame of every asset, from the sensors' totals per minute."""
     typed = sensors.where(F.col("sensor_type").isin(temp_type, aux_type)).select("sensor_id", "asset_id", "sensor_type")
     is_temp = F.col("sensor_type") == F.lit(temp_type)
     is_aux = F.col("sensor_type") == F.lit(aux_type)
@@ -164,14 +173,6 @@ def pair_exact(minutes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return minutes.select(*keys, "minute", "temp", "aux")
 
 
-def nearest_offsets(tolerance_minutes: int) -> list[int]:
-    """Minute offsets in order of preference: nearer first, earlier first at equal distance."""
-    out = [0]
-    for d in range(1, tolerance_minutes + 1):
-        out += [-d, d]
-    return out
-
-
 def _series_window(keys: Sequence[str]) -> Window:
     """Each key's minutes in time order.
 
@@ -183,23 +184,25 @@ def _series_window(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys).orderBy("minute")
 
 
-def _at_offset(column: str, keys: Sequence[str], offset: int) -> Column:
-    """``column`` of the row exactly ``offset`` minutes away within the key, if any.
+def _with_nearest_aux(minutes: DataFrame, keys: Sequence[str], tolerance_minutes: int) -> DataFrame:
+    """Add ``_near``, the aux mean of the nearest aux minute within the tolerance, or NULL.
 
-    A minute frame has one row per key and minute, so the range frame
-    [offset, offset] on ``minute`` holds at most that one row.
+    The last aux minute before each row and the next one after it are carried
+    along the key's sorted minutes, so the cost does not depend on the tolerance.
     """
-    if offset == 0:
-        return F.col(column)
-    side = "PRECEDING" if offset < 0 else "FOLLOWING"
-    bound = f"INTERVAL '{abs(offset)}' MINUTE {side}"
     partition = f"PARTITION BY {', '.join(f'`{k}`' for k in keys)} " if keys else ""
-    return F.expr(f"max(`{column}`) OVER ({partition}ORDER BY minute RANGE BETWEEN {bound} AND {bound})")
-
-
-def _nearest_aux(keys: Sequence[str], tolerance_minutes: int) -> Column:
-    """The aux mean of the nearest aux minute within the tolerance, from exact-offset frames."""
-    return F.coalesce(*[_at_offset("aux", keys, o) for o in nearest_offsets(tolerance_minutes)])
+    heard = "CASE WHEN aux IS NOT NULL THEN struct(minute, aux) END"
+    carried = lambda move: F.expr(f"{move}({heard}) IGNORE NULLS OVER ({partition}ORDER BY minute)")
+    away = minutes.withColumns({"_before": carried("lag"), "_after": carried("lead")})
+    before = F.timestamp_diff("MINUTE", F.col("_before.minute"), F.col("minute"))
+    after = F.timestamp_diff("MINUTE", F.col("minute"), F.col("_after.minute"))
+    earlier_wins = F.coalesce(before <= after, before.isNotNull())
+    nearest = (
+        F.when(F.col("aux").isNotNull(), F.col("aux"))
+        .when(earlier_wins & (before <= F.lit(tolerance_minutes)), F.col("_before.aux"))
+        .when(~earlier_wins & (after <= F.lit(tolerance_minutes)), F.col("_after.aux"))
+    )
+    return away.withColumn("_near", nearest).drop("_before", "_after")
 
 
 def pair_nearest(minutes: DataFrame, keys: Sequence[str] = (), tolerance_minutes: int = 2) -> DataFrame:
@@ -208,14 +211,13 @@ def pair_nearest(minutes: DataFrame, keys: Sequence[str] = (), tolerance_minutes
     The nearest aux minute lies within ``tolerance_minutes`` either way, the
     bound included; at equal distance the earlier one wins, and one aux
     minute may serve several temperature minutes. aux is NULL without a
-    match. The candidates are read from exact-offset range frames over
-    each key's minute series: one shuffle by key, no join, and a fixed
-    number of candidates per minute. A key's minute series is bounded by
-    its time span (525,600 minutes a year), not by its reading volume.
+    match. One shuffle by key and one sorted pass, with no join, whatever the
+    tolerance. A key's minute series is bounded by its time span (525,600
+    minutes a year), not by its reading volume.
     """
     k = list(keys)
     return (
-        minutes.withColumn("_near", _nearest_aux(k, tolerance_minutes))
+        _with_nearest_aux(minutes, k, tolerance_minutes)
         .where(F.col("temp").isNotNull())
         .select(*k, "minute", "temp", F.col("_near").alias("aux"))
     )
@@ -233,7 +235,7 @@ def pair_series(minutes: DataFrame, keys: Sequence[str] = (), tolerance_minutes:
     k = list(keys)
     both = F.col("temp").isNotNull() & F.col("aux").isNotNull()
     whole = _series_window(k).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = minutes.select("*", F.max(both).over(whole).alias("_exact_key"), _nearest_aux(k, tolerance_minutes).alias("_near"))
+    marked = _with_nearest_aux(minutes, k, tolerance_minutes).withColumn("_exact_key", F.max(both).over(whole))
     keep = F.when(F.col("_exact_key"), both).otherwise(F.col("temp").isNotNull() & F.col("_near").isNotNull())
     return marked.where(keep).select(
         *k, "minute", "temp", F.when(F.col("_exact_key"), F.col("aux")).otherwise(F.col("_near")).alias("aux")
