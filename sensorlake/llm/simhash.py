@@ -6,15 +6,17 @@ mapped to a point: the number of set bits in each of 32 two-bit segments.
 Flipping one bit moves the point by one, so the Manhattan distance of two
 points is never more than the number of differing bits.
 
-The 32 coordinates are cut into three blocks. Within a total distance of 4,
-some block differs by at most 1. Each block is a grid: one side of the join
-stands in its own cell, the other in every cell within that radius, and
-pairs that meet are verified on the fingerprints themselves.
+The 32 coordinates are cut into seven blocks. Points within a distance of 4
+agree in three whole blocks at least, so they share a cell in one of the 35
+grids that three blocks span. Pairs that meet in a cell are verified on the
+fingerprints themselves. More blocks make for more grids with smaller cells,
+so fewer pairs meet in vain; the links are the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -60,28 +62,37 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return texts.mapInArrow(digest, "doc_id long, fingerprint long")
 
 
-def _cells(bits: Column, blocks: int, radius: int) -> Column:
-    """The cells of every block that lie within ``radius`` (0 or 1) of the fingerprint's own."""
-    found = []
-    for block in range(blocks):
-        segments = range(block * SEGMENTS // blocks, (block + 1) * SEGMENTS // blocks)
-        counts = [F.bit_count(F.shiftrightunsigned(bits, 2 * s).bitwiseAND(F.lit(3))) for s in segments]
-        # A cell is its counts as digits of base 3; the block's number comes first.
-        own = sum((c.cast("long") * 3**k for k, c in enumerate(counts)), F.lit(block * 3 ** -(-SEGMENTS // blocks)))
-        found.append(own)
-        if radius:
-            for k, c in enumerate(counts):
-                found += [F.when(c < 2, own + 3**k), F.when(c > 0, own - 3**k)]
-    return F.array_compact(F.array(*found))
-
-
-def near_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """All pairs (a, b) of ``distinct`` rows (node, bits) whose bits differ in 1 to ``max_bits`` places."""
-    blocks = max_bits // 2 + 1
-    standing = distinct.select(F.col("node").alias("a"), F.col("bits").alias("a_bits"), F.explode(_cells(F.col("bits"), blocks, 0)).alias("cell"))
-    looking = distinct.select(F.col("node").alias("b"), F.col("bits").alias("b_bits"), F.explode(_cells(F.col("bits"), blocks, 1)).alias("cell"))
+def segment_counts(bits: Column) -> Column:
+    """The number of set bits in each two-bit segment, written into that segment."""
+    low, next_bit = F.lit(0x5555555555555555), F.shiftrightunsigned(bits, 1)
+    return F.shiftleft(bits.bitwiseAND(next_bit).bitwiseAND(low), 1).bitwiseOR(bits.bitwiseXOR(next_bit).bitwiseAND(low))
+
+
+def _grids(blocks: int, agreeing: int) -> tuple[list[int], list[list[int]]]:
+    """For every choice of ``agreeing`` blocks: their bits, and the bits of each earlier block left out."""
+    edges = [2 * (block * SEGMENTS // blocks) for block in range(blocks + 1)]
+    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
+    mask = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    chosen = list(combinations(range(blocks), agreeing))
+    return [signed(sum(mask[k] for k in own)) for own in chosen], [[signed(mask[k]) for k in range(own[-1]) if k not in own] for own in chosen]
+
+
+def near_fingerprints(distinct: DataFrame, max_bits: int, blocks: int | None = None) -> DataFrame:
+    """All pairs (a, b) of ``distinct`` rows (node, bits) whose bits differ in 1 to ``max_bits`` places, each once.
+
+    Each differing bit spoils one of the ``blocks`` at most, so all others agree.
+    """
+    blocks = blocks or max_bits + 3
+    masks, left_out = _grids(blocks, blocks - max_bits)
+    counts = segment_counts(F.col("bits"))
+    cells = distinct.select("node", "bits", F.posexplode(F.transform(F.array(*map(F.lit, masks)), lambda mask: counts.bitwiseAND(mask))).alias("grid", "cell"))
+    of = lambda side: cells.select(F.col("node").alias(side), F.col("bits").alias(f"{side}_bits"), "grid", "cell")
     close = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= max_bits
-    return standing.join(looking, "cell").where((F.col("a") < F.col("b")) & close).select("a", "b")
+    # Points may agree in more blocks than a grid has; the pair counts in the first such grid only.
+    apart = segment_counts(F.col("a_bits")).bitwiseXOR(segment_counts(F.col("b_bits")))
+    earlier = F.array(*[F.array(*map(F.lit, masks)).cast("array<long>") for masks in left_out])
+    first = F.forall(F.get(earlier, F.col("grid")), lambda mask: apart.bitwiseAND(mask) != 0)
+    return of("a").join(of("b"), ["grid", "cell"]).where((F.col("a") < F.col("b")) & close & first).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

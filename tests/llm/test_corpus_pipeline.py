@@ -48,8 +48,12 @@ def test_stages_take_odd_rows_and_clashing_columns(spark, documents, tables, odd
 def test_stages_drop_what_they_look_for(spark, documents, tables):
     mild = "the ferry leaves at noon and the market opens after it on day"
     rows = [(i, f"{'vile drongo scum' if i < 20 or i == 80 else 'kind'} {mild} {i}", "s") for i in (*range(60), 80, 81)]
-    toxic = {r["doc_id"] for r in STAGES["toxicity"](spark, documents(rows), tables).collect()}
-    assert toxic == {*range(20, 60), 81}
+    rows += [(None, f"vile drongo scum {mild} 90", "s"), (None, f"kind {mild} 91", "s"), (None, f"kind {mild} 92", "s")]
+    kept = [r["doc_id"] for r in STAGES["toxicity"](spark, documents(rows), tables).collect()]
+    assert Counter(kept) == Counter([*range(20, 60), 81, None, None])
     leak = "notes: Which river runs past the old mill of Karnvel in spring? The slow green Sorat river does. end"
-    clean = STAGES["decontamination"](spark, documents([(1, leak, "s"), (2, mild, "s")]), tables)
-    assert [r["doc_id"] for r in clean.collect()] == [2]
+    given = [(1, leak, "s"), (2, mild, "s"), (None, leak, "s"), (None, mild, "s"), (None, "other words", "s")]
+    clean = STAGES["decontamination"](spark, documents(given), tables).collect()
+    assert sorted(r["text"] for r in clean) == sorted([mild, mild, "other words"])
+    distinct = STAGES["near_duplicates"](spark, documents(given), tables).collect()
+    assert {(r["doc_id"], r["text"]) for r in distinct} == {(1, leak), (2, mild), (None, "other words")} and len(distinct) == 3

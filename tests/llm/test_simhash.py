@@ -47,9 +47,9 @@ def test_join_finds_every_pair_within_the_distance(spark):
     bits = sorted(bits | {0, (1 << 64) - 1, 15, 31})
     signed = lambda b: b - (1 << 64) if b >> 63 else b
     nodes = spark.createDataFrame([(i, signed(b)) for i, b in enumerate(bits)], "node long, bits long")
-    for most in (1, 4, 5):
+    for most, blocks in ((1, None), (4, 5), (4, 6), (4, None), (4, 8), (5, None)):
         want = {(i, j) for j, b in enumerate(bits) for i, a in enumerate(bits[:j]) if (a ^ b).bit_count() <= most}
-        assert {tuple(r) for r in near_fingerprints(nodes, most).collect()} == want
+        assert sorted(map(tuple, near_fingerprints(nodes, most, blocks).collect())) == sorted(want)
 
 
 def test_components_of_chains_stars_and_repeats(spark):
