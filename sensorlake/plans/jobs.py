@@ -13,6 +13,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from sensorlake.functions.columns import exact_mean, in_value_domain, is_number
 from sensorlake.functions.ordering import exclusive_running_sum, positions
 from sensorlake.functions.time import clock, minutes_interval
-from sensorlake.operators import forecast, ingest, integrity, monitor, reports, series
+from sensorlake.operators import forecast, ingest, integrity, monitor, reports, series, upkeep
 from sensorlake.operators.readings import LOADABLE_READINGS_SQL
 from sensorlake.schema import READINGS
 from sensorlake.session import checkpoint_dir
@@ -540,6 +541,68 @@ def sensor_limits_update(
     return updated
 
 
+def sensor_limits_from_history(readings: DataFrame, sensors: DataFrame, target: str, share: float = 0.01) -> DataFrame:
+    """Write the sensors with their missing limits filled to ``target``, never over the source; return what was filled."""
+    filled = _checkpointed(sensors.sparkSession, upkeep.limits_from_history(readings, sensors, share))
+    filled.select(*sensors.columns).write.mode("errorifexists").parquet(target)
+    return filled.select("sensor_id", "min_value", "max_value", "min_filled", "max_filled", "n")
+
+
+def next_temperature_warnings(
+    spark: SparkSession,
+    readings: DataFrame,
+    sensors: DataFrame,
+    model_path: str,
+    aux_type: str = "VIBRACAO",
+    threshold: float = monitor.DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Each asset's newest pair with the saved model's forecast of the next temperature, and whether to warn.
+
+    The model is one that :func:`save_fleet_forecast` saved; nothing is
+    trained here.
+    """
+    pairs = series.pair_series(series.fleet_minutes(readings, sensors, aux_type), ["asset_id"])
+    newest = pairs.groupBy("asset_id").agg(F.max(F.struct("minute", "temp", "aux")).alias("pair")).select("asset_id", "pair.*")
+    predicted = PipelineModel.load(model_path).transform(newest)
+    return predicted.select("asset_id", "minute", "temp", "aux", "predicted", (F.col("predicted") > F.lit(threshold)).alias("warning"))
+
+
+def save_fleet_forecast(
+    spark: SparkSession, readings: DataFrame, sensors: DataFrame, model_path: str, aux_type: str = "VIBRACAO", trees: int = 200, seed: int = 42
+) -> None:
+    """Train one forest on all assets' training rows and save it. Raises ValueError if there are none."""
+    split = _checkpointed(spark, fleet_pair_split(readings, sensors, aux_type))
+    forecast.forecast_fit(split, trees=trees, seed=seed).write().save(model_path)
+
+
+def failure_risk_train(
+    spark: SparkSession,
+    readings: DataFrame,
+    sensors: DataFrame,
+    assets: DataFrame,
+    events: DataFrame,
+    first_day: str,
+    last_training_day: str,
+    last_day: str,
+    out: str,
+    trees: int = 100,
+    seed: int = 42,
+) -> DataFrame:
+    """Learn from the days up to ``last_training_day`` which assets fail the next day, and rate the later days.
+
+    Returns asset_id, day, failed and risk of the later days. The model and
+    its metrics record (mean squared error) are written under ``out``.
+    """
+    samples = _checkpointed(spark, upkeep.failure_samples(readings, sensors, assets, events, first_day, last_day))
+    trains = F.col("day") <= F.lit(last_training_day).cast("date")
+    model = upkeep.failure_risk_fit(samples.where(trains), trees, seed)
+    model.write().save(f"{out}/model")
+    rated = _checkpointed(spark, model.transform(samples.where(~trains)).select("asset_id", "day", "failed", "risk"))
+    error = F.avg(F.pow(F.col("risk") - F.col("failed").cast("double"), F.lit(2.0)))
+    files.metrics_write(rated.agg(error.alias("value")).select(F.lit(forecast.MODEL_NAME).alias("model"), F.lit("MSE").alias("metric"), "value"), f"{out}/metrics")
+    return rated
+
+
 def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Expose the five tables to SQL under their names and list every rule violation."""
     register_views(tables)

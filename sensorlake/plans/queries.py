@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import derived_temperature as derived_temperature_of
-from sensorlake.operators import forecast, ingest, integrity, monitor, readings as rd, reports, series
+from sensorlake.operators import forecast, ingest, integrity, monitor, readings as rd, reports, series, upkeep
 from sensorlake.plans import jobs
 from sensorlake.schema import SCHEMA_TABLES
-from sensorlake.session import work_path
+from sensorlake.session import stored, work_path
 from sensorlake.sources import files
 from sensorlake.sources.tables import catalog_views, read_table, read_tables
 
 # Clock instant the time-window reports are evaluated at.
 AS_OF = "2026-03-29 00:00:00"
+# When the stored readings begin.
+HISTORY_START = "2026-03-01"
 # Four-hour morning period listed by readings_between.
 PERIOD_START = "2026-03-10 08:00:00"
 PERIOD_END = "2026-03-10 12:00:00"
@@ -434,6 +436,41 @@ def asset_health_report(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_load_cleanup(spark: SparkSession, root: str) -> DataFrame:
     """Write the readings without repeats to a new location, and return each repeat with the reading kept for it."""
-    marked = integrity.repeated_readings(read_table(spark, root, "readings"))
+    marked = stored(integrity.repeated_readings(read_table(spark, root, "readings")), "marked-readings")
     files.readings_append(marked.where("reading_id = kept_id").drop("kept_id"), work_path(spark, "readings-without-repeats"))
     return marked.where("reading_id <> kept_id").select("reading_id", "kept_id")
+
+
+# Upkeep of the fleet.
+
+
+def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    events, assets = read_table(spark, root, "maintenance_events"), read_table(spark, root, "assets")
+    return upkeep.alert_incidents(_fleet_minutes(spark, root), events, assets)
+
+
+def sensor_outages(spark: SparkSession, root: str) -> DataFrame:
+    return upkeep.sensor_outages(*_rs(spark, root), start=HISTORY_START, as_of=AS_OF)
+
+
+def plant_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    tables = (read_table(spark, root, t) for t in ("plants", "assets", "sensors", "readings", "maintenance_events"))
+    return upkeep.plant_daily_report(*tables)
+
+
+def sensor_limits_from_history(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.sensor_limits_from_history(*_rs(spark, root), work_path(spark, "sensor_limits"))
+
+
+def next_temperature_warnings(spark: SparkSession, root: str) -> DataFrame:
+    """Train and save the fleet's forecast, then warn with the saved model."""
+    model = f"{work_path(spark, 'fleet_forecast')}/model"
+    jobs.save_fleet_forecast(spark, *_rs(spark, root), model, AUX_LABEL)
+    return jobs.next_temperature_warnings(spark, *_rs(spark, root), model, AUX_LABEL)
+
+
+def failure_risk_train_job(spark: SparkSession, root: str) -> DataFrame:
+    """Train on the days to 20 March and rate those of the last week for failures on the day after."""
+    readings, sensors, assets = _rsa(spark, root)
+    days = (HISTORY_START, "2026-03-20", "2026-03-27")
+    return jobs.failure_risk_train(spark, readings, sensors, assets, read_table(spark, root, "maintenance_events"), *days, work_path(spark, "failure_risk"))
