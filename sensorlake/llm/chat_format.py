@@ -104,8 +104,17 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def masked_text(formatted: Column, spans: Column) -> Column:
-    """The text under the loss mask, unescaped, with nothing between its spans."""
-    return F.array_join(F.transform(spans, lambda s: unescape(F.substring(formatted, s.start + 1, s.end - s.start))), "")
+    """The text under the loss mask, unescaped, with nothing between its spans.
+
+    In UTF-32 every character takes four bytes, so a span is cut out without
+    counting characters from the start. A byte order mark stands before each
+    piece for the decoder to remove, which keeps one that the text begins with.
+    """
+    mark = F.lit(bytes([0, 0, 0xFE, 0xFF]))
+    cut = lambda wide, span: F.substring(wide, span.start * 4 + 1, (span.end - span.start) * 4)
+    join = lambda wide: F.array_join(F.transform(spans, lambda span: unescape(F.decode(F.concat(mark, cut(wide, span)), "UTF-32"))), "")
+    # The text is converted once: as an element of an array it is a value, not an expression to repeat per span.
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), join)[0]
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Patterns find secrets that look like secrets. The lexer finds the others: it
 reads ``name = expression`` and ``name: expression`` as source code and
 configuration files write them, follows names to the literals they were
 given earlier in the text, and scores each literal by the name it ends up
-under and by its own shape.
+under and by its own shape. What stands without quotes is a literal unless
+it reads as code: a call, an element, a path of attributes or a type.
 """
 
 from __future__ import annotations
@@ -28,9 +29,16 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 OPERATOR = re.compile(r"(?<![=!<>:+*/%&|^~-])(?::=|=>|=|:)(?![=/:>~])")
 TERM = re.compile(
-    r"""[ \t]*(?:(?P<quote>["'])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*)(?P=quote)|(?P<bare>\$\w+(?=->)|(?:[^\s"',;+(){}\[\]<>&]|&(?![\w.-]*=))+))"""
+    r"""[ \t]*(?:[bfruBFRU]{0,2}(?P<quote>["'])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*)(?P=quote)|(?P<bare>\$\w+(?=->)|(?:[^\s"',;+(){}\[\]<>&]|&(?![\w.-]*=))+))"""
 )
 REFERENCE = re.compile(r"[\w.-]+")
+# Bare text that is code: a call or an element, a path of attributes, a name before a closing sign, a type.
+CODE = re.compile(
+    r"""[^\s"',;+(){}\[\]<>&]+[(\[]|[A-Za-z_]+(?:\.[A-Za-z_]+)+(?![^\s;,)])|[A-Za-z_]+[ \t]*[;,)]|(?:string|boolean|number|object|integer|varchar)\b"""
+)
+# Several words up to the end of a line, as a configuration file gives a passphrase.
+WORDS = re.compile(r"""[^\s"'#;,:=.?!(){}\[\]<>]+(?:[ ][^\s"'#;,:=.?!(){}\[\]<>]+)+(?=[ \t\r]*(?:\n|\Z))""")
+LINE_START = re.compile(r"(?:\A|\n)[ \t]*(?:export[ ]+)?\Z")
 JOIN = re.compile(r"[ \t]*(?:\+|\.\.)[ \t]*")
 WORD_BREAK = re.compile(r"[^A-Za-z0-9]+|(?<=[a-z0-9])(?=[A-Z])")
 PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|your|dummy|xxx|\*\*\*|none|null|true|false")
@@ -72,28 +80,37 @@ def tail_scores(value: str) -> list[float]:
     return scores[::-1]
 
 
-def name_before(text: str, end: int) -> str:
-    """The name that stands before position ``end``, past blanks, quotes and a closing bracket."""
+def name_before(text: str, end: int) -> tuple[str, int]:
+    """The name that stands before position ``end``, past blanks, quotes and a closing bracket, and where it starts."""
     while end and text[end - 1] in " \t\"']":
         end -= 1
     start = end
     while start and (text[start - 1].isalnum() or text[start - 1] in "_-."):
         start -= 1
-    return text[start:end]
+    return text[start:end], start
+
+
+def words_of_line(text: str, name_start: int, value_start: int) -> tuple[int, int] | None:
+    """The span of a value of several words, if its name opens the line and they end it."""
+    before = max(0, name_start - 64)
+    opens = LINE_START.search(text[before:name_start]) if before == 0 or "\n" in text[before:name_start] else None
+    words = opens and WORDS.match(text, value_start)
+    return words.span() if words else None
 
 
 def assignments(text: str) -> Iterator[tuple[str, tuple, bool]]:
     """The name and the terms of each assignment, in order, and whether it stands inside another's value.
 
     A value may join terms with ``+`` or ``..``. A term is the span of a
-    literal or, where it names an earlier assignment, that one's terms. An
+    literal or, where it names an earlier assignment, that one's terms. Other
+    code gives no term. An
     assignment inside an unquoted value (``a=b=c``) has the rest of that
     value as its own, so long chains are read once.
     """
     constants: dict[str, tuple] = {}
     value_end = 0
     for operator in OPERATOR.finditer(text):
-        name = name_before(text, operator.start())
+        name, name_start = name_before(text, operator.start())
         if not name or not (name[0].isalpha() or name[0] == "_"):
             continue
         terms, at = [], operator.end()
@@ -105,8 +122,17 @@ def assignments(text: str) -> Iterator[tuple[str, tuple, bool]]:
                 terms.append(term.span("quoted"))
             elif terms and OPERATOR.search(text, *term.span("bare")):
                 break  # the next assignment
+            elif known := constants.get(term["bare"]):
+                terms.append(known)
+                value_end = term.end()
+            elif not terms and name_score(name) == 1 and (words := words_of_line(text, name_start, term.start("bare"))):
+                terms.append(words)
+                break
+            elif CODE.match(text, term.start("bare")):
+                value_end = term.end()
+                break
             else:
-                terms.append(constants.get(term["bare"]) or term.span("bare"))
+                terms.append(term.span("bare"))
                 value_end = term.end()
             if not (join := JOIN.match(text, term.end())):
                 break
@@ -116,6 +142,8 @@ def assignments(text: str) -> Iterator[tuple[str, tuple, bool]]:
             alone = len(terms) == 1 and not isinstance(terms[0][0], int)
             constants[name] = terms[0] if alone else tuple(terms)
             yield name, constants[name], inside
+        else:
+            constants.pop(name, None)
 
 
 def literal_spans(terms: tuple) -> list[tuple[int, int]]:

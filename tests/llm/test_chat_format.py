@@ -15,6 +15,8 @@ ROWS = [
     (1, 6, "assistant", ""),
     (2, 1, "assistant", "𝄞 second"),
     (2, None, "user", "first"),
+    (2, 2, "assistant", "\ufeff\ufeffmarked 𝄞"),
+    *((4, i, ("user", "assistant")[i % 2], f"turn é {i} 𝄞" * (i % 5)) for i in range(3000)),
     (3, 0, "odd\nrole<|im_lf|>", "x"),
     (3, 0, None, "no role"),
     (3, 0, None, "no role"),
