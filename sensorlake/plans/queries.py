@@ -378,7 +378,7 @@ def readings_table_day_scan(spark: SparkSession, root: str) -> DataFrame:
     """Load the readings into a day-partitioned table, then read two sensors over three days from it."""
     out = work_path(spark, "day_scan")
     jobs.readings_checked_load(spark, *_rs(spark, root), f"{out}/readings", f"{out}/rejected")
-    return files.readings_table_scan(spark, f"{out}/readings", [TEMP_SENSOR, AUX_SENSOR], PERIOD_START, "2026-03-12 12:00:00")
+    return files.readings_table_scan(spark, f"{out}/readings", [TEMP_SENSOR, AUX_SENSOR], PERIOD_START, "2026-03-12 12:00:00").drop("load")
 
 
 def captures_load(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,8 @@ def read_loads(spark: SparkSession, table: str, schema: T.StructType) -> DataFra
     """All rows with the name of their ``load``; none if nothing was ever loaded."""
     columns = T.StructType([*schema.fields, T.StructField("load", T.StringType())])
     try:
-        return spark.read.schema(columns).parquet(table)
+        # Partition columns that the schema does not name would come along.
+        return spark.read.schema(columns).parquet(table).select(*columns.fieldNames())
     except AnalysisException as missing:
         if "PATH_NOT_FOUND" not in str(missing):
             raise
