@@ -2,24 +2,30 @@
 
 The test items form an inverted index whose weights are BM25 scores divided
 by what the item needs to be retrieved, so 1 is the threshold for all. Every
-passage of every document is a query. As in block-max WAND, items lie in
-blocks that know the highest weight of each term: a passage is scored
-against a block's items only if those maxima could add up to the threshold,
-and against no item if the maxima over all blocks could not. The bounds
-never fall below a score, so all items above the threshold are retrieved.
+passage of every document is a query, and counts each of its words once.
+
+An item's rarest words lead to it: its other words together stay below half
+of the threshold, so a passage that retrieves the item has the other half
+from leading words. Only these have posting lists. As in block-max WAND, items
+lie in blocks, and a list names blocks with the highest weight that its word
+has in each. A passage is scored against a block's items only if those maxima
+add up to that half. The bounds never fall below a score, so all items above
+the threshold are retrieved, while passages that share only common words with
+an item cost nothing. One index holds tens of megabytes of items, and one pass
+over the documents searches all of it.
 
 A retrieved item counts as a leak when both its question and its answer
 stand in or around one of the passages that retrieve it, not only the
-best-scoring one: a passage that repeats a word of the item may outscore the
-item's own text.
+best-scoring one.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from math import log
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +37,14 @@ from sensorlake.llm.storage import saved
 K1, B = 1.2, 0.75
 SHINGLE_WORDS = 5
 BLOCK_ITEMS = 16
-PASSAGES_AT_ONCE = 4096
-INDEXES_PER_BUCKET = 64
+# What leading words must add to a passage's score, in units of the threshold; the small slack is for rounding.
+LEADING_SHARE, SLACK = 0.5, 1e-3
+WORDS_AT_ONCE = 1 << 16
+POSTINGS_AT_ONCE = 1 << 20
+INDEXES_PER_BUCKET = 16
 # Turns ASCII characters other than letters and digits into blanks.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
-SENTENCE_END = re.compile(r"(?<=[.?!])\s+|\n+")
+SENTENCE_END = re.compile(r"(?<=[.?!])\s+|\n+", re.ASCII)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -55,106 +64,150 @@ def question_and_answer(text: str | None) -> tuple[list[bytes], list[bytes]]:
     return words[: -(-len(words) // 2)], words[-(-len(words) // 2) :]
 
 
-def overlap(part: list[bytes], passage: list[bytes], shingle_words: int = SHINGLE_WORDS) -> float:
-    """Share of the part's shingles that the passage holds; a shorter part is one shingle."""
-    if not part:
+def runs(words: Sequence, n: int) -> Iterator[tuple]:
+    """All runs of n consecutive words."""
+    return zip(*(words[i:] for i in range(n)))
+
+
+def share_held(part: Sequence, runs_of_text: Callable[[int], set[tuple]], shingle_words: int = SHINGLE_WORDS) -> float:
+    """Share of the part's shingles among a text's runs of that many words; a shorter part is one shingle."""
+    if not len(part):
         return 1.0
     n = min(shingle_words, len(part))
-    there = {tuple(passage[i : i + n]) for i in range(len(passage) - n + 1)}
-    wanted = [tuple(part[i : i + n]) for i in range(len(part) - n + 1)]
-    return sum(s in there for s in wanted) / len(wanted)
+    there = runs_of_text(n)
+    return sum(run in there for run in runs(part, n)) / (len(part) - n + 1)
+
+
+def overlap(part: Sequence, passage: Sequence) -> float:
+    """Share of the part's shingles that the passage holds."""
+    return share_held(part, lambda n: set(runs(passage, n)))
+
+
+def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of each start, as many as its count, in one array."""
+    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
 class ItemIndex:
-    """BM25 weights of items (item_id and number of rows, text) of similar length, in blocks with their maxima."""
+    """Posting lists of items of similar length.
 
-    def __init__(self, items: list[tuple[tuple, str]], documents: dict[bytes, int], n_items: int, mean_words: float, share: float):
-        items = sorted(items, key=lambda item: (len(words_of(item[1])), item[1]))
-        self.ids = [i for i, _ in items]
-        self.parts = [question_and_answer(text) for _, text in items]
-        lists = [words_of(text) for _, text in items]
-        self.passage_words = max(map(len, lists))
-        self.terms = {t: k + 1 for k, t in enumerate(sorted(set().union(*lists)))}
-        self.weights = np.zeros((len(self.terms) + 1, len(items)), dtype=np.float32)
-        for column, words in enumerate(lists):
-            counts = Counter(words)
-            length = K1 * (1 - B + B * len(words) / mean_words)
-            scores = {
-                t: log(1 + (n_items - documents[t] + 0.5) / (documents[t] + 0.5)) * n * (K1 + 1) / (n + length) for t, n in counts.items()
-            }
-            needed = share * sum(scores[t] * n for t, n in counts.items())
-            for t, score in scores.items():
-                self.weights[self.terms[t], column] = score / needed
-        edges = range(0, len(items), BLOCK_ITEMS)
-        self.blocks = [slice(a, a + BLOCK_ITEMS) for a in edges]
-        self.block_most = np.stack([self.weights[:, b].max(axis=1) for b in self.blocks], axis=1)
-        self.most = self.block_most.max(axis=1).astype(np.float64)
-
-    def leaks(self, words: list[bytes], overlap_share: float) -> Iterator[tuple[int, float, float, float, int]]:
-        """(item_id, score, question overlap, answer overlap, first word) of each item row that ``words`` hold."""
-        size, step = self.passage_words, max(1, self.passage_words // 4)
-        get = self.terms.get
-        ids = np.fromiter((get(w, 0) for w in words), dtype=np.int32, count=len(words))
-        starts = np.arange(0, max(1, len(words) - size + step), step)
-        sums = np.concatenate([[0.0], np.cumsum(self.most[ids])])
-        hopeful = starts[sums[np.minimum(starts + size, len(words))] - sums[starts] >= 0.999]
-        best: dict[int, tuple[float, float, float, int]] = {}
-        for at in range(0, len(hopeful), PASSAGES_AT_ONCE):
-            passages = hopeful[at : at + PASSAGES_AT_ONCE]
-            places = passages[:, None] + np.arange(size)
-            terms = np.where(places < len(ids), ids[np.minimum(places, len(ids) - 1)], 0)
-            possible = self.block_most[terms].sum(axis=1) >= 0.999
-            for block in np.flatnonzero(possible.any(axis=0)):
-                rows = np.flatnonzero(possible[:, block])
-                scores = self.weights[terms[rows], self.blocks[block]].sum(axis=1)
-                reached = scores >= 0.999
-                for column in np.flatnonzero(reached.any(axis=0)):
-                    item = self.blocks[block].start + int(column)
-                    better = np.flatnonzero(reached[:, column] & (scores[:, column] > best.get(item, (0.0,))[0]))
-                    held = self.best_held(words, item, passages[rows[better]], scores[better, column], overlap_share)
-                    if held:
-                        best[item] = held
-        for item, (score, question, answer, start) in best.items():
+    An item is (its id and number of rows, question, answer), both as
+    numbers of words from 1; ``rarity`` is the BM25 weight of each number.
+    """
+
+    def __init__(self, items: list[tuple[tuple, np.ndarray, np.ndarray]], rarity: np.ndarray, mean_words: float, share: float):
+        self.ids = [key for key, _, _ in items]
+        self.parts = [(question, answer) for _, question, answer in items]
+        self.item_words = max(len(question) + len(answer) for question, answer in self.parts)
+        self.n_blocks = -(-len(items) // BLOCK_ITEMS)
+        terms, weights, leading = [], [], []
+        for question, answer in self.parts:
+            found, counts = np.unique(np.concatenate([question, answer]), return_counts=True)
+            length = K1 * (1 - B + B * (len(question) + len(answer)) / mean_words)
+            scores = rarity[found] * counts * (K1 + 1) / (counts + length)
+            scores /= share * scores.sum()
+            rarest = np.argsort(-rarity[found], kind="stable")
+            left = np.cumsum(scores[rarest][::-1])[::-1]
+            leads = np.zeros(len(found), dtype=bool)
+            leads[rarest[left > 1 - LEADING_SHARE]] = True
+            terms.append(found.astype(np.int32))
+            weights.append(scores.astype(np.float32))
+            leading.append(leads)
+        self.item_starts = np.concatenate([[0], np.cumsum([len(t) for t in terms])])
+        self.terms, self.weights = np.concatenate(terms), np.concatenate(weights)
+        leading = np.concatenate(leading)
+        block = np.repeat(np.arange(len(items)) // BLOCK_ITEMS, np.diff(self.item_starts))[leading]
+        places, owner = np.unique(self.terms[leading] * np.int64(self.n_blocks) + block, return_inverse=True)
+        self.most = np.zeros(len(places), dtype=np.float32)
+        np.maximum.at(self.most, owner, self.weights[leading])
+        self.blocks = (places % self.n_blocks).astype(np.int32)
+        self.lists = np.searchsorted(places // self.n_blocks, np.arange(len(rarity) + 1))
+        self.list_most = np.zeros(len(rarity))
+        np.maximum.at(self.list_most, places // self.n_blocks, self.most)
+
+    def passages(self, words: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, first word, end, block) of passages and the blocks whose items they may retrieve.
+
+        ``edges`` are the places in ``words`` where texts begin and end. A
+        passage is twice as long as the longest item and begins in the
+        middle of the one before it, so an item lies wholly in one.
+        """
+        step = self.item_words
+        lengths = np.diff(edges)
+        counts = np.where(lengths > 0, np.maximum(1, -(-lengths // step) - 1), 0)
+        text = np.repeat(np.arange(len(lengths)), counts)
+        starts = np.repeat(edges[:-1], counts) + step * spread(np.zeros_like(counts), counts)
+        ends = np.minimum(starts + 2 * step, edges[text + 1])
+        postings = np.diff(self.lists)[words]
+        reach, load = (np.concatenate([[0], np.cumsum(per_word)]) for per_word in (self.list_most[words], postings))
+        hopeful = np.flatnonzero(reach[ends] - reach[starts] >= LEADING_SHARE - SLACK)
+        groups = np.cumsum(load[ends[hopeful]] - load[starts[hopeful]]) // POSTINGS_AT_ONCE
+        for some in np.split(hopeful, np.flatnonzero(np.diff(groups)) + 1):
+            places = spread(starts[some], ends[some] - starts[some])
+            owner = np.repeat(np.arange(len(some)), ends[some] - starts[some])
+            listed = postings[places] > 0
+            places, owner = places[listed], owner[listed]
+            entries = spread(self.lists[words[places]], postings[places])
+            pairs, pair = np.unique(np.repeat(owner, postings[places]) * self.n_blocks + self.blocks[entries], return_inverse=True)
+            for found in pairs[np.bincount(pair, self.most[entries], len(pairs)) >= LEADING_SHARE - SLACK].tolist():
+                at = some[found // self.n_blocks]
+                yield int(text[at]), int(starts[at]), int(ends[at]), found % self.n_blocks
+
+    def leaks(self, words: np.ndarray, edges: np.ndarray, overlap_share: float) -> Iterator[tuple[int, int, float, float, float, int]]:
+        """(text, item_id, score, question overlap, answer overlap, first word) of each item row that a text holds."""
+        best: dict[tuple[int, int], tuple[float, float, float, int]] = {}
+        present = np.zeros(len(self.list_most), dtype=bool)
+        for (text, start, end), found in groupby(self.passages(words, edges), key=lambda pair: pair[:3]):
+            present[words[start:end]] = True
+            around = words[max(edges[text], start - self.item_words) : min(edges[text + 1], end + self.item_words)].tolist()
+            runs_around = cache(lambda n, around=around: set(runs(around, n)))
+            for *_, block in found:
+                first = block * BLOCK_ITEMS
+                bounds = self.item_starts[first : first + BLOCK_ITEMS + 1]
+                held = slice(bounds[0], bounds[-1])
+                scores = np.add.reduceat(self.weights[held] * present[self.terms[held]], bounds[:-1] - bounds[0])
+                for column in np.flatnonzero(scores >= 1 - SLACK).tolist():
+                    item, score = first + column, float(scores[column])
+                    if score <= best.get((text, item), (0.0,))[0]:
+                        continue
+                    shares = [share_held(part.tolist(), runs_around) for part in self.parts[item]]
+                    if min(shares) >= overlap_share:
+                        best[text, item] = (score, *shares, start - int(edges[text]))
+            present[words[start:end]] = False
+        for (text, item), found in best.items():
             item_id, n_rows = self.ids[item]
-            yield from [(item_id, score, question, answer, start)] * n_rows
+            yield from [(text, item_id, *found)] * n_rows
 
-    def best_held(
-        self, words: list[bytes], item: int, starts: np.ndarray, scores: np.ndarray, overlap_share: float
-    ) -> tuple[float, float, float, int] | None:
-        """(score, question overlap, answer overlap, first word) of the best-scoring passage that holds the item with its surroundings.
 
-        Passages whose surroundings meet are read as one text first; only
-        where that holds the item are they read one by one.
-        """
-        size = self.passage_words
-
-        def overlaps(first: int, last: int) -> tuple[float, ...] | None:
-            around = words[max(0, first - size) : last + 2 * size]
-            found = []
-            for part in self.parts[item]:
-                found.append(overlap(part, around))
-                if found[-1] < overlap_share:
-                    return None
-            return tuple(found)
-
-        runs = np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts) > 3 * size) + 1)
-        hopeful = [k for run in runs if len(run) and overlaps(int(starts[run[0]]), int(starts[run[-1]])) for k in run]
-        for k in sorted(hopeful, key=lambda k: -scores[k]):
-            start = int(starts[k])
-            if found := overlaps(start, start):
-                return float(scores[k]), *found, start
-        return None
-
-
-def build_indexes(
-    items: list[tuple[tuple, str]], documents: dict[bytes, int], n_items: int, mean_words: float, share: float
-) -> list[ItemIndex]:
-    """Indexes of items whose lengths differ by less than a factor of two, so that passages suit them."""
-    by_length = defaultdict(list)
-    for item in items:
-        if words := words_of(item[1]):
-            by_length[len(words).bit_length()].append(item)
-    return [ItemIndex(group, documents, n_items, mean_words, share) for group in by_length.values()]
+class BenchmarkIndex:
+    """All items ((item_id, number of rows), text) in indexes of similar length, so that passages suit the items."""
+
+    def __init__(self, items: list[tuple[tuple, str]], documents: dict[bytes, int], n_items: int, mean_words: float, share: float):
+        self.numbers = {word: n for n, word in enumerate(sorted(documents), 1)}
+        counts = np.array([n_items, *(documents[word] for word in self.numbers)], dtype=np.float64)
+        rarity = np.log(1 + (n_items - counts + 0.5) / (counts + 0.5))
+        by_length = defaultdict(list)
+        for key, text in sorted(items, key=lambda item: item[1]):
+            question, answer = (np.array([self.numbers[w] for w in part], dtype=np.int32) for part in question_and_answer(text))
+            if len(question):
+                by_length[(len(question) + len(answer)).bit_length()].append((key, question, answer))
+        self.indexes = [ItemIndex(group, rarity, mean_words, share) for group in by_length.values()]
+
+    def leaks(self, doc_ids: list, texts: Iterator[str | None], overlap_share: float) -> Iterator[tuple]:
+        """(doc_id, item_id, score, question overlap, answer overlap, first word) of each item row that a text holds."""
+        get = self.numbers.get
+        ids, lists, held = [], [], 0
+        for n, (doc_id, text) in enumerate(zip(doc_ids, texts), 1):
+            words = words_of(text)
+            ids.append(doc_id)
+            lists.append(np.fromiter((get(w, 0) for w in words), dtype=np.int32, count=len(words)))
+            held += len(words)
+            if held >= WORDS_AT_ONCE or n == len(doc_ids):
+                edges = np.concatenate([[0], np.cumsum([len(words) for words in lists])])
+                together = np.concatenate(lists)
+                for index in self.indexes:
+                    yield from ((ids[at], *leak) for at, *leak in index.leaks(together, edges, overlap_share))
+                ids, lists, held = [], [], 0
 
 
 def numbered_items(benchmark: DataFrame, index_bytes: int) -> DataFrame:
@@ -187,20 +240,20 @@ def item_words(items: DataFrame) -> DataFrame:
 
 
 def benchmark_leaks(
-    docs: DataFrame, benchmark: DataFrame, share: float = 0.5, overlap_share: float = 0.8, index_bytes: int = 1 << 18
+    docs: DataFrame, benchmark: DataFrame, share: float = 0.5, overlap_share: float = 0.8, index_bytes: int = 1 << 24
 ) -> DataFrame:
     """One row per document and test item it holds: doc_id, item_id, score, question_overlap, answer_overlap, first_word.
 
-    An item is retrieved when a passage reaches ``share`` of the BM25 score
-    that the item gets for its own text. ``score`` is in units of that
+    An item is retrieved when a passage reaches ``share`` (at most 1) of the
+    BM25 score that the item gets for its own text. ``score`` is in units of that
     threshold. It is a leak when a retrieving passage and its surroundings hold
     ``overlap_share`` of the five-word shingles of question and of answer; the
     row describes the best-scoring such passage.
 
     The driver and the tasks hold the index of about ``index_bytes`` of item
-    texts at a time; the rest is searched in further passes over the
-    documents, with the same results. Word statistics cover all items. Items and texts that are NULL or hold no word match nothing;
-    rows repeated in either table give repeated leaks. Other columns are
+    texts at a time; a larger benchmark is searched in further passes over the
+    documents, with the same results. Word statistics cover all items. Items
+    and texts that are NULL or hold no word match nothing; rows repeated in either table give repeated leaks. Other columns are
     ignored; without items or documents there are no rows.
     """
     spark = docs.sparkSession
@@ -215,17 +268,14 @@ def benchmark_leaks(
     found = spark.createDataFrame([], schema)
     for part, index in items.select("part", "index").distinct().orderBy("part", "index").collect():
         here = (F.col("part") == part) & (F.col("index") == index)
-        known = {bytes(r["word"]): r["documents"] for r in documents.join(each.where(here), "word", "left_semi").collect()}
+        known = documents.join(each.where(here), "word", "left_semi").toArrow()
+        known = dict(zip(known["word"].to_pylist(), known["documents"].to_pylist()))
         chosen = [((r["item_id"], r["n_rows"]), r["text"]) for r in items.where(here).collect()]
-        shared = spark.sparkContext.broadcast(build_indexes(chosen, known, n_items, mean_words, share))
+        shared = spark.sparkContext.broadcast(BenchmarkIndex(chosen, known, n_items, mean_words, share))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = []
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                    words = words_of(text.as_py())
-                    for index in shared.value if words else ():
-                        rows += [(doc_id, *leak) for leak in index.leaks(words, overlap_share)]
+                rows = shared.value.leaks(batch["doc_id"].to_pylist(), (text.as_py() for text in batch["text"]), overlap_share)
                 columns = list(zip(*rows)) or [()] * 6
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.int64()]
                 names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap", "first_word"]

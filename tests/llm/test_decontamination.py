@@ -1,6 +1,9 @@
 import random
+from collections import Counter
 
-from sensorlake.llm.decontamination import benchmark_leaks, overlap, question_and_answer, words_of
+import numpy as np
+
+from sensorlake.llm.decontamination import BLOCK_ITEMS, BenchmarkIndex, benchmark_leaks, overlap, question_and_answer, words_of
 
 ITEMS = "item_id bigint, text string, source string"
 
@@ -43,7 +46,7 @@ def test_leaks_equal_a_search_of_all_pairs(spark, documents):
     benchmark = spark.createDataFrame([(i, text, "s") for i, text in items], ITEMS)
     want = _expected(docs, items)
     assert len(want) >= 75
-    for index_bytes in (1 << 18, 3000):
+    for index_bytes in (1 << 24, 3000):
         got = benchmark_leaks(documents(docs), benchmark, index_bytes=index_bytes).collect()
         assert {(r["doc_id"], r["item_id"]) for r in got} == want and len(got) == len(want)
 
@@ -64,6 +67,45 @@ def test_an_item_is_found_far_from_a_passage_that_outscores_it(spark, documents)
     assert all(r["question_overlap"] == r["answer_overlap"] == 1.0 for r in got)
 
 
+def test_every_passage_that_reaches_an_item_meets_its_block():
+    # Made-up items and texts of few words, common and rare, so that many passages come near the threshold.
+    draw = random.Random(4)
+    words = [f"w{n}" for n in range(400)]
+    say = lambda n: " ".join(words[int(400 * draw.random() ** 3)] for _ in range(n))
+    items = [((i, 1), say(draw.randrange(1, 40))) for i in range(500)]
+    documents = Counter(w for _, text in items for w in set(words_of(text)))
+    benchmark = BenchmarkIndex(items, documents, len(items), 20.0, 0.5)
+    texts = [say(n) for n in (0, 1, 7, 60, 61, 900)] + [f"{say(50)} {items[i][1]} {say(50)}" for i in range(30)]
+    lists = [[benchmark.numbers.get(w, 0) for w in words_of(text)] for text in texts]
+    edges = np.concatenate([[0], np.cumsum([len(found) for found in lists])])
+    together = np.array(sum(lists, []), dtype=np.int32)
+    reached = 0
+    for index in benchmark.indexes:
+        met = set(index.passages(together, edges))
+        for text, found in enumerate(lists):
+            step = index.item_words
+            for start in range(0, max(len(found) - step, min(len(found), 1)), step):
+                held = set(found[start : start + 2 * step])
+                for item in range(len(index.ids)):
+                    own = slice(index.item_starts[item], index.item_starts[item + 1])
+                    if sum(w for t, w in zip(index.terms[own].tolist(), index.weights[own].tolist()) if t in held) >= 1.001:
+                        first = int(edges[text]) + start
+                        assert (text, first, min(first + 2 * step, int(edges[text + 1])), item // BLOCK_ITEMS) in met
+                        reached += 1
+    assert reached > 100
+
+
+def test_a_large_benchmark_is_searched_in_one_pass(spark, documents):
+    # Made-up items; every fifth document holds one of them whole.
+    draw = random.Random(6)
+    say = lambda n: " ".join(f"w{int(30_000 * draw.random() ** 2)}" for _ in range(n))
+    items = [(i, f"{say(30)}? {say(8)}.", "s") for i in range(8000)]
+    docs = [(i, f"{say(200)} {items[i * 7][1] if i % 5 == 0 else ''} {say(100)}", None) for i in range(200)]
+    found = benchmark_leaks(documents(docs), spark.createDataFrame(items, ITEMS))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i * 7) for i in range(0, 200, 5)]
+
+
 def test_empty_tables_give_no_rows(spark, documents):
     none = spark.createDataFrame([], ITEMS)
     assert benchmark_leaks(documents([(1, "a b c", None)]), none).count() == 0
