@@ -7,8 +7,9 @@ cell that the boundary falls into. When all boundaries are near enough to
 their targets, each document's shard is known and rows move once.
 
 The upper half of a key comes from the text and the lower half from the
-doc_id. Copies of a text thus lie side by side and share a shard, unless
-there are so many that a boundary has to run between them.
+doc_id. Copies of a text thus lie side by side. A boundary that falls among
+them moves to the nearer end of the group, so they share a shard, unless that
+would make shards uneven.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ FIRST_CELL_BITS = 10
 NEXT_CELL_BITS = 8
 
 
+def inner_bits(bits: int) -> int:
+    """Bits of keys in each part of a cell that is divided; no part begins within one text's keys unless the cell is one text."""
+    finer = max(0, bits - (FIRST_CELL_BITS if bits == KEY_BITS else NEXT_CELL_BITS))
+    return max(finer, ID_BITS) if bits > ID_BITS else finer
+
+
 def sort_key(text: Column, doc_id: Column) -> Column:
     """A non-negative key: 31 bits from the text, then 32 bits from the doc_id."""
     from_text = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 64 - (KEY_BITS - ID_BITS)), ID_BITS)
@@ -35,11 +42,12 @@ def byte_size(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
-def find_boundaries(sized: DataFrame, shards: int, tolerance: float = 0.002) -> list[int]:
+def find_boundaries(sized: DataFrame, shards: int, tolerance: float = 0.002, copies_tolerance: float = 0.01) -> list[int]:
     """The first key of every shard but the first, from ``sized`` (key, size).
 
     A boundary stands when the bytes below it differ from its target by at
-    most ``tolerance`` of a shard, or when no key is left to divide. Each
+    most ``tolerance`` of a shard, or when no key is left to divide. It may
+    be off by ``copies_tolerance`` if copies of one text stay together. Each
     pass returns at most one row per open boundary and cell.
     """
     total = sized.agg(F.sum("size")).first()[0] or 0
@@ -51,7 +59,7 @@ def find_boundaries(sized: DataFrame, shards: int, tolerance: float = 0.002) ->
         cell, inner = F.lit(None).cast("int"), F.lit(None).cast("long")
         order = sorted(open_cells)
         for n, (first, bits) in enumerate(order):
-            step = max(0, bits - (FIRST_CELL_BITS if bits == KEY_BITS else NEXT_CELL_BITS))
+            step = inner_bits(bits)
             inside = (F.col("key") >= first) & (F.col("key") <= first + (1 << bits) - 1)
             cell = F.when(inside, n).otherwise(cell)
             inner = F.when(inside, F.shiftright(F.col("key") - F.lit(first), step)).otherwise(inner)
@@ -61,7 +69,7 @@ def find_boundaries(sized: DataFrame, shards: int, tolerance: float = 0.002) ->
         )
         next_cells: dict[tuple[int, int], int] = {}
         for n, (first, bits) in enumerate(order):
-            step = max(0, bits - (FIRST_CELL_BITS if bits == KEY_BITS else NEXT_CELL_BITS))
+            step = inner_bits(bits)
             below, edges = open_cells[(first, bits)], []
             for row in sorted((r for r in counts if r["cell"] == n), key=lambda r: r["inner"]):
                 start = first + (row["inner"] << step)
@@ -76,7 +84,8 @@ def find_boundaries(sized: DataFrame, shards: int, tolerance: float = 0.002) ->
                     continue
                 low, start, high = at
                 near = start if target - low <= high - target else start + (1 << step)
-                if min(target - low, high - target) <= tolerance * total / shards or step == 0:
+                allowed = copies_tolerance if step == ID_BITS else tolerance
+                if min(target - low, high - target) <= allowed * total / shards or step == 0:
                     found[i] = near
                     del wanted[i]
                 else:
@@ -86,11 +95,14 @@ def find_boundaries(sized: DataFrame, shards: int, tolerance: float = 0.002) ->
     return [found[i] for i in range(1, shards)]
 
 
-def assign_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.002, slot_rows: int = 1_000_000) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int = 16, tolerance: float = 0.002, copies_tolerance: float = 0.01, slot_rows: int = 1_000_000
+) -> DataFrame:
     """``docs`` with size (bytes plus one), shard and slot added.
 
-    Shards hold nearly equal bytes: off by ``tolerance`` of a shard, or by
-    a document where documents are that large. ``slot`` numbers a shard's
+    Shards hold nearly equal bytes. Each boundary is off by ``tolerance`` of a
+    shard, by up to ``copies_tolerance`` where that keeps copies of a text
+    together, or by a document where documents are that large. ``slot`` numbers a shard's
     rows from 0 without gaps, in an order mixed by doc_id, so copies do not
     follow each other; it is counted in groups of about ``slot_rows`` rows,
     so no task sorts a whole shard.
@@ -102,7 +114,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.002, s
     """
     key = sort_key(F.col("text"), F.col("doc_id"))
     sized = saved(docs.select(key.alias("key"), byte_size(F.col("text")).alias("size")), "shard-sizes")
-    boundaries = find_boundaries(sized, shards, tolerance)
+    boundaries = find_boundaries(sized, shards, tolerance, copies_tolerance)
     groups = max(1, -(-sized.count() // (shards * slot_rows)))
 
     def shard_of(k: Column) -> Column:

@@ -31,6 +31,17 @@ def test_copies_share_a_shard_where_they_fit(documents):
     assert all(len(h) == 1 for h in homes.values())
 
 
+def test_a_boundary_among_copies_moves_to_their_nearer_end(documents):
+    # Every group of copies is about half a percent of a shard, more than boundaries may otherwise be off.
+    rows = [(i, f"text {i // 10} " * 5, None) for i in range(8000)]
+    homes, sizes = {}, {}
+    for r in assign_shards(documents(rows), shards=4).collect():
+        homes.setdefault(r["doc_id"] // 10, set()).add(r["shard"])
+        sizes[r["shard"]] = sizes.get(r["shard"], 0) + r["size"]
+    assert all(len(h) == 1 for h in homes.values())
+    assert max(sizes.values()) <= 1.02 * sum(sizes.values()) / 4
+
+
 def test_nulls_repeats_and_other_columns_are_kept(documents):
     rows = [(1, None, None), (1, None, None), (None, "é", None), (2, "", "s")]
     got = assign_shards(documents(rows), shards=3)
