@@ -514,7 +514,8 @@ def maintenance_event_context(events: DataFrame, assets: DataFrame, readings: Da
     Readings are summed per asset and hour. An event takes the sums of the
     whole hours in its periods, and single readings only from the three
     hours that the periods' ends cut, so a busy asset with many events does
-    not meet all its readings once per event.
+    not meet all its readings once per event. The events' hours are many more
+    than the events, by whose size Spark would choose to broadcast them.
     """
     outside = F.coalesce(F.col("value") < F.col("min_value"), F.lit(False)) | F.coalesce(F.col("value") > F.col("max_value"), F.lit(False))
     measured = (
@@ -533,9 +534,10 @@ def maintenance_event_context(events: DataFrame, assets: DataFrame, readings: Da
     moments = chosen.select("asset_id", F.col("ts").alias("at")).distinct()
     ends = [floor_hour(F.col("at") - day), floor_hour("at"), floor_hour(F.col("at") + day)]
     each_hour = moments.select("asset_id", "at", F.explode(F.sequence(ends[0], ends[2], hour)).alias("hour"))
-    whole = each_hour.where(~F.col("hour").isin(*ends)).join(hourly, ["asset_id", "hour"]).withColumn("earlier", F.col("hour") < F.col("at"))
+    whole = each_hour.where(~F.col("hour").isin(*ends)).hint("merge").join(hourly, ["asset_id", "hour"]).withColumn("earlier", F.col("hour") < F.col("at"))
     cut = (
         moments.select("asset_id", "at", F.explode(F.array(*ends)).alias("hour"))
+        .hint("merge")
         .join(measured, ["asset_id", "hour"])
         .where((F.col("ts") >= F.col("at") - day) & (F.col("ts") < F.col("at") + day))
         .select(
