@@ -262,6 +262,23 @@ def test_assign_ids_keeps_explicit_ones(spark):
     assert got == [("a", 5), ("b", 101), ("c", 102)]
 
 
+def test_many_training_rows_are_pooled_without_losing_any(spark):
+    n = 60_000
+    hour, level = F.col("id") % 97, F.col("id") % 89
+    rows = spark.range(n).select(
+        F.expr("timestamp_ntz'2026-03-01 00:00:00' + make_interval(0, 0, 0, 0, 0, int(id))").alias("minute"),
+        hour.cast("double").alias("temp"), level.cast("double").alias("aux"), (hour + 2 * level).cast("double").alias("temp_next"),
+    )
+    pools = forecast.pooled_rows(rows, 50_000).select("weight", (F.col("weight") * F.col("temp_next")).alias("total"), (F.col("temp") + 2 * F.col("aux") - F.col("temp_next")).alias("off"))
+    got = pools.agg(F.count("*"), F.sum("weight"), F.sum("total"), F.max(F.abs("off"))).first()
+    assert got[0] <= 50_000 and got[1] == n
+    assert got[2] == pytest.approx(sum(i % 97 + 2 * (i % 89) for i in range(n))) and got[3] < 1e-9
+    # More quantiles than the trees have bins, so the forest is about as good.
+    split = rows.select("*", F.lit(True).alias("is_train"), F.lit(True).alias("is_eval"))
+    error = lambda **most: forecast.forecast_mae(forecast.forecast_predict(forecast.forecast_fit(split, trees=10, **most), split)).first().value
+    assert error(max_rows=50_000) < 1.1 * error()
+
+
 def test_constant_label_gives_zero_error(spark):
     rows = [(b.ts(f"2026-03-01 10:{i:02d}:00"), float(i), float(i % 3), 25.0) for i in range(30)]
     split = series.chronological_split(spark.createDataFrame(rows, "minute timestamp_ntz, temp double, aux double, temp_next double"))
