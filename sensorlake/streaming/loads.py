@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.operators import ingest
-from sensorlake.plans.jobs import append_captured, last_reading_id, reading_rule_failures, readings_checked_load
+from sensorlake.plans.jobs import append_captured, append_checked, last_reading_id, reading_rule_failures
 from sensorlake.schema import LOG_LINES, READINGS
 from sensorlake.session import stored
 from sensorlake.sources.loads import read_loads, write_load
@@ -88,7 +88,7 @@ def readings_stream_load(
     """
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        readings_checked_load(batch.sparkSession, batch, sensors, target, quarantine, load)
+        append_checked(batch, sensors, target, quarantine, load)
 
     run_loads(read_stream(spark, landing, READINGS, max_files_per_trigger), load_batch, checkpoint)
 
