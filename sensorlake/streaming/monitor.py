@@ -86,7 +86,10 @@ def stream_window_kpis(
         exact_mean_of(F.sum(F.when(is_temp, value)), F.count(F.when(is_temp, value))).alias("temp"),
         exact_mean_of(F.sum(F.when(is_aux, value)), F.count(F.when(is_aux, value))).alias("aux"),
     )
-    trailing = per_minute.where("temp is not null or aux is not null").groupBy(
+    # A minute counts in many windows. An asset's minutes of a day meet in one task,
+    # which adds them up before they are shuffled and reach the state.
+    together = per_minute.where("temp is not null or aux is not null").repartition("asset_id", F.date_trunc("day", F.col("window.start")))
+    trailing = together.groupBy(
         "asset_id", F.window(F.window_time("window"), f"{minutes} minutes", f"{slide_minutes} minutes")
     ).agg(
         F.count(F.lit(1)).alias("n_minutes"),

@@ -65,6 +65,13 @@ def test_window_kpis_stream_emits_closed_windows_once(spark):
     assert first and first[0].n_minutes == 10 and first[0].window_end == datetime(2026, 3, 1, 10, 10)
 
 
+def test_minutes_of_an_asset_and_day_meet_before_they_count_in_windows(spark):
+    stream = loads.read_stream(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), READINGS)
+    plan = stream_monitor.stream_window_kpis(stream, _sensors(spark))._jdf.queryExecution().analyzed().toString()
+    windows, dealt = plan.index("n_minutes"), plan.index("RepartitionByExpression [asset_id")
+    assert windows < dealt < plan.index("EventTimeWatermark") and "date_trunc(day" in plan[dealt:].splitlines()[0]
+
+
 def test_checked_load_resumes_without_loss_or_repeats(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sensors = _sensors(spark)
