@@ -19,25 +19,36 @@ from sensorlake.operators.readings import loadable_readings
 from sensorlake.sources.files import readings_table_scan
 
 MINUTES = "sensor_id long, minute timestamp_ntz, n long, total decimal(28,15), value double, refreshed_by string, day date"
+READINGS_PER_TASK = 1 << 19
 
 
-def refresh_minute_table(spark: SparkSession, readings_table: str, load: str, sensors: DataFrame, target: str) -> None:
+def refresh_minute_table(
+    spark: SparkSession, readings_table: str, load: str, sensors: DataFrame, target: str, readings_per_task: int = READINGS_PER_TASK
+) -> None:
     """Bring the minute table ``target`` up to date after ``load`` was added to ``readings_table``.
 
     Refreshing again after the same load changes nothing. The days of a load
     are counted in calendar days, so their list is short.
+
+    A sensor often has one reading a minute, so there are nearly as many
+    minutes as readings. The readings are therefore dealt to tasks of about
+    ``readings_per_task`` before they are added up, and a task's memory does
+    not grow with the table.
     """
     readings = readings_table_scan(spark, readings_table)
     touched = loadable_readings(readings.where(F.col("load") == F.lit(load)), sensors).select(F.to_date("ts").alias("day")).distinct()
     days = [row["day"] for row in touched.collect()]
     if not days:
         return
-    totals = series.sensor_minutes(loadable_readings(readings.where(F.col("day").isin(days)), sensors))
+    of_days = readings.where(F.col("day").isin(days))
+    tasks = max(1, -(-of_days.count() // readings_per_task))
+    valid = loadable_readings(of_days, sensors).withColumn("day", F.to_date("ts"))
+    totals = series.sensor_minutes(valid.repartitionByRange(tasks, "day", "sensor_id", floor_minute("ts")), "day")
     fresh = totals.select(
         "sensor_id", "minute", "n", F.col("total").cast("decimal(28,15)").alias("total"), exact_mean_of(F.col("total"), F.col("n")).alias("value"),
-        F.lit(load).alias("refreshed_by"), F.to_date("minute").alias("day"),
+        F.lit(load).alias("refreshed_by"), "day",
     )
-    sorted_days = fresh.repartitionByRange("day", "sensor_id", "minute").sortWithinPartitions("day", "sensor_id", "minute")
+    sorted_days = fresh.sortWithinPartitions("day", "sensor_id", "minute")
     sorted_days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target)
 
 

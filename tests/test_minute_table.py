@@ -45,3 +45,15 @@ def test_monitor_from_minutes_equals_monitor_from_readings(spark, data_dir):
     assert_same_rows(stored.select("sensor_id", "minute", "value"), minute_mean(readings, sensors).collect())
     as_of = "2026-03-29 00:00:00"
     assert_same_rows(minute_table.fleet_monitor_from_minutes(stored, sensors, as_of), jobs.fleet_monitor_refresh(readings, sensors, as_of).collect())
+
+
+def test_no_task_adds_up_more_than_its_share_of_readings(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sensors = b.sensors(spark, [(1, 1, "TEMPERATURA", "C", None, None)])
+    readings = b.readings(spark, [(i, 1, f"2026-03-01 {i // 60:02}:{i % 60:02}:30", float(i % 50)) for i in range(1000)])
+    files.readings_append(readings, f"{base}/r", "all")
+    minute_table.refresh_minute_table(spark, f"{base}/r", "all", sensors, f"{base}/m", readings_per_task=100)
+    stored = minute_table.read_minute_table(spark, f"{base}/m")
+    assert_same_rows(stored.select("sensor_id", "minute", "value"), minute_mean(readings, sensors).collect())
+    # Each task writes one file of a day; the ranges are sampled, so they are only nearly equal.
+    assert max(row["count"] for row in stored.groupBy(F.input_file_name()).count().collect()) <= 200
